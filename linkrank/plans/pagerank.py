@@ -1,0 +1,260 @@
+"""Fixed-iteration damped PageRank as a sequence of Spark jobs.
+
+Each round ``t`` maps ranks ``r`` to
+
+    r'(v) = (1 - d)/N + d * (in(v) + D/N)
+
+where ``in(v)`` sums ``r(u) * weight(u->v)`` over the links into ``v`` and ``D``
+sums ``r(u) * sink_frac(u)``, the rank that dangling vertices and links to the
+sink put into the common pool. No convergence test is made: every requested
+round runs.
+
+Plan of one round (two shuffles, both sized by vertices rather than edges where
+possible):
+
+1. the ranks of sending vertices, replicated once per salt, are joined to the
+   cached, pre-partitioned link table on ``(src, salt)``;
+2. the shares are summed by destination together with one zero-share row per
+   vertex (partial aggregation on the map side absorbs hubs with huge
+   in-degree), so every vertex comes out exactly once, carrying its previous
+   rank and its static columns;
+3. the damped update is a projection with ``N`` and ``D`` as literals.
+
+Every round is written as Parquet to ``<run_dir>/rounds/<t>``, which cuts the
+lineage, survives the loss of executors and lets a stopped run resume from its
+last committed round. ``D`` and ``N`` for the next round come from one small
+aggregate over the round just written, so only scalars reach the driver.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linkrank.functions.update import DAMPING, damped_rank
+from linkrank.plans.graph import RankGraph
+from linkrank.workspace import is_committed, list_dir, path_exists
+
+STATE_COLUMNS = ["id", "rank", "inflow", "prev", "sink_frac", "nsalt"]
+
+
+@dataclass
+class RoundStats:
+    """Scalars of one committed round ``iteration`` (0 is the start)."""
+    iteration: int
+    vertices: int
+    total_rank: float
+    min_rank: float | None
+    max_rank: float | None
+    next_dangling_mass: float  # D that the following round will use
+    l1_change: float | None
+    max_change: float | None
+
+
+@dataclass
+class RankRun:
+    """A ranking run stored under ``run_dir``."""
+    spark: SparkSession
+    run_dir: str
+    n: int
+    damping: float
+    stats: dict[int, RoundStats] = field(default_factory=dict)
+
+    @property
+    def last_round(self) -> int:
+        return max(self.stats) if self.stats else last_committed_round(self.spark, self.run_dir)[0]
+
+    def round(self, t: int) -> DataFrame:
+        """State of round ``t``: id, rank, inflow, prev, sink_frac, nsalt."""
+        path = committed_round_path(self.spark, self.run_dir, t)
+        if path is None:
+            raise ValueError(f"round {t} of {self.run_dir} is not committed")
+        return self.spark.read.parquet(path)
+
+    def ranks(self, t: int | None = None) -> DataFrame:
+        t = self.last_round if t is None else t
+        return self.round(t).select("id", "rank")
+
+    def rounds(self, iterations) -> DataFrame:
+        """States of several rounds, stacked with an ``iteration`` column."""
+        frames = [self.round(t).withColumn("iteration", F.lit(t)) for t in iterations]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def trace(self, first: int = 1, last: int | None = None) -> DataFrame:
+        """Per-round dangling mass used, total/min/max rank and change, from the round folders.
+
+        Computed by Spark over the stored rounds: the mass used in round ``t`` is
+        ``sum(rank * sink_frac)`` of round ``t - 1``.
+        """
+        last = self.last_round if last is None else last
+        ts = list(range(first, last + 1))
+        if not ts:
+            schema = ("iteration int, dangling_mass double, total_rank double, min_rank double, "
+                      "max_rank double, l1_change double, max_change double")
+            return self.spark.createDataFrame([], schema)
+        cur = self.rounds(ts).groupBy("iteration").agg(
+            F.sum("rank").alias("total_rank"), F.min("rank").alias("min_rank"),
+            F.max("rank").alias("max_rank"),
+            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("l1_change"),
+            F.max(F.abs(F.col("rank") - F.col("prev"))).alias("max_change"))
+        before = self.rounds([t - 1 for t in ts]).groupBy("iteration").agg(
+            F.coalesce(F.sum(F.col("rank") * F.col("sink_frac")), F.lit(0.0)).alias("dangling_mass")
+        ).select((F.col("iteration") + 1).alias("iteration"), "dangling_mass")
+        return cur.join(before, "iteration").select(
+            F.col("iteration").cast("int"), "dangling_mass", "total_rank", "min_rank", "max_rank",
+            "l1_change", "max_change")
+
+
+_ROUND_NAME = re.compile(r"^(\d+)(?:\.(\d+))?$")
+
+
+def _round_folders(spark: SparkSession, run_dir: str) -> dict[int, list[str]]:
+    out: dict[int, list[str]] = {}
+    for name in list_dir(spark, f"{run_dir}/rounds"):
+        m = _ROUND_NAME.match(name)
+        if m:
+            out.setdefault(int(m.group(1)), []).append(name)
+    return out
+
+
+def committed_round_path(spark: SparkSession, run_dir: str, t: int) -> str | None:
+    """Folder of a committed attempt at round ``t``, or None."""
+    for name in sorted(_round_folders(spark, run_dir).get(t, [])):
+        path = f"{run_dir}/rounds/{name}"
+        if is_committed(spark, path):
+            return path
+    return None
+
+
+def last_committed_round(spark: SparkSession, run_dir: str) -> tuple[int, str]:
+    """Highest round ``t`` such that rounds 0..t are all committed; incomplete rounds are skipped."""
+    t, path = -1, None
+    while True:
+        nxt = committed_round_path(spark, run_dir, t + 1)
+        if nxt is None:
+            break
+        t, path = t + 1, nxt
+    if path is None:
+        raise ValueError(f"{run_dir} holds no committed start state")
+    return t, path
+
+
+def _new_round_path(spark: SparkSession, run_dir: str, t: int) -> str:
+    """A folder for round ``t`` that no earlier attempt used; partial attempts are left alone."""
+    taken = set(_round_folders(spark, run_dir).get(t, []))
+    if str(t) not in taken:
+        return f"{run_dir}/rounds/{t}"
+    k = 1
+    while f"{t}.{k}" in taken:
+        k += 1
+    return f"{run_dir}/rounds/{t}.{k}"
+
+
+def _stats(state: DataFrame, t: int) -> RoundStats:
+    change = F.abs(F.col("rank") - F.col("prev"))
+    row = state.agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total"), F.min("rank").alias("lo"),
+        F.max("rank").alias("hi"), F.sum(F.col("rank") * F.col("sink_frac")).alias("d"),
+        F.sum(change).alias("l1"), F.max(change).alias("mx")).first()
+    return RoundStats(t, int(row["n"]), float(row["total"] or 0.0), row["lo"], row["hi"],
+                      float(row["d"] or 0.0), row["l1"], row["mx"])
+
+
+def advance(state: DataFrame, links: DataFrame, n: int, dangling_mass: float,
+            damping: float = DAMPING) -> DataFrame:
+    """One synchronous round: state in, next state out (same columns)."""
+    senders = state.where(F.col("nsalt") > 0).select(
+        F.col("id").alias("src"), "rank",
+        F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"))
+    shares = links.join(senders, ["src", "salt"]).select(
+        F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("share"),
+        F.lit(None).cast("double").alias("prev"), F.lit(None).cast("double").alias("sink_frac"),
+        F.lit(None).cast("int").alias("nsalt"))
+    keep = state.select("id", F.lit(0.0).alias("share"), F.col("rank").alias("prev"),
+                        "sink_frac", "nsalt")
+    merged = keep.unionByName(shares).groupBy("id").agg(
+        F.sum("share").alias("inflow"), F.max("prev").alias("prev"),
+        F.max("sink_frac").alias("sink_frac"), F.max("nsalt").alias("nsalt"))
+    return merged.select("id", damped_rank("inflow", n, dangling_mass, damping).alias("rank"),
+                         "inflow", "prev", "sink_frac", "nsalt")
+
+
+def start_run(spark: SparkSession, graph: RankGraph, run_dir: str, *,
+              vertex_count: int | None = None, damping: float = DAMPING) -> RankRun:
+    """Write the loop-invariant links and the start state (round 0) under ``run_dir``.
+
+    The start rank is the vertex's ``start`` column, or ``1/N`` where it is null.
+    ``vertex_count`` overrides the counted ``N``.
+    """
+    if path_exists(spark, f"{run_dir}/rounds"):
+        raise ValueError(f"{run_dir} already holds a run; resume it instead")
+    vertices_path = f"{run_dir}/vertices"
+    graph.vertices.select("id", "sink_frac", "nsalt", "start").write.parquet(vertices_path)
+    vertices = spark.read.parquet(vertices_path)
+    n = vertex_count if vertex_count is not None else vertices.count()
+    graph.links.select("src", "salt", "dst", "weight").write.parquet(f"{run_dir}/links")
+    spark.createDataFrame([(int(n), float(damping))], "n long, damping double") \
+        .coalesce(1).write.json(f"{run_dir}/params")
+    uniform = 1.0 / n if n > 0 else 0.0
+    start = vertices.select(
+        "id", F.coalesce(F.col("start"), F.lit(uniform)).alias("rank"),
+        F.lit(None).cast("double").alias("inflow"), F.lit(None).cast("double").alias("prev"),
+        "sink_frac", "nsalt")
+    start.write.parquet(f"{run_dir}/rounds/0")
+    run = RankRun(spark, run_dir, int(n), float(damping))
+    run.stats[0] = _stats(spark.read.parquet(f"{run_dir}/rounds/0"), 0)
+    return run
+
+
+def open_run(spark: SparkSession, run_dir: str) -> RankRun:
+    """Reopen a run stored under ``run_dir`` (for instance after a stop)."""
+    params = spark.read.json(f"{run_dir}/params").first()
+    return RankRun(spark, run_dir, int(params["n"]), float(params["damping"]))
+
+
+def run_rounds(run: RankRun, iterations: int, stop_after: int | None = None) -> RankRun:
+    """Run rounds up to ``iterations``, continuing after the last committed round.
+
+    ``stop_after`` ends this call once that round is committed (a time-boxed run);
+    calling again later picks up from there without repeating committed rounds.
+    """
+    if iterations < 0:
+        raise ValueError("iterations must be >= 0")
+    spark = run.spark
+    t, path = last_committed_round(spark, run.run_dir)
+    goal = iterations if stop_after is None else min(iterations, stop_after)
+    if t >= goal:
+        return run
+    state = spark.read.parquet(path)
+    stats = run.stats.get(t) or _stats(state, t)
+    run.stats[t] = stats
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = spark.read.parquet(f"{run.run_dir}/links").repartition(
+        partitions, "src", "salt").persist()
+    try:
+        while t < goal:
+            t += 1
+            nxt = advance(state, links, run.n, stats.next_dangling_mass, run.damping)
+            out = _new_round_path(spark, run.run_dir, t)
+            nxt.select(*STATE_COLUMNS).write.parquet(out)
+            state = spark.read.parquet(out)
+            stats = _stats(state, t)
+            run.stats[t] = stats
+    finally:
+        links.unpersist()
+    return run
+
+
+def pagerank(spark: SparkSession, graph: RankGraph, iterations: int, run_dir: str, *,
+             vertex_count: int | None = None, damping: float = DAMPING) -> RankRun:
+    """Start a run for ``graph`` and run ``iterations`` rounds."""
+    if iterations < 0:
+        raise ValueError("iterations must be >= 0")
+    run = start_run(spark, graph, run_dir, vertex_count=vertex_count, damping=damping)
+    return run_rounds(run, iterations)
