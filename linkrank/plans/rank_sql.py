@@ -52,7 +52,7 @@ el AS MATERIALIZED (SELECT rec.id AS src, rec.deg, rec.wholly, unnest(rec.links)
 vd AS MATERIALIZED (
   SELECT v.id,
          CASE WHEN rec.id IS NULL OR rec.wholly THEN 1.0
-              ELSE len(list_filter(rec.links, x -> x = 0)) / rec.deg END::DOUBLE AS sink_frac,
+              ELSE len(list_filter(rec.links, lambda x: x = 0)) / rec.deg END::DOUBLE AS sink_frac,
          coalesce(rec.rank, 0.0)::DOUBLE AS start
   FROM (SELECT id FROM rec UNION SELECT dst FROM el WHERE dst <> 0) v LEFT JOIN rec USING (id)),
 w AS MATERIALIZED (SELECT src, dst, 1.0::DOUBLE / deg AS w FROM el WHERE NOT wholly AND dst <> 0),
