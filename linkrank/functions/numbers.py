@@ -25,9 +25,12 @@ def _significant_digits(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(digits, "^0+", ""), "0+$", "")
 
 
-def _sci(x: Column, precision: int) -> Column:
+def _sci(x: Column, precision: Column | int) -> Column:
     """``x`` rounded to ``precision`` significant digits, in ``%e`` notation."""
-    return F.format_string(f"%.{precision - 1}e", x)
+    if isinstance(precision, int):
+        return F.format_string(f"%.{precision - 1}e", x)
+    fmt = F.concat(F.lit("%."), (precision - 1).cast("string"), F.lit("e"))
+    return F.call_function("format_string", fmt, x)
 
 
 def _java_from_sci(sci: Column) -> Column:
@@ -58,13 +61,11 @@ def java_double_string(x: Column | str) -> Column:
     fast = x.cast("string")
     d = F.length(_significant_digits(fast))
     # Only values whose Java spelling is not the shortest take the search below.
-    one_fewer_round_trips = F.lit(False)
-    for p in range(1, 17):
-        one_fewer_round_trips = F.when(d == p + 1, _sci(x, p).cast("double") == x).otherwise(
-            one_fewer_round_trips)
-    shortest = None
-    for p in range(17, 0, -1):
-        cand = _java_from_sci(_sci(x, p))
-        shortest = cand if shortest is None else F.when(_sci(x, p).cast("double") == x, cand).otherwise(shortest)
+    one_fewer_round_trips = (d > 1) & (_sci(x, F.greatest(d - 1, F.lit(1))).cast("double") == x)
+    shortest = F.lit(17)
+    for p in range(16, 0, -1):
+        shortest = F.when(_sci(x, p).cast("double") == x, F.lit(p)).otherwise(shortest)
     return F.when(x.isNull(), F.lit(None).cast("string")).when(
-        one_fewer_round_trips, shortest).otherwise(fast)
+        one_fewer_round_trips,
+        # a lambda binds the %e text once, so the rewrite does not repeat the search
+        F.transform(F.array(_sci(x, shortest)), _java_from_sci).getItem(0)).otherwise(fast)

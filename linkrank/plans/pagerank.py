@@ -31,7 +31,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.update import DAMPING, damped_rank
@@ -156,16 +156,30 @@ def _new_round_path(spark: SparkSession, run_dir: str, t: int) -> str:
     return f"{run_dir}/rounds/{t}.{k}"
 
 
-def _stats(state: DataFrame, t: int) -> RoundStats:
+def _stat_columns():
     change = F.abs(F.col("rank") - F.col("prev"))
-    row = state.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total"), F.min("rank").alias("lo"),
-        F.max("rank").alias("hi"), F.sum(F.col("rank") * F.col("sink_frac")).alias("d"),
-        F.sum(change).alias("l1"), F.max(change).alias("mx")).first()
+    return [F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total"), F.min("rank").alias("lo"),
+            F.max("rank").alias("hi"), F.sum(F.col("rank") * F.col("sink_frac")).alias("d"),
+            F.sum(change).alias("l1"), F.max(change).alias("mx")]
+
+
+def _to_stats(row, t: int) -> RoundStats:
     return RoundStats(t, int(row["n"]), float(row["total"] or 0.0), row["lo"], row["hi"],
                       float(row["d"] or 0.0), row["l1"], row["mx"])
 
 
+def _stats(state: DataFrame, t: int) -> RoundStats:
+    """Scalars of a stored round, by one aggregate over it."""
+    return _to_stats(state.agg(*_stat_columns()).first(), t)
+
+
+def _write_round(state: DataFrame, path: str, t: int) -> RoundStats:
+    """Write a round and collect its scalars in the same job (``DataFrame.observe``)."""
+    obs = Observation(f"round-{t}")
+    state.select(*STATE_COLUMNS).observe(obs, *_stat_columns()).write.parquet(path)
+    return _to_stats(obs.get, t)
+
+
 def advance(state: DataFrame, links: DataFrame, n: int, dangling_mass: float,
             damping: float = DAMPING) -> DataFrame:
     """One synchronous round: state in, next state out (same columns)."""
@@ -206,9 +220,8 @@ def start_run(spark: SparkSession, graph: RankGraph, run_dir: str, *,
         "id", F.coalesce(F.col("start"), F.lit(uniform)).alias("rank"),
         F.lit(None).cast("double").alias("inflow"), F.lit(None).cast("double").alias("prev"),
         "sink_frac", "nsalt")
-    start.write.parquet(f"{run_dir}/rounds/0")
     run = RankRun(spark, run_dir, int(n), float(damping))
-    run.stats[0] = _stats(spark.read.parquet(f"{run_dir}/rounds/0"), 0)
+    run.stats[0] = _write_round(start, f"{run_dir}/rounds/0", 0)
     return run
 
 
@@ -242,9 +255,8 @@ def run_rounds(run: RankRun, iterations: int, stop_after: int | None = None) ->
             t += 1
             nxt = advance(state, links, run.n, stats.next_dangling_mass, run.damping)
             out = _new_round_path(spark, run.run_dir, t)
-            nxt.select(*STATE_COLUMNS).write.parquet(out)
+            stats = _write_round(nxt, out, t)
             state = spark.read.parquet(out)
-            stats = _stats(state, t)
             run.stats[t] = stats
     finally:
         links.unpersist()
