@@ -25,6 +25,7 @@ from linkrank.functions.numbers import java_double_string
 
 ERRORS = ("too few fields", "bad id", "bad rank", "bad link", "duplicate id")  # rejection reasons
 
+_PARSED = ("error", "id", "rank", "links")
 _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -53,7 +54,7 @@ def _parse(lines: DataFrame, line_col: str) -> DataFrame:
              .when(~rank_ok, F.lit(ERRORS[2]))
              .when(~links_ok, F.lit(ERRORS[3])))
     return with_fields.select(
-        *[c for c in lines.columns], error.alias("error"),
+        *[c for c in lines.columns if c not in _PARSED], error.alias("error"),
         F.when(error.isNull(), id_val).alias("id"),
         F.when(error.isNull(), rank_val).alias("rank"),
         F.when(error.isNull(), F.transform(link_texts, lambda x: x.try_cast("bigint")))
@@ -78,7 +79,7 @@ def validate_adjacency(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "id", F.lit(True).alias("_conflict"))
     out = parsed.join(conflicts, "id", "left")
     return out.select(
-        *[c for c in lines.columns],
+        *[c for c in lines.columns if c not in _PARSED],
         F.coalesce(F.col("error"), F.when(F.col("_conflict"), F.lit(ERRORS[4]))).alias("error"),
         "id", "rank", "links")
 
