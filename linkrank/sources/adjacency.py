@@ -61,6 +61,12 @@ def _parse(lines: DataFrame, line_col: str) -> DataFrame:
         .alias("links"))
 
 
+def check_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Input columns plus ``error`` from the per-line checks (no duplicate check) and the
+    parsed ``id, rank, links`` of lines that pass them."""
+    return _parse(lines, line_col)
+
+
 def id_variants(parsed: DataFrame) -> DataFrame:
     """``id, lines, variants`` for ids on well-formed lines (duplicate check not applied).
 
