@@ -30,9 +30,10 @@ def test_restart_and_partial_batch(spark, tmp_path):
     _events(spark, second).coalesce(1).write.mode("append").parquet(feed)
     sl.run_event_dedup(sl.read_event_stream(spark, feed), table, ckpt)
     got = {r["event_id"]: r for r in sl.read_event_log(spark, table).collect()}
+    naive = T0.replace(tzinfo=None)
     assert sorted(got) == [1, 2, 3, 4]
-    assert got[1]["arrived_at"] == T0 + m
-    assert got[2]["arrived_at"] == T0 + 2 * m and got[2]["action"] == "add"
+    assert got[1]["arrived_at"] == naive + m
+    assert got[2]["arrived_at"] == naive + 2 * m and got[2]["action"] == "add"
     # rerunning with nothing new changes nothing
     sl.run_event_dedup(sl.read_event_stream(spark, feed), table, ckpt)
     assert sl.read_event_log(spark, table).count() == 4
