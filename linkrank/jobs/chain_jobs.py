@@ -101,7 +101,7 @@ def rank_chain_specs(spark: SparkSession, specs: DataFrame, out_dir: str | None
     for spec in specs.where(F.col("k") > 0).orderBy("spec_id").collect():
         k, t = int(spec["k"]), int(spec["iterations"])
         vertices, links = chains.chain_graph_frames(specs.where(F.col("spec_id") == spec["spec_id"]))
-        run = pagerank(spark, RankGraph(vertices, links), t, new_run_dir(spark, f"chain-{spec['spec_id']}"),
+        run = pagerank(spark, RankGraph(vertices, prebuilt_links=links), t, new_run_dir(spark, f"chain-{spec['spec_id']}"),
                        vertex_count=k * k)
         sink = spark.range(1).select(F.lit(SINK).cast("long").alias("id"),
                                      F.lit(sink_rank(run, t)).alias("rank"))

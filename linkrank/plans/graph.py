@@ -32,8 +32,24 @@ DEFAULT_FANOUT_SPLIT = 100_000
 
 @dataclass
 class RankGraph:
+    """``vertices`` plus the collapsed real links ``pairs(src, dst, copies)``.
+
+    ``links`` (salted and weighted) is derived from both; a run builds it once
+    from the vertices it has already written, so the vertex aggregation is not
+    computed twice.
+    """
     vertices: DataFrame
-    links: DataFrame
+    pairs: DataFrame | None = None
+    prebuilt_links: DataFrame | None = None
+
+    @property
+    def links(self) -> DataFrame:
+        return self.links_for(self.vertices)
+
+    def links_for(self, vertices: DataFrame) -> DataFrame:
+        if self.prebuilt_links is not None:
+            return self.prebuilt_links
+        return _salted_links(self.pairs, vertices)
 
 
 def _salted_links(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -77,7 +93,7 @@ def graph_from_edges(edges: DataFrame, extra_vertices: DataFrame | None = None,
         F.lit(None).cast("double").alias("start"),
         "deg",
     )
-    return RankGraph(vertices=vertices, links=_salted_links(pairs, vertices))
+    return RankGraph(vertices=vertices, pairs=pairs)
 
 
 def graph_from_records(records: DataFrame, sink: int = 0,
@@ -125,4 +141,4 @@ def graph_from_records(records: DataFrame, sink: int = 0,
         F.coalesce(F.col("rank"), F.lit(0.0)).alias("start"),
         "deg",
     )
-    return RankGraph(vertices=vertices, links=_salted_links(real, vertices))
+    return RankGraph(vertices=vertices, pairs=real)

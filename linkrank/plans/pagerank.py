@@ -209,10 +209,18 @@ def start_run(spark: SparkSession, graph: RankGraph, run_dir: str, *,
     if path_exists(spark, f"{run_dir}/rounds"):
         raise ValueError(f"{run_dir} already holds a run; resume it instead")
     vertices_path = f"{run_dir}/vertices"
-    graph.vertices.select("id", "sink_frac", "nsalt", "start").write.parquet(vertices_path)
-    vertices = spark.read.parquet(vertices_path)
-    n = vertex_count if vertex_count is not None else vertices.count()
-    graph.links.select("src", "salt", "dst", "weight").write.parquet(f"{run_dir}/links")
+    pairs = graph.pairs.persist() if graph.pairs is not None else None
+    try:
+        count = Observation("vertices")
+        graph.vertices.select("id", "sink_frac", "nsalt", "start", "deg").observe(
+            count, F.count(F.lit(1)).alias("n")).write.parquet(vertices_path)
+        vertices = spark.read.parquet(vertices_path)
+        n = vertex_count if vertex_count is not None else int(count.get["n"])
+        graph.links_for(vertices).select("src", "salt", "dst", "weight").write.parquet(
+            f"{run_dir}/links")
+    finally:
+        if pairs is not None:
+            pairs.unpersist()
     spark.createDataFrame([(int(n), float(damping))], "n long, damping double") \
         .coalesce(1).write.json(f"{run_dir}/params")
     uniform = 1.0 / n if n > 0 else 0.0

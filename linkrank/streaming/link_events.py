@@ -8,12 +8,14 @@ resumes after the last committed micro-batch, and writes through
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.events import normalized_action
 from linkrank.operators.events import EVENT_COLUMNS, dedup_events, edge_copies, merge_events
-from linkrank.streaming.batches import latest_per_key, read_batches, write_batch
+from linkrank.streaming.batches import committed_batches, latest_per_key, read_batches, write_batch
 
 EVENT_SCHEMA = ("event_id long, event_time timestamp, arrived_at timestamp, src long, dst long, "
                 "action string")
@@ -113,11 +115,15 @@ def run_edge_state(stream: DataFrame, snapshot: DataFrame, state_dir: str, check
     (so late events take their place), and the new counts are upserted into
     ``<state_dir>/pairs``.
     """
-    spark = snapshot.sparkSession
     snapshot.select("src", "dst").write.parquet(f"{state_dir}/snapshot")
+    _run(stream.writeStream.foreachBatch(_edge_state_handler(state_dir)), checkpoint)
+
+
+def _edge_state_handler(state_dir: str):
     log_dir, pairs_dir = f"{state_dir}/events", f"{state_dir}/pairs"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         fresh = new_events(batch, log_dir, batch_id).select(*EVENT_COLUMNS)
         write_batch(fresh, log_dir, batch_id)
         fresh = read_batches(spark, log_dir, EVENT_SCHEMA).where(F.col("batch_id") == batch_id)
@@ -130,7 +136,7 @@ def run_edge_state(stream: DataFrame, snapshot: DataFrame, state_dir: str, check
         updates = touched.join(merged, ["src", "dst"], "left").select(
             "src", "dst", F.coalesce("copies", F.lit(0)).cast("long").alias("copies"))
         write_batch(updates, pairs_dir, batch_id)
-    _run(stream.writeStream.foreachBatch(handle), checkpoint)
+    return handle
 
 
 def read_edge_state(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -139,3 +145,41 @@ def read_edge_state(spark: SparkSession, state_dir: str) -> DataFrame:
     updates = latest_per_key(read_batches(spark, f"{state_dir}/pairs", PAIR_SCHEMA), ["src", "dst"])
     current = base.join(updates.select("src", "dst"), ["src", "dst"], "left_anti").unionByName(updates)
     return current.where(F.col("copies") > 0)
+
+
+RANKING_SCHEMA = "id long, rank double"
+
+
+def run_rank_refresh(stream: DataFrame, snapshot: DataFrame, state_dir: str, checkpoint: str,
+                     iterations: int = 10, every: int = 1) -> None:
+    """Keep the edge table current and publish a fresh ranking of it every ``every`` micro-batches.
+
+    Each published ranking (``<state_dir>/rankings``) is a full run of
+    ``iterations`` rounds from uniform ranks over the current edge multiset;
+    a micro-batch that replays after a failure finds its ranking committed and
+    does not publish twice.
+    """
+    from linkrank.plans.graph import graph_from_edges
+    from linkrank.plans.pagerank import pagerank
+
+    snapshot.select("src", "dst").write.parquet(f"{state_dir}/snapshot")
+    update = _edge_state_handler(state_dir)
+    rankings = f"{state_dir}/rankings"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        update(batch, batch_id)
+        spark = batch.sparkSession
+        if batch_id % every or batch_id in committed_batches(spark, rankings):
+            return
+        edges = read_edge_state(spark, state_dir)
+        run = pagerank(spark, graph_from_edges(edges, copies="copies"), iterations,
+                       f"{state_dir}/runs/batch={batch_id:010d}.{uuid.uuid4().hex[:12]}")
+        write_batch(run.ranks(), rankings, batch_id)
+    _run(stream.writeStream.foreachBatch(handle), checkpoint)
+
+
+def latest_ranking(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``id, rank`` of the most recently published ranking (with its ``batch_id``)."""
+    rows = read_batches(spark, f"{state_dir}/rankings", RANKING_SCHEMA)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == F.lit(last)).select("id", "rank", "batch_id")
