@@ -255,3 +255,16 @@ HOST_GRAPH_RANK_SQL = unrolled_rank_sql(f"""h AS MATERIALIZED (
   JOIN h hs ON hs.id = l.src JOIN h hd ON hd.id = l.dst
   WHERE l.dst IS NOT NULL AND hs.host IS NOT NULL AND hd.host IS NOT NULL)"""), ITERATIONS,
     "SELECT id AS host, rank FROM r10")
+
+
+def random_walk_rank(spark: SparkSession, data_dir: str, surfers: int = 16) -> DataFrame:
+    """Estimate page ranks of the crawled edge list by simulating damped random surfers.
+
+    ``id, rank, visits``: ``rank`` is the page's share of all surfer visits, an
+    unbiased-in-expectation estimate of the ten-round ranking's fixed point.
+    """
+    from linkrank.plans.walks import random_walk_rank as walk
+    run_dir = new_run_dir(spark, "random_walk_rank")
+    out = walk(spark, crawled_edges(spark, data_dir), run_dir, surfers=surfers)
+    out.write.parquet(f"{run_dir}/ranks")
+    return spark.read.parquet(f"{run_dir}/ranks")
