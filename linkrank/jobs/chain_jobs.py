@@ -94,22 +94,36 @@ def chain_rank_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return rank_chain_specs(spark, _specs(spark, data_dir), out_dir)
 
 
+def _in_parallel(fn, items, workers: int = 4) -> list:
+    """Run ``fn`` over ``items`` from a few driver threads, so the Spark jobs of small
+    specs overlap instead of each paying the fixed cost of a job in turn."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 def rank_chain_specs(spark: SparkSession, specs: DataFrame, out_dir: str | None = None) -> DataFrame:
     """The chain-graph program for a table of specs ``spec_id, k, iterations, start_rank``."""
     out = out_dir or new_run_dir(spark, "chain_rank_job")
-    parts, totals = [], []
-    for spec in specs.where(F.col("k") > 0).orderBy("spec_id").collect():
+
+    def one(spec):
         k, t = int(spec["k"]), int(spec["iterations"])
         vertices, links = chains.chain_graph_frames(specs.where(F.col("spec_id") == spec["spec_id"]))
-        run = pagerank(spark, RankGraph(vertices, prebuilt_links=links), t, new_run_dir(spark, f"chain-{spec['spec_id']}"),
-                       vertex_count=k * k)
+        run = pagerank(spark, RankGraph(vertices, prebuilt_links=links), t,
+                       new_run_dir(spark, f"chain-{spec['spec_id']}"), vertex_count=k * k)
         sink = spark.range(1).select(F.lit(SINK).cast("long").alias("id"),
                                      F.lit(sink_rank(run, t)).alias("rank"))
         rows = run.ranks(t).unionByName(sink).withColumn("spec_id", F.lit(spec["spec_id"]))
         write_rank_tuples(rows, f"{out}/text/spec_id={spec['spec_id']}")
-        parts.append(rows.select("spec_id", "id", "rank"))
-        totals.append((int(spec["spec_id"]), run.stats[t].total_rank))
-        log.info("chain_rank_job: spec %s total real rank %.17g", spec["spec_id"], totals[-1][1])
+        log.info("chain_rank_job: spec %s total real rank %.17g", spec["spec_id"],
+                 run.stats[t].total_rank)
+        return rows.select("spec_id", "id", "rank"), (int(spec["spec_id"]), run.stats[t].total_rank)
+
+    # largest graphs first, so the small ones fill the gaps
+    todo = sorted(specs.where(F.col("k") > 0).collect(), key=lambda r: -int(r["k"]) ** 2 * max(
+        1, int(r["iterations"])))
+    done = _in_parallel(one, todo)
+    parts, totals = [d[0] for d in done], [d[1] for d in done]
     schema = "spec_id int, id long, rank double"
     result = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
     result.write.parquet(f"{out}/ranks")
@@ -132,13 +146,19 @@ def chain_mass_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "chain_mass_trace")
     chain_adjacency_file(spark, data_dir, out)
     specs = _specs(spark, data_dir)
-    parts = []
-    for spec in specs.where((F.col("k") > 0) & (F.col("iterations") > 0)).orderBy("spec_id").collect():
+
+    def one(spec):
         k, t = int(spec["k"]), int(spec["iterations"])
         lines = read_adjacency_text(spark, f"{out}/lines/spec_id={spec['spec_id']}")
         run = _rank_spec(spark, read_adjacency(lines), t, f"chain-trace-{spec['spec_id']}", k * k)
-        parts.append(run.trace().select(F.lit(spec["spec_id"]).cast("int").alias("spec_id"),
-                                        "iteration", "dangling_mass", "total_rank"))
+        trace = run.trace().select(F.lit(spec["spec_id"]).cast("int").alias("spec_id"),
+                                   "iteration", "dangling_mass", "total_rank")
+        trace.write.parquet(f"{out}/trace/spec_id={spec['spec_id']}")
+        return spark.read.parquet(f"{out}/trace/spec_id={spec['spec_id']}")
+
+    todo = sorted(specs.where((F.col("k") > 0) & (F.col("iterations") > 0)).collect(),
+                  key=lambda r: -int(r["k"]) ** 2 * int(r["iterations"]))
+    parts = _in_parallel(one, todo)
     schema = "spec_id int, iteration int, dangling_mass double, total_rank double"
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 

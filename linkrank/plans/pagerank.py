@@ -29,6 +29,7 @@ aggregate over the round just written, so only scalars reach the driver.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -175,7 +176,7 @@ def _stats(state: DataFrame, t: int) -> RoundStats:
 
 def _write_round(state: DataFrame, path: str, t: int) -> RoundStats:
     """Write a round and collect its scalars in the same job (``DataFrame.observe``)."""
-    obs = Observation(f"round-{t}")
+    obs = Observation(f"round-{t}-{uuid.uuid4().hex}")
     state.select(*STATE_COLUMNS).observe(obs, *_stat_columns()).write.parquet(path)
     return _to_stats(obs.get, t)
 
@@ -186,7 +187,10 @@ def advance(state: DataFrame, links: DataFrame, n: int, dangling_mass: float,
     senders = state.where(F.col("nsalt") > 0).select(
         F.col("id").alias("src"), "rank",
         F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"))
-    shares = links.join(senders, ["src", "salt"]).select(
+    # The link table is cached hash-partitioned on (src, salt), so a shuffled hash join
+    # moves only the N sender rows; broadcasting them would route the whole rank
+    # vector through the driver every round.
+    shares = links.join(senders.hint("shuffle_hash"), ["src", "salt"]).select(
         F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("share"),
         F.lit(None).cast("double").alias("prev"), F.lit(None).cast("double").alias("sink_frac"),
         F.lit(None).cast("int").alias("nsalt"))
@@ -211,7 +215,7 @@ def start_run(spark: SparkSession, graph: RankGraph, run_dir: str, *,
     vertices_path = f"{run_dir}/vertices"
     pairs = graph.pairs.persist() if graph.pairs is not None else None
     try:
-        count = Observation("vertices")
+        count = Observation(f"vertices-{uuid.uuid4().hex}")
         graph.vertices.select("id", "sink_frac", "nsalt", "start", "deg").observe(
             count, F.count(F.lit(1)).alias("n")).write.parquet(vertices_path)
         vertices = spark.read.parquet(vertices_path)
