@@ -104,12 +104,16 @@ def bought_next_edges(lineitem: DataFrame) -> DataFrame:
     """Bought-next graph: within an order, each small-quantity line's part links to the next one's.
 
     Lines with ``l_quantity <= 10`` are ordered by ``l_linenumber`` then
-    ``l_partkey``; part keys are shifted by one so that no part id is 0.
+    ``l_partkey`` (missing values last); part keys are shifted by one so that no
+    part id is 0.
     """
-    w = Window.partitionBy("l_orderkey").orderBy("l_linenumber", "l_partkey")
+    w = Window.partitionBy("l_orderkey").orderBy(F.col("l_linenumber").asc_nulls_last(),
+                                                 F.col("l_partkey").asc_nulls_last())
     small = lineitem.where(F.col("l_quantity") <= 10).select(
         "l_orderkey", "l_linenumber", "l_partkey", (F.col("l_partkey") + 1).alias("src"))
-    return small.select("src", F.lead("src").over(w).alias("dst")).where(F.col("dst").isNotNull())
+    # a line without a part is still in the sequence; it just gives no edge either side
+    return small.select("src", F.lead("src").over(w).alias("dst")).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
 def bought_next_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +128,9 @@ BOUGHT_NEXT_RANK_SQL = unrolled_rank_sql(EDGE_SETUP.replace(
     "e AS MATERIALIZED (SELECT src, dst FROM link_edges WHERE dst IS NOT NULL)",
     """e AS MATERIALIZED (SELECT src, dst FROM (
   SELECT l_partkey + 1 AS src,
-         lead(l_partkey + 1) OVER (PARTITION BY l_orderkey ORDER BY l_linenumber, l_partkey) AS dst
-  FROM lineitem WHERE l_quantity <= 10) t WHERE dst IS NOT NULL)"""), 3,
+         lead(l_partkey + 1) OVER (PARTITION BY l_orderkey
+                                   ORDER BY l_linenumber NULLS LAST, l_partkey NULLS LAST) AS dst
+  FROM lineitem WHERE l_quantity <= 10) t WHERE src IS NOT NULL AND dst IS NOT NULL)"""), 3,
     "SELECT id, round(rank * n.n, 6) AS scaled_rank FROM r3 CROSS JOIN n")
 
 

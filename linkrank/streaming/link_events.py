@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.events import normalized_action
 from linkrank.operators.events import EVENT_COLUMNS, dedup_events, edge_copies, merge_events
 from linkrank.streaming.batches import committed_batches, latest_per_key, read_batches, write_batch
 
@@ -57,47 +56,67 @@ def read_event_log(spark: SparkSession, log_dir: str) -> DataFrame:
     return read_batches(spark, log_dir, EVENT_SCHEMA).select(*EVENT_COLUMNS)
 
 
-# --- running counts --------------------------------------------------------------------------
+# --- running counts ---------------------------------------------------------------------------
 
-def _clean(stream: DataFrame) -> DataFrame:
-    ev = stream.withColumn("action", normalized_action("action")).where(F.col("action").isNotNull())
-    return ev.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
+def _counting(table_dir: str, key: str, bucket, drop_late: bool):
+    """foreachBatch handler: exact dedup into ``<table_dir>/events``, then per-key totals.
 
+    Each batch adds the counts of its new events to the latest totals of the
+    keys it touches and writes those keys' new totals as the batch's rows in
+    ``<table_dir>/counts``; readers take each key's latest row.
+    """
+    log_dir, counts_dir = f"{table_dir}/events", f"{table_dir}/counts"
+    schema = f"{key} {'timestamp' if key == 'hour' else 'long'}, adds long, removes long"
 
-def _upsert_counts(table_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
-    return handle
+        spark = batch.sparkSession
+        fresh = new_events(batch, log_dir, batch_id)
+        if drop_late:
+            newest = read_batches(spark, log_dir, EVENT_SCHEMA, before=batch_id).agg(
+                F.max("event_time")).first()[0]
+            if newest is not None:
+                fresh = fresh.where(F.col("event_time") >= F.lit(newest) - F.expr(f"INTERVAL {LATENESS}"))
+        write_batch(fresh.select(*EVENT_COLUMNS), log_dir, batch_id)
+        mine = read_batches(spark, log_dir, EVENT_SCHEMA).where(F.col("batch_id") == batch_id)
+        is_add = F.col("action") == "add"
+        delta = mine.groupBy(bucket.alias(key)).agg(F.count_if(is_add).alias("adds"),
+                                                   F.count_if(~is_add).alias("removes"))
+        before = latest_per_key(read_batches(spark, counts_dir, schema, before=batch_id), [key]) \
+            .join(delta.select(key), key, "left_semi")
+        totals = delta.join(before.select(key, F.col("adds").alias("a0"), F.col("removes").alias("r0")),
+                            key, "left").select(
+            key, (F.col("adds") + F.coalesce("a0", F.lit(0))).alias("adds"),
+            (F.col("removes") + F.coalesce("r0", F.lit(0))).alias("removes"))
+        write_batch(totals, counts_dir, batch_id)
+    return handle, counts_dir, schema
 
 
 def run_hourly_counts(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Maintain adds and removes per event-time hour; late events update their hour."""
-    ev = _clean(stream)
-    is_add = F.col("action") == "add"
-    counts = ev.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
-        F.count_if(is_add).alias("adds"), F.count_if(~is_add).alias("removes")).select(
-        F.col("w.start").alias("hour"), "adds", "removes")
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_counts(table_dir)), checkpoint)
+    """Maintain adds and removes per event-time hour; a late event updates its hour.
+
+    Events more than ``LATENESS`` behind the newest event time of earlier
+    batches are dropped, like a watermark.
+    """
+    handle, _, _ = _counting(table_dir, "hour", F.date_trunc("hour", "event_time"), True)
+    _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_hourly_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """``hour, adds, removes``: the latest counts of every hour."""
-    rows = read_batches(spark, table_dir, "hour timestamp, adds long, removes long")
-    return latest_per_key(rows, ["hour"])
+    return latest_per_key(read_batches(spark, f"{table_dir}/counts",
+                                       "hour timestamp, adds long, removes long"), ["hour"])
 
 
 def run_in_degree_changes(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
     """Maintain per target page the adds, removes and net change of in-links."""
-    ev = _clean(stream)
-    is_add = F.col("action") == "add"
-    counts = ev.groupBy("dst").agg(F.count_if(is_add).alias("adds"),
-                                   F.count_if(~is_add).alias("removes"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_counts(table_dir)), checkpoint)
+    handle, _, _ = _counting(table_dir, "dst", F.col("dst"), False)
+    _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_in_degree_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     """``dst, adds, removes, net``: the latest running counts of every target page."""
-    rows = latest_per_key(read_batches(spark, table_dir, "dst long, adds long, removes long"), ["dst"])
+    rows = latest_per_key(read_batches(spark, f"{table_dir}/counts",
+                                       "dst long, adds long, removes long"), ["dst"])
     return rows.select("dst", "adds", "removes", (F.col("adds") - F.col("removes")).alias("net"))
 
 
