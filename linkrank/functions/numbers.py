@@ -61,7 +61,11 @@ def java_double_string(x: Column | str) -> Column:
     fast = x.cast("string")
     d = F.length(_significant_digits(fast))
     # Only values whose Java spelling is not the shortest take the search below.
-    one_fewer_round_trips = (d > 1) & (_sci(x, F.greatest(d - 1, F.lit(1))).cast("double") == x)
+    # Java's spellings that are too long have 16 or more digits (or are subnormal); only
+    # those pay for the formatted round-trip check.
+    suspect = (d >= 16) | ((F.abs(x) < F.lit(2.3e-308)) & (x != 0))
+    one_fewer_round_trips = suspect & (d > 1) & (
+        _sci(x, F.greatest(d - 1, F.lit(1))).cast("double") == x)
     shortest = F.lit(17)
     for p in range(16, 0, -1):
         shortest = F.when(_sci(x, p).cast("double") == x, F.lit(p)).otherwise(shortest)

@@ -26,6 +26,7 @@ from linkrank.functions.numbers import java_double_string
 ERRORS = ("too few fields", "bad id", "bad rank", "bad link", "duplicate id")  # rejection reasons
 
 _PARSED = ("error", "id", "rank", "links")
+_WHITE = " \t\n\r\f\u000b"  # the white-space characters trimmed from each field
 _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -34,7 +35,7 @@ def clean_fields(line: Column) -> Column:
     """The trimmed comma-separated fields of a raw line."""
     text = F.regexp_replace(line, "^\ufeff", "")
     text = F.regexp_replace(text, r"[,\s]+$", "")
-    return F.transform(F.split(text, ",", -1), lambda f: F.regexp_replace(f, r"^\s+|\s+$", ""))
+    return F.transform(F.split(text, ",", -1), lambda f: F.btrim(f, F.lit(_WHITE)))
 
 
 def _parse(lines: DataFrame, line_col: str) -> DataFrame:
@@ -97,8 +98,16 @@ def accepted_records(validated: DataFrame) -> DataFrame:
 
 
 def read_adjacency(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Vertex records from a DataFrame of raw adjacency lines."""
-    return accepted_records(validate_adjacency(lines, line_col))
+    """Vertex records from a DataFrame of raw adjacency lines.
+
+    Lines are parsed once: well-formed lines are grouped by ``(id, rank, links)``
+    (copies collapse map-side), then by ``id``; ids with one variant are records.
+    """
+    ok = _parse(lines, line_col).where(F.col("error").isNull())
+    variants = ok.groupBy("id", "rank", "links").agg(F.count(F.lit(1)).alias("lines")).groupBy("id") \
+        .agg(F.count(F.lit(1)).alias("variants"), F.first("rank").alias("rank"),
+             F.first("links").alias("links"))
+    return variants.where(F.col("variants") == 1).select("id", "rank", "links")
 
 
 def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
