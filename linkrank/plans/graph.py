@@ -65,30 +65,44 @@ def _salted_links(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def graph_from_edges(edges: DataFrame, extra_vertices: DataFrame | None = None,
-                     copies: str | None = None,
+                     copies: str | None = None, sink: int | None = None,
                      fanout_split: int = DEFAULT_FANOUT_SPLIT) -> RankGraph:
     """Graph of an edge table ``src, dst`` (optionally with a ``copies`` count column).
 
     Vertices are all endpoints plus ``extra_vertices.id``; a vertex that is never a
-    ``src`` is dangling. Every id, ``0`` included, is an ordinary vertex. Repeated
-    rows and self-loops count in the out-degree.
+    ``src`` is dangling. Repeated rows and self-loops count in the out-degree.
+    With ``sink=None`` every id is an ordinary vertex; with a ``sink`` id, links to
+    it are not links to a vertex: they count in the out-degree and their share
+    joins the dangling mass, and the sink is not counted in ``N``.
     """
     count = F.sum(F.col(copies)) if copies else F.count(F.lit(1))
-    pairs = edges.where(F.col("dst").isNotNull()).groupBy("src", "dst").agg(
+    all_pairs = edges.where(F.col("dst").isNotNull()).groupBy("src", "dst").agg(
         count.cast("long").alias("copies"))
     if copies:
-        pairs = pairs.where(F.col("copies") > 0)
+        all_pairs = all_pairs.where(F.col("copies") > 0)
+    if sink is None:
+        pairs, to_sink = all_pairs, None
+    else:
+        pairs = all_pairs.where(F.col("dst") != F.lit(sink))
+        to_sink = all_pairs.where(F.col("dst") == F.lit(sink))
+    zero = F.lit(0).cast("long")
     ends = pairs.select(F.col("src").alias("id"), F.col("copies").alias("deg"),
-                        F.lit(1).alias("targets")).unionByName(
-        pairs.select(F.col("dst").alias("id"), F.lit(0).cast("long").alias("deg"),
-                     F.lit(0).alias("targets")))
+                        F.lit(1).cast("long").alias("targets"), zero.alias("sink_copies")).unionByName(
+        pairs.select(F.col("dst").alias("id"), zero.alias("deg"), zero.alias("targets"),
+                     zero.alias("sink_copies")))
+    if to_sink is not None:
+        ends = ends.unionByName(to_sink.select(F.col("src").alias("id"), F.col("copies").alias("deg"),
+                                               zero.alias("targets"), F.col("copies").alias("sink_copies")))
     if extra_vertices is not None:
-        ends = ends.unionByName(extra_vertices.select(
-            "id", F.lit(0).cast("long").alias("deg"), F.lit(0).alias("targets")))
-    verts = ends.groupBy("id").agg(F.sum("deg").alias("deg"), F.sum("targets").alias("targets"))
+        extra = extra_vertices if sink is None else extra_vertices.where(F.col("id") != F.lit(sink))
+        ends = ends.unionByName(extra.select("id", zero.alias("deg"), zero.alias("targets"),
+                                             zero.alias("sink_copies")))
+    verts = ends.groupBy("id").agg(F.sum("deg").alias("deg"), F.sum("targets").alias("targets"),
+                                   F.sum("sink_copies").alias("sink_copies"))
     vertices = verts.select(
         "id",
-        F.when(F.col("deg") == 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("sink_frac"),
+        F.when(F.col("deg") == 0, F.lit(1.0)).otherwise(F.col("sink_copies") / F.col("deg"))
+        .alias("sink_frac"),
         F.ceil(F.col("targets") / F.lit(fanout_split)).cast("int").alias("nsalt"),
         F.lit(None).cast("double").alias("start"),
         "deg",

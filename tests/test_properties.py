@@ -121,3 +121,20 @@ def test_empty_graph_and_bad_arguments(spark):
     assert run.ranks().count() == 0
     with pytest.raises(ValueError):
         pagerank(spark, graph_from_edges(empty), -1, new_run_dir(spark, "neg"))
+
+
+def test_edge_table_with_sink(spark):
+    """X3 as an edge table whose vertex 6 links to the sink 0, and a partial sink link."""
+    edges = spark.createDataFrame([(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (3, 3), (3, 5), (4, 3), (6, 0)],
+                                  "src long, dst long")
+    run = pagerank(spark, graph_from_edges(edges, sink=0), 2, new_run_dir(spark, "x3e"))
+    assert run.n == 6
+    got = {r["id"]: r["rank"] for r in run.ranks(2).collect()}
+    for k, v in {1: 0.179652777778, 5: 0.179652777778, 2: 0.119837962963, 3: 0.416550925926,
+                 4: 0.052152777778, 6: 0.052152777778}.items():
+        assert got[k] == pytest.approx(v, abs=1e-12)
+    half = spark.createDataFrame([(1, 2), (1, 0), (2, 1)], "src long, dst long")
+    one = pagerank(spark, graph_from_edges(half, sink=0), 1, new_run_dir(spark, "half"))
+    r = {x["id"]: x["rank"] for x in one.ranks(1).collect()}
+    assert r[1] == pytest.approx(0.075 + 0.85 * (0.5 + 0.25 / 2))
+    assert r[2] == pytest.approx(0.075 + 0.85 * (0.25 + 0.25 / 2))
