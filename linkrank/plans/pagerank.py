@@ -22,8 +22,9 @@ possible):
 
 Every round is written as Parquet to ``<run_dir>/rounds/<t>``, which cuts the
 lineage, survives the loss of executors and lets a stopped run resume from its
-last committed round. ``D`` and ``N`` for the next round come from one small
-aggregate over the round just written, so only scalars reach the driver.
+last committed round. ``D`` for the next round, the total and the other round
+scalars are observed metrics of that same write (``DataFrame.observe``), so only
+scalars reach the driver and a round is one Spark job.
 """
 
 from __future__ import annotations
