@@ -22,7 +22,7 @@ from linkrank.sources import chains
 from linkrank.sources.adjacency import adjacency_line, read_adjacency, read_adjacency_text
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import write_rank_tuples
-from linkrank.workspace import new_run_dir
+from linkrank.workspace import new_run_dir, write_small_json
 
 SINK = chains.SINK
 
@@ -125,11 +125,10 @@ def rank_chain_specs(spark: SparkSession, specs: DataFrame, out_dir: str | None
     done = _in_parallel(one, todo)
     parts, totals = [d[0] for d in done], [d[1] for d in done]
     schema = "spec_id int, id long, rank double"
+    write_small_json(spark, f"{out}/totals.json", [{"spec_id": s, "total_rank": v} for s, v in totals])
+    # every spec's rows are already stored: its last round plus the sink row
     result = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
-    result.write.parquet(f"{out}/ranks")
-    spark.createDataFrame(totals, "spec_id int, total_rank double").coalesce(1).write.json(
-        f"{out}/totals")
-    return spark.read.parquet(f"{out}/ranks").select(F.col("spec_id").cast("int"), "id", "rank")
+    return result.select(F.col("spec_id").cast("int"), "id", "rank")
 
 
 def drop_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,28 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def write_small_json(spark: SparkSession, path: str, obj) -> None:
+    """Write a small JSON document (run parameters, a report) through the Hadoop file system,
+    so it lands on the same shared storage as the data without a Spark job."""
+    import json
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray(json.dumps(obj).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_json(spark: SparkSession, path: str):
+    """Read a document written by :func:`write_small_json`."""
+    import json
+    fs, jpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jpath)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text)
