@@ -25,6 +25,10 @@ lineage, survives the loss of executors and lets a stopped run resume from its
 last committed round. ``D`` for the next round, the total and the other round
 scalars are observed metrics of that same write (``DataFrame.observe``), so only
 scalars reach the driver and a round is one Spark job.
+
+The round is built with the DataFrame API on purpose: the cached link table
+keeps its hash partitioning there, while a SQL view over it would hide that
+partitioning behind the view's column aliases and shuffle the links again.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.update import DAMPING
+from linkrank.functions.update import DAMPING, damped_rank
 from linkrank.plans.graph import RankGraph
 from linkrank.workspace import (is_committed, list_dir, path_exists, read_small_json,
                                 write_small_json)
@@ -183,43 +187,35 @@ def _write_round(state: DataFrame, path: str, t: int) -> RoundStats:
     return _to_stats(obs.get, t)
 
 
-ROUND_SQL = """
-WITH senders AS (
-  SELECT id AS src, rank, explode(sequence(0, nsalt - 1)) AS salt
-  FROM {state} WHERE nsalt > 0),
-shares AS (
-  SELECT /*+ SHUFFLE_HASH(s) */ l.dst AS id, s.rank * l.weight AS share,
-         CAST(NULL AS DOUBLE) AS prev, CAST(NULL AS DOUBLE) AS sink_frac, CAST(NULL AS INT) AS nsalt
-  FROM {links} l JOIN senders s ON l.src = s.src AND l.salt = s.salt),
-merged AS (
-  SELECT id, sum(share) AS inflow, max(prev) AS prev, max(sink_frac) AS sink_frac,
-         max(nsalt) AS nsalt
-  FROM (SELECT id, 0.0D AS share, rank AS prev, sink_frac, nsalt FROM {state}
-        UNION ALL SELECT id, share, prev, sink_frac, nsalt FROM shares) u
-  GROUP BY id)
-SELECT id, :jump + :damping * (coalesce(inflow, 0.0D) + :mass_share) AS rank,
-       inflow, prev, sink_frac, nsalt
-FROM merged"""
-"""One round in one statement (analysed once per round).
-
-The link table is cached hash-partitioned on ``(src, salt)``, so the shuffled
-hash join moves only the N sender rows; broadcasting them would route the
-whole rank vector through the driver every round. Every vertex keeps one
-zero-share row, so vertices without in-links come out of the aggregation too.
-"""
-
 STATE_SCHEMA = "id long, rank double, inflow double, prev double, sink_frac double, nsalt int"
 
 
 def advance(state: DataFrame, links: DataFrame, n: int, dangling_mass: float,
             damping: float = DAMPING) -> DataFrame:
-    """One synchronous round: state in, next state out (same columns)."""
+    """One synchronous round: state in, next state out (same columns).
+
+    Every vertex keeps one zero-share row, so vertices without in-links come out
+    of the aggregation too.
+    """
     if n <= 0:
         return state
-    spark = state.sparkSession
-    return spark.sql(ROUND_SQL, args={"jump": (1.0 - damping) / n, "damping": float(damping),
-                                      "mass_share": dangling_mass / n},
-                     state=state, links=links)
+    senders = state.where(F.col("nsalt") > 0).select(
+        F.col("id").alias("src"), "rank",
+        F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"))
+    # The link table is cached hash-partitioned on (src, salt), so a shuffled hash join
+    # moves only the N sender rows; broadcasting them would route the whole rank
+    # vector through the driver every round.
+    shares = links.join(senders.hint("shuffle_hash"), ["src", "salt"]).select(
+        F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("share"),
+        F.lit(None).cast("double").alias("prev"), F.lit(None).cast("double").alias("sink_frac"),
+        F.lit(None).cast("int").alias("nsalt"))
+    keep = state.select("id", F.lit(0.0).alias("share"), F.col("rank").alias("prev"),
+                        "sink_frac", "nsalt")
+    merged = keep.unionByName(shares).groupBy("id").agg(
+        F.sum("share").alias("inflow"), F.max("prev").alias("prev"),
+        F.max("sink_frac").alias("sink_frac"), F.max("nsalt").alias("nsalt"))
+    return merged.select("id", damped_rank("inflow", n, dangling_mass, damping).alias("rank"),
+                         "inflow", "prev", "sink_frac", "nsalt")
 
 
 def start_run(spark: SparkSession, graph: RankGraph, run_dir: str, *,
@@ -280,6 +276,9 @@ def run_rounds(run: RankRun, iterations: int, stop_after: int | None = None) ->
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = spark.read.parquet(f"{run.run_dir}/links").repartition(
         partitions, "src", "salt").persist()
+    # Build the cache before the first round: with adaptive execution the planner
+    # trusts a cached plan's hash partitioning only once it is materialized.
+    links.count()
     try:
         while t < goal:
             t += 1
