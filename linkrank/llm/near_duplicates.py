@@ -7,8 +7,9 @@ and the Jaccard similarity of their full shingle sets decides whether they are
 linked. Groups are the connected components of the links.
 
 Equal shingle sets are collapsed first. In each band, everything is compared
-with one member, which joins most large groups at once. Only members that are
-still in different groups are then compared with each other.
+with one member, and then with others chosen at random, which joins large groups
+in a few rounds. Only members that are still in different groups are then
+compared with each other.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from linkrank.llm.shingles import mixed, shingle_hashes
 
 #: Two documents of similarity 0.8 share no band with a probability of 6 in 100,000.
 BANDS, ROWS = 32, 6
+#: Rounds at most in which each band's members are compared with one of them; what they leave is compared in full.
+STAR_ROUNDS = 2
+#: Members of a band in one block of the full comparison.
+BLOCK = 256
 SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32) * np.uint32(0x9E3779B1)
 
 
@@ -78,6 +83,50 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return stored(both.where(similar("text_a", "text_b")).select("a", "b"), "links")
 
 
+def _links_between(group: pd.DataFrame, width: int, percent: int) -> pd.DataFrame:
+    """One link for each two roots that any of the group's texts link."""
+    sets = [shingle_hashes(text, width) for text in group["text"]]
+    sizes = np.array([len(x) for x in sets])
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    _, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(codes, kind="stable")
+    order = order[uses[codes[order]] > 1]
+    columns = np.cumsum(np.diff(codes[order], prepend=-1) > 0) - 1
+    shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for at in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
+        part = slice(*np.searchsorted(columns, [at, at + 4096]))
+        holds = np.zeros((len(sets), 4096), dtype=np.float32)
+        holds[owners[order[part]], columns[part] - at] = 1
+        shared += holds @ holds.T
+    _, roots = np.unique(group["root"].to_numpy(), return_inverse=True)
+    a, b = np.nonzero((100 * shared >= percent * (sizes[:, None] + sizes - shared)) & (roots[:, None] < roots))
+    _, first = np.unique(roots[a] * len(sets) + roots[b], return_index=True)
+    shapes = group["shape"].to_numpy()
+    return pd.DataFrame({"a": shapes[a[first]], "b": shapes[b[first]]})
+
+
+def _compared(apart: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between groups, from comparing all members of each band.
+
+    The members of a large band are dealt to blocks, and each task compares two
+    blocks; no pairs are made but those that are linked.
+    """
+    blocks = apart.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = apart.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("shape"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
+    groups = dealt.select("band", "x", "y", "shape", "root").join(texts, "shape").groupBy("band", "x", "y")
+    return stored(groups.applyInPandas(lambda group: _links_between(group, width, percent), "a binary, b binary"), "links")
+
+
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``band, shape, n, root`` of the bands whose members are not all in one group yet."""
+    grouped = members.join(roots.withColumnRenamed("node", "shape"), "shape", "left").select(
+        "band", "shape", "n", F.coalesce("root", "shape").alias("root"))
+    mixed_bands = grouped.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
+    return stored(grouped.join(mixed_bands.select("band"), "band"), "apart")
+
+
 def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 5,
                    percent: int = 80) -> DataFrame:
     """``docs`` with ``n_shingles``, ``component_id`` and ``kept``.
@@ -107,19 +156,18 @@ def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
 
     first = members.where((F.col("shape") != F.col("hub")) & alike_in_size("n", "hub_n"))
     links = _verified(first.select(F.col("hub").alias("a"), F.col("shape").alias("b")).distinct(), texts, width, percent)
-    roots = components(links)
-    grouped = members.join(roots.withColumnRenamed("node", "shape"), "shape", "left").select(
-        "band", "shape", "n", "hub", F.coalesce("root", "shape").alias("root"))
-    apart = (grouped.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-             .select("band"))
-    grouped = stored(grouped.join(apart, "band"), "apart")
-    other = grouped.select("band", *(F.col(name).alias(f"other_{name}") for name in ("shape", "n", "root")))
-    rest = grouped.join(other, "band").where(
-        (F.col("root") < F.col("other_root")) & alike_in_size("n", "other_n")
-        & (F.col("shape") != F.col("hub")) & (F.col("other_shape") != F.col("hub")))
-    more = _verified(rest.select(F.col("shape").alias("a"), F.col("other_shape").alias("b")).distinct(),
-                     texts, width, percent)
-    roots = components(links.union(more))
+    for turn in range(STAR_ROUNDS):
+        apart = _apart(members, components(links))
+        hub = F.min_by(F.struct("shape", "root", "n"), F.xxhash64("shape", "band", F.lit(turn))).alias("hub")
+        pairs = apart.join(apart.groupBy("band").agg(hub), "band").where(
+            (F.col("root") != F.col("hub.root")) & alike_in_size("n", "hub.n"))
+        more = _verified(pairs.select(F.greatest("hub.shape", "shape").alias("a"), F.least("hub.shape", "shape").alias("b"))
+                         .distinct(), texts, width, percent)
+        if more.isEmpty():
+            break
+        links = links.union(more)
+    apart = _apart(members, components(links))
+    roots = components(links.union(_compared(apart, texts, width, percent)))
 
     shapes = filled.select("shape", row.getField(doc_id).alias("id")).groupBy("shape").agg(
         F.min("id").alias("first"), F.count("*").alias("copies"))
