@@ -17,6 +17,8 @@ from linkrank.llm.words import WHITE, held, symbol_count, without, words
 SYMBOLS = "#*$%&|<>"
 #: Words in a window that counts as repeated when the text holds it twice.
 WINDOW = 8
+#: Documents that the common failure rate counts for at least when a host is judged.
+LEAST_PRIOR = 5.0
 METRICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -93,7 +95,7 @@ def host_verdicts(measured: DataFrame, *, host: str = "source", max_rate: float
     mean = (F.col("all_failed") + 1) / (F.col("all_docs") + 2)
     by_chance = mean * (1 - mean) * F.col("inverse_docs") / F.col("n_hosts")
     beyond = F.greatest(F.coalesce("spread", F.lit(0.0)) - by_chance, mean * (1 - mean) / 1000)
-    prior = total.select(mean.alias("mean"), F.greatest(mean * (1 - mean) / beyond - 1, F.lit(1.0)).alias("weight"))
+    prior = total.select(mean.alias("mean"), F.greatest(mean * (1 - mean) / beyond - 1, F.lit(LEAST_PRIOR)).alias("weight"))
     shrunk = (F.col("failed") + F.col("mean") * F.col("weight")) / (F.col("docs") + F.col("weight"))
     return (hosts.join(F.broadcast(prior)).withColumn("failure_rate", shrunk)
             .withColumn("rejected", F.col("host").isNotNull() & (F.col("failure_rate") > max_rate))
