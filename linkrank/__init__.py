@@ -1,7 +1,7 @@
 """linkrank: link-graph ranking on Spark DataFrames.
 
 The package ranks the vertices of large directed graphs with fixed-iteration
-damped PageRank that accounts for dangling vertices, and ships the reports,
+damped link ranking that accounts for dangling vertices, and ships the reports,
 text formats, generators and streaming jobs around it.
 
 Layout:

@@ -13,3 +13,8 @@ def normalized_action(action: Column | str) -> Column:
     action = F.col(action) if isinstance(action, str) else action
     clean = F.lower(F.regexp_replace(action, r"^\s+|\s+$", ""))
     return F.when(clean.isin(*ACTIONS), clean)
+
+
+def utc_hour(time: Column | str) -> Column:
+    """Start of the UTC hour that holds ``time``, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)

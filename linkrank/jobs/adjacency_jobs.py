@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkrank.jobs.common import ITERATIONS, log
 from linkrank.jobs.record_jobs import with_links
 from linkrank.plans.graph import graph_from_records
-from linkrank.plans.pagerank import open_run, run_rounds, start_run
+from linkrank.plans.ranking import open_run, run_rounds, start_run
 from linkrank.plans.rank_sql import RECORD_SETUP, unrolled_rank_sql
 from linkrank.sources import adjacency as adj
 from linkrank.sources.tables import read_table

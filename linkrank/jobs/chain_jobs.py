@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linkrank.jobs.common import log
 from linkrank.jobs.record_jobs import sink_rank
 from linkrank.plans.graph import RankGraph, graph_from_records
-from linkrank.plans.pagerank import RankRun, pagerank
+from linkrank.plans.ranking import RankRun, rank_links
 from linkrank.sources import chains
 from linkrank.sources.adjacency import adjacency_line, read_adjacency, read_adjacency_text
 from linkrank.sources.tables import read_table
@@ -81,7 +81,7 @@ def chain_adjacency_file(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _rank_spec(spark: SparkSession, records: DataFrame, iterations: int, name: str,
                n: int) -> RankRun:
-    return pagerank(spark, graph_from_records(records.select("id", "rank", "links")), iterations,
+    return rank_links(spark, graph_from_records(records.select("id", "rank", "links")), iterations,
                     new_run_dir(spark, name), vertex_count=n)
 
 
@@ -109,7 +109,7 @@ def rank_chain_specs(spark: SparkSession, specs: DataFrame, out_dir: str | None
     def one(spec):
         k, t = int(spec["k"]), int(spec["iterations"])
         vertices, links = chains.chain_graph_frames(specs.where(F.col("spec_id") == spec["spec_id"]))
-        run = pagerank(spark, RankGraph(vertices, prebuilt_links=links), t,
+        run = rank_links(spark, RankGraph(vertices, prebuilt_links=links), t,
                        new_run_dir(spark, f"chain-{spec['spec_id']}"), vertex_count=k * k)
         sink = spark.range(1).select(F.lit(SINK).cast("long").alias("id"),
                                      F.lit(sink_rank(run, t)).alias("rank"))

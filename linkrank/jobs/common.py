@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.plans.graph import RankGraph, graph_from_edges
-from linkrank.plans.pagerank import RankRun, pagerank
+from linkrank.plans.ranking import RankRun, rank_links
 from linkrank.sources.tables import read_table, real_edges
 from linkrank.workspace import new_run_dir
 
@@ -24,7 +24,7 @@ def crawled_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_graph(spark: SparkSession, graph: RankGraph, iterations: int, name: str,
                run_dir: str | None = None, **kw) -> RankRun:
     """Run ``iterations`` rounds of ``graph`` in a fresh run folder."""
-    return pagerank(spark, graph, iterations, run_dir or new_run_dir(spark, name), **kw)
+    return rank_links(spark, graph, iterations, run_dir or new_run_dir(spark, name), **kw)
 
 
 def rank_edges(spark: SparkSession, edges: DataFrame, iterations: int, name: str,

@@ -9,15 +9,18 @@ vertices. Ranks start at ``1/N`` and run ten damped rounds.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.hosts import normalized_host
-from linkrank.jobs.common import ITERATIONS, crawled_edges, rank_edges, report_total
+from linkrank.jobs.common import ITERATIONS, crawled_edges, rank_edges, rank_graph, report_total
 from linkrank.plans.graph import graph_from_edges
-from linkrank.plans.pagerank import open_run, run_rounds, start_run
+from linkrank.plans.ranking import open_run, run_rounds, start_run
 from linkrank.plans.rank_sql import EDGE_SETUP, unrolled_rank_sql
 from linkrank.sources.tables import read_table
+from linkrank.sources.text import read_rank_tuples, write_rank_tuples
 from linkrank.workspace import new_run_dir
 
 
@@ -57,6 +60,28 @@ EDGE_RANK_TRACE_SQL = unrolled_rank_sql(EDGE_SETUP, ITERATIONS, "\nUNION ALL\n".
     f"min(rank) AS min_rank, max(rank) AS max_rank FROM r{t}" for t in range(1, ITERATIONS + 1)))
 
 
+def edge_rank_resume_from_text(spark: SparkSession, data_dir: str, first_rounds: int = 3) -> DataFrame:
+    """Continue a ranking from the rank text of an earlier run: ``id, start_rank, rank``.
+
+    The earlier run writes its ranks after ``first_rounds`` rounds as text. A new
+    run starts from that text alone and makes the rest of the ten rounds. It must
+    agree with the earlier run continued without a break.
+    """
+    graph = graph_from_edges(crawled_edges(spark, data_dir))
+    whole = rank_graph(spark, graph, first_rounds, "edge_rank_text")
+    write_rank_tuples(whole.ranks(first_rounds), f"{whole.run_dir}/text")
+    starts = read_rank_tuples(spark, f"{whole.run_dir}/text").withColumnRenamed("rank", "start")
+    started = replace(graph, vertices=graph.vertices.drop("start").join(starts, "id", "left"))
+    rest = rank_graph(spark, started, ITERATIONS - first_rounds, "edge_rank_resume_from_text")
+    unbroken = run_rounds(whole, ITERATIONS).ranks(ITERATIONS).withColumnRenamed("rank", "unbroken")
+    ranks = starts.withColumnRenamed("start", "start_rank").join(rest.ranks(), "id")
+    apart = ranks.join(unbroken, "id", "full").where(
+        ~F.coalesce(F.abs(F.col("rank") - F.col("unbroken")) <= 1e-9 * F.col("unbroken"), F.lit(False)))
+    if not apart.isEmpty():
+        raise RuntimeError("the continued ranking differs from an unbroken one")
+    return ranks
+
+
 def rank_change_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per round: L1 norm and largest absolute change of the rank vector (no stopping rule)."""
     run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "rank_change_trace")

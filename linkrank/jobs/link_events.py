@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.events import utc_hour
 from linkrank.jobs.common import ITERATIONS, crawled_edges, rank_edges
 from linkrank.jobs.edge_ranking import EDGE_TABLE_RANK_SQL
 from linkrank.operators.events import dedup_events, edge_copies, merge_events
 from linkrank.plans.rank_sql import EDGE_SETUP, unrolled_rank_sql
 from linkrank.sources.tables import read_table
+from linkrank.streaming.batches import committed_batches, write_batch
 from linkrank.workspace import new_run_dir
 
 
@@ -32,7 +34,7 @@ def hourly_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     hub = hub_page(read_table(spark, data_dir, "link_edges"))
     ev = _events(spark, data_dir)
     is_add = F.col("action") == "add"
-    return ev.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(
+    return ev.groupBy(utc_hour("event_time").alias("hour")).agg(
         F.count_if(is_add).alias("adds"), F.count_if(~is_add).alias("removes"),
         F.count_if(is_add & (F.col("dst") == F.lit(hub))).alias("hub_adds"))
 
@@ -60,11 +62,20 @@ def merge_link_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Apply the change log to the crawled edges and write the current edge table with multiplicities.
 
     The result depends only on the deduplicated log, so reruns and replays give
-    the same table; each run writes a new table version.
+    the same table. A run with the ``out_dir`` of an earlier one takes its place:
+    readers of :func:`current_edge_table` see the old table until the new one is
+    complete.
     """
-    path = f"{out_dir or new_run_dir(spark, 'merge_link_events')}/edges"
-    current_edges(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    table = f"{out_dir or new_run_dir(spark, 'merge_link_events')}/edges"
+    versions = committed_batches(spark, table)
+    write_batch(current_edges(spark, data_dir), table, max(versions, default=-1) + 1)
+    return current_edge_table(spark, table)
+
+
+def current_edge_table(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of an edge table written by :func:`merge_link_events`."""
+    versions = committed_batches(spark, table)
+    return spark.read.parquet(versions[max(versions)])
 
 
 MERGE_LINK_EVENTS_SQL = f"""

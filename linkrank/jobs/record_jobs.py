@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from linkrank.jobs.common import ITERATIONS, log, rank_graph
 from linkrank.operators import records as ops
-from linkrank.plans.graph import graph_from_records
-from linkrank.plans.pagerank import RankRun
+from linkrank.plans.graph import graph_from_edges, graph_from_records
+from linkrank.plans.ranking import RankRun
 from linkrank.plans.rank_sql import RECORD_SETUP, unrolled_rank_sql
 from linkrank.sources.adjacency import read_adjacency_text, write_adjacency
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import write_rank_tuples
-from linkrank.workspace import new_run_dir
+from linkrank.workspace import new_run_dir, write_small_json
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +226,13 @@ RECORD_RANK_SQL = unrolled_rank_sql(RECORD_SETUP, ITERATIONS, """
 SELECT r10.id, r10.rank, coalesce(rec.links, [0::BIGINT]) AS links FROM r10 LEFT JOIN rec USING (id)""")
 
 
+def record_rank_declared_n(spark: SparkSession, data_dir: str, vertex_count: int = 1_000_000) -> DataFrame:
+    """Ten rounds with the vertex count as declared, not counted: ``id, rank, links``."""
+    recs = _records(spark, data_dir)
+    run = rank_graph(spark, graph_from_records(recs), ITERATIONS, "record_rank_declared_n", vertex_count=vertex_count)
+    return with_links(run.ranks(ITERATIONS), recs)
+
+
 def sink_rank(run: RankRun, iterations: int) -> float:
     """The sink's pseudo-rank ``(1-d)/N + d*(D + D/N)`` with the mass used in the last round."""
     if iterations == 0 or run.n == 0:
@@ -249,6 +256,21 @@ SELECT id, rank FROM r10 UNION ALL
 SELECT 0, (1 - 0.85::DOUBLE) / n.n + 0.85::DOUBLE * (dm9.d + dm9.d / n.n) FROM n CROSS JOIN dm9""")
 
 
+def sink_edge_rank(spark: SparkSession, data_dir: str, rounds: int = 3) -> DataFrame:
+    """Rank the records' links as a plain edge table in which links to 0 mark dangling pages.
+
+    Returns ``id, rank`` with the sink's row. All rows are also written as rank
+    text, and the total without the sink as a small report beside it.
+    """
+    edges = _records(spark, data_dir).select(F.col("id").alias("src"), F.explode("links").alias("dst"))
+    run = rank_graph(spark, graph_from_edges(edges, sink=ops.SINK), rounds, "sink_edge_rank")
+    sink = spark.range(1).select(F.lit(ops.SINK).cast("long").alias("id"), F.lit(sink_rank(run, rounds)).alias("rank"))
+    ranks = run.ranks(rounds).unionByName(sink)
+    write_rank_tuples(ranks, f"{run.run_dir}/text")
+    write_small_json(spark, f"{run.run_dir}/total.json", {"total_rank": run.stats[rounds].total_rank})
+    return ranks
+
+
 def mass_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per round of ten: the dangling mass used and the total rank reached."""
     run = rank_records(spark, _records(spark, data_dir), ITERATIONS, "mass_trace")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,44 +19,18 @@ def approx_vertex_count(edges: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
                       F.col("edges").cast("long"))
 
 
-def _frequent_items(counters: int):
-    def summarise(batches):
-        counts = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf["dst"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        counts = counts.sort_values(ascending=False)
-        # Misra-Gries style summary: keep the top counters, lowered by the next count,
-        # so every kept estimate is below the true count by at most rows/(counters+1).
-        cut = counts.iloc[counters] if len(counts) > counters else 0
-        kept = counts.iloc[:counters] - cut
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"dst": kept.index.astype("int64"), "count": kept.values.astype("int64"),
-                            "rows": 0})
-        yield pd.DataFrame({"dst": pd.Series([None], dtype="Int64"), "count": [0], "rows": [rows]})
-    return summarise
-
-
-def approx_top_in_degree(edges: DataFrame, report: float = 0.005, error: float = 0.0005) -> DataFrame:
+def approx_top_in_degree(edges: DataFrame, report: float = 0.005, tracked: int = 16_384) -> DataFrame:
     """``id, in_degree_estimate`` of every target holding at least ``report`` of all rows.
 
-    Each partition ships at most ``ceil(1/error)`` candidate counters instead of
-    one row per distinct target; merged estimates are low by at most
-    ``error * E``. Targets whose estimate reaches ``(report - error) * E`` are
-    returned, so every target at ``report`` is found and none below
-    ``report - 2 * error`` is.
+    A mergeable sketch tracks at most ``tracked`` targets per task. Its estimates
+    are never too low, and too high by at most about ``E / tracked`` rows times
+    3, far below ``report``.
     """
-    counters = math.ceil(1.0 / error)
-    e = edges.count()
-    summaries = edges.select("dst").mapInPandas(
-        _frequent_items(counters), "dst long, count long, rows long").where(
-        F.col("dst").isNotNull()).groupBy("dst").agg(F.sum("count").alias("count"))
-    return summaries.where(F.col("count") >= F.lit((report - error) * e)).select(
-        F.col("dst").alias("id"), F.col("count").alias("in_degree_estimate"))
+    found = edges.agg(F.expr(f"approx_top_k(dst, {math.ceil(1 / report) + 1}, {tracked})").alias("top"),
+                      F.count("dst").alias("rows"))
+    return found.select("rows", F.explode("top").alias("found")).where(
+        F.col("found.item").isNotNull() & (F.col("found.count") >= report * F.col("rows"))).select(
+        F.col("found.item").alias("id"), F.col("found.count").alias("in_degree_estimate"))
 
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)  # reported quantiles of the scaled rank

@@ -67,10 +67,9 @@ def link_targets(records: DataFrame, sink: int = SINK) -> DataFrame:
 def unresolved_targets(records: DataFrame, sink: int = SINK) -> DataFrame:
     """``id, links, sources`` for link targets that have no record."""
     targets = link_targets(records, sink)
-    missing = targets.join(records.select(F.col("id").alias("dst")), "dst", "left_anti")
-    return missing.groupBy("dst").agg(
-        F.count(F.lit(1)).alias("links"), F.count_distinct("src").alias("sources")).select(
-        F.col("dst").alias("id"), "links", "sources")
+    counted = targets.groupBy(F.col("dst").alias("id")).agg(
+        F.count(F.lit(1)).alias("links"), F.count_distinct("src").alias("sources"))
+    return counted.join(records.select("id"), "id", "left_anti")
 
 
 def _missing_vertices(records: DataFrame, sink: int) -> DataFrame:

@@ -143,7 +143,7 @@ def graph_from_records(records: DataFrame, sink: int = 0,
     ).unionByName(
         part(exploded.where(F.col("dst") != F.lit(sink)).select(F.col("dst").alias("id"))))
     verts = ends.groupBy("id").agg(
-        F.max("is_record").alias("is_record"), F.max("wholly").alias("wholly"),
+        F.max("is_record").alias("is_record"), F.count_if("is_record").alias("records"), F.max("wholly").alias("wholly"),
         F.max("deg").alias("deg"), F.max("rank").alias("rank"),
         F.sum("targets").alias("targets"), F.sum("sink_copies").alias("sink_copies"))
     sends = F.col("is_record") & ~F.col("wholly")
@@ -152,7 +152,8 @@ def graph_from_records(records: DataFrame, sink: int = 0,
         F.when(sends, F.col("sink_copies") / F.col("deg")).otherwise(F.lit(1.0)).alias("sink_frac"),
         F.when(sends, F.ceil(F.col("targets") / F.lit(fanout_split))).otherwise(F.lit(0))
         .cast("int").alias("nsalt"),
-        F.coalesce(F.col("rank"), F.lit(0.0)).alias("start"),
+        F.when(F.col("records") > 1, F.raise_error(F.concat(F.lit("more than one record for id "), F.col("id").cast("string"))))
+        .otherwise(F.coalesce(F.col("rank"), F.lit(0.0))).cast("double").alias("start"),
         "deg",
     )
     return RankGraph(vertices=vertices, pairs=real)

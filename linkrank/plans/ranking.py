@@ -1,4 +1,4 @@
-"""Fixed-iteration damped PageRank as a sequence of Spark jobs.
+"""Fixed-iteration damped link ranking as a sequence of Spark jobs.
 
 Each round ``t`` maps ranks ``r`` to
 
@@ -292,7 +292,7 @@ def run_rounds(run: RankRun, iterations: int, stop_after: int | None = None) ->
     return run
 
 
-def pagerank(spark: SparkSession, graph: RankGraph, iterations: int, run_dir: str, *,
+def rank_links(spark: SparkSession, graph: RankGraph, iterations: int, run_dir: str, *,
              vertex_count: int | None = None, damping: float = DAMPING) -> RankRun:
     """Start a run for ``graph`` and run ``iterations`` rounds."""
     if iterations < 0:

@@ -1,10 +1,10 @@
-"""PageRank estimated by simulating damped random surfers (Monte Carlo).
+"""Link ranks estimated by simulating damped random surfers (Monte Carlo).
 
 ``surfers`` surfers start on every vertex. At each step a surfer stops with
 probability ``1 - d``; otherwise it follows one of its vertex's out-links chosen
 uniformly (repeated links count separately) or, from a dangling vertex, jumps to
 a vertex chosen uniformly from all ``N``. The expected number of visits a vertex
-receives, over all surfers, is proportional to its PageRank, so the estimate is
+receives, over all surfers, is proportional to its rank, so the estimate is
 each vertex's share of all visits.
 
 Surfers are rows. A surfer picks out-link ``k`` of its vertex with
@@ -19,8 +19,6 @@ aggregation over all steps at the end.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,30 +51,24 @@ def numbered_links(spark: SparkSession, edges: DataFrame, path: str) -> DataFram
 
 def numbered_vertices(spark: SparkSession, ids: DataFrame, path: str) -> tuple[DataFrame, int]:
     """``vidx, id`` with ``vidx`` dense in ``0..N-1``, from per-partition counts and offsets."""
-    ids.write.parquet(f"{path}/ids")
-    stored = spark.read.parquet(f"{path}/ids").select(
-        "id", F.spark_partition_id().alias("p"), F.monotonically_increasing_id().alias("m"))
-    counts = sorted((r["p"], r["c"]) for r in stored.groupBy("p").agg(
-        F.count(F.lit(1)).alias("c")).collect())  # one row per input partition
-    offsets, total = {}, 0
-    for p, c in counts:
-        offsets[p] = total
-        total += c
-    offset_of = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) \
-        if offsets else F.create_map(F.lit(0), F.lit(0))
-    low = F.col("m").bitwiseAND(F.lit((1 << 33) - 1))
-    dense = stored.select((offset_of[F.col("p")] + low).alias("vidx"), "id")
+    placed = ids.select("id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row"))
+    placed.write.parquet(f"{path}/ids")  # the split into parts must not change between counting and numbering
+    placed = spark.read.parquet(f"{path}/ids")
+    counts = placed.groupBy("part").agg(F.count("*").alias("size"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part
+    offsets = counts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    low = F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
+    dense = placed.join(offsets, "part").select((F.col("offset") + low).alias("vidx"), "id")
     dense.write.parquet(f"{path}/vertices")
-    return spark.read.parquet(f"{path}/vertices"), total
+    numbered = spark.read.parquet(f"{path}/vertices")
+    return numbered, numbered.count()
 
 
 def random_walk_rank(spark: SparkSession, edges: DataFrame, run_dir: str, surfers: int = 16,
-                     damping: float = DAMPING, tolerance: float = 1e-3, seed: int = 7,
-                     max_steps: int = 200) -> DataFrame:
-    """``id, rank, visits``: estimated PageRank of every endpoint of ``edges``.
+                     damping: float = DAMPING, seed: int = 7) -> DataFrame:
+    """``id, rank, visits``: estimated rank of every endpoint of ``edges``.
 
-    Steps continue until fewer than ``tolerance`` of the starting surfers are
-    left (or ``max_steps``); the estimate is visits / total visits.
+    Steps continue until every surfer has stopped; the estimate is visits / total visits.
     """
     edges = edges.where(F.col("dst").isNotNull()).select("src", "dst")
     links = numbered_links(spark, edges, f"{run_dir}/links")
@@ -88,9 +80,8 @@ def random_walk_rank(spark: SparkSession, edges: DataFrame, run_dir: str, surfer
         F.lit(1), F.lit(surfers))).alias("s")).select("v")
     start.write.parquet(f"{run_dir}/steps/0")
     alive = n * surfers
-    floor_count = max(1, math.ceil(tolerance * n * surfers))
     t = 0
-    while alive >= floor_count and t < max_steps and n > 0:
+    while alive:
         t += 1
         cur = spark.read.parquet(f"{run_dir}/steps/{t - 1}")
         going = cur.where(F.rand(seed * 1_000_003 + 2 * t) < F.lit(damping)).join(

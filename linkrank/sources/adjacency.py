@@ -83,8 +83,10 @@ def validate_adjacency(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Input columns plus ``error`` (null when accepted) and parsed ``id, rank, links``."""
     parsed = _parse(lines, line_col)
     conflicts = id_variants(parsed).where(F.col("variants") > 1).select(
-        "id", F.lit(True).alias("_conflict"))
-    out = parsed.join(conflicts, "id", "left")
+        F.col("id").alias("_key"), F.lit(True).alias("_conflict"))
+    # Rejected lines have no id; a hash of the line spreads them over the join's tasks.
+    spread = parsed.withColumn("_key", F.coalesce("id", F.xxhash64(line_col)))
+    out = spread.join(conflicts, "_key", "left")
     return out.select(
         *[c for c in lines.columns if c not in _PARSED],
         F.coalesce(F.col("error"), F.when(F.col("_conflict"), F.lit(ERRORS[4]))).alias("error"),

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.events import utc_hour
 from linkrank.operators.events import EVENT_COLUMNS, dedup_events, edge_copies, merge_events
 from linkrank.streaming.batches import committed_batches, latest_per_key, read_batches, write_batch
 
@@ -97,7 +98,7 @@ def run_hourly_counts(stream: DataFrame, table_dir: str, checkpoint: str) -> Non
     Events more than ``LATENESS`` behind the newest event time of earlier
     batches are dropped, like a watermark.
     """
-    handle, _, _ = _counting(table_dir, "hour", F.date_trunc("hour", "event_time"), True)
+    handle, _, _ = _counting(table_dir, "hour", utc_hour("event_time"), True)
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
@@ -123,6 +124,7 @@ def read_in_degree_changes(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- current edge table ------------------------------------------------------------------------
 
 PAIR_SCHEMA = "src long, dst long, copies long"
+SNAPSHOT_SCHEMA = "src long, dst long"
 
 
 def run_edge_state(stream: DataFrame, snapshot: DataFrame, state_dir: str, checkpoint: str) -> None:
@@ -134,7 +136,7 @@ def run_edge_state(stream: DataFrame, snapshot: DataFrame, state_dir: str, check
     (so late events take their place), and the new counts are upserted into
     ``<state_dir>/pairs``.
     """
-    snapshot.select("src", "dst").write.parquet(f"{state_dir}/snapshot")
+    write_batch(snapshot.select("src", "dst"), f"{state_dir}/snapshot", 0)  # kept on a restart
     _run(stream.writeStream.foreachBatch(_edge_state_handler(state_dir)), checkpoint)
 
 
@@ -149,7 +151,7 @@ def _edge_state_handler(state_dir: str):
         touched = fresh.select("src", "dst").distinct()
         history = read_batches(spark, log_dir, EVENT_SCHEMA, before=batch_id + 1).join(
             touched, ["src", "dst"], "left_semi")
-        start = edge_copies(spark.read.parquet(f"{state_dir}/snapshot")).join(
+        start = edge_copies(read_batches(spark, f"{state_dir}/snapshot", SNAPSHOT_SCHEMA)).join(
             touched, ["src", "dst"], "left_semi")
         merged = merge_events(start, history)
         updates = touched.join(merged, ["src", "dst"], "left").select(
@@ -160,7 +162,7 @@ def _edge_state_handler(state_dir: str):
 
 def read_edge_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """``src, dst, copies`` of the current edge table (pairs with a positive count)."""
-    base = edge_copies(spark.read.parquet(f"{state_dir}/snapshot"))
+    base = edge_copies(read_batches(spark, f"{state_dir}/snapshot", SNAPSHOT_SCHEMA))
     updates = latest_per_key(read_batches(spark, f"{state_dir}/pairs", PAIR_SCHEMA), ["src", "dst"])
     current = base.join(updates.select("src", "dst"), ["src", "dst"], "left_anti").unionByName(updates)
     return current.where(F.col("copies") > 0)
@@ -179,9 +181,9 @@ def run_rank_refresh(stream: DataFrame, snapshot: DataFrame, state_dir: str, che
     does not publish twice.
     """
     from linkrank.plans.graph import graph_from_edges
-    from linkrank.plans.pagerank import pagerank
+    from linkrank.plans.ranking import rank_links
 
-    snapshot.select("src", "dst").write.parquet(f"{state_dir}/snapshot")
+    write_batch(snapshot.select("src", "dst"), f"{state_dir}/snapshot", 0)  # kept on a restart
     update = _edge_state_handler(state_dir)
     rankings = f"{state_dir}/rankings"
 
@@ -191,7 +193,7 @@ def run_rank_refresh(stream: DataFrame, snapshot: DataFrame, state_dir: str, che
         if batch_id % every or batch_id in committed_batches(spark, rankings):
             return
         edges = read_edge_state(spark, state_dir)
-        run = pagerank(spark, graph_from_edges(edges, copies="copies"), iterations,
+        run = rank_links(spark, graph_from_edges(edges, copies="copies"), iterations,
                        f"{state_dir}/runs/batch={batch_id:010d}.{uuid.uuid4().hex[:12]}")
         write_batch(run.ranks(), rankings, batch_id)
     _run(stream.writeStream.foreachBatch(handle), checkpoint)

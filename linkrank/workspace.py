@@ -2,34 +2,26 @@
 
 Jobs write their intermediate rounds and outputs under the folder named by
 ``spark.checkpoint.dir``, which on a cluster must be shared storage (HDFS, S3,
-...). Only a local-mode session without that setting gets a fresh temporary
-folder, so tests and single-machine runs work out of the box.
+...).
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Folder for job state: ``spark.checkpoint.dir``, else a local temp folder in local mode."""
+    """Folder for job state: ``spark.checkpoint.dir``, or the checkpoint folder set on the context."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: point it at a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="linkrank-")
+        raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder every executor can reach")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    else:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from linkrank.plans.graph import graph_from_edges
-from linkrank.plans.pagerank import STATE_SCHEMA, advance, run_rounds, start_run
+from linkrank.plans.ranking import STATE_SCHEMA, advance, run_rounds, start_run
 from linkrank.workspace import new_run_dir
 
 

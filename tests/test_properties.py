@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from linkrank.plans.graph import graph_from_edges, graph_from_records
-from linkrank.plans.pagerank import open_run, pagerank, run_rounds, start_run
+from linkrank.plans.ranking import open_run, rank_links, run_rounds, start_run
 from linkrank.workspace import new_run_dir
 
 edge_lists = st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=1, max_size=40)
@@ -34,7 +34,7 @@ def model(edges, iterations, d=0.85):
 
 def ranks_of(spark, edges, iterations, split=100_000):
     df = spark.createDataFrame(edges, "src long, dst long")
-    run = pagerank(spark, graph_from_edges(df, fanout_split=split), iterations, new_run_dir(spark, "prop"))
+    run = rank_links(spark, graph_from_edges(df, fanout_split=split), iterations, new_run_dir(spark, "prop"))
     return {r["id"]: r["rank"] for r in run.ranks(iterations).collect()}, run
 
 
@@ -97,7 +97,7 @@ def test_records_with_sink_links(spark):
     recs = spark.createDataFrame(
         [(1, 1 / 6, [2, 2, 3]), (2, 1 / 6, [3]), (3, 1 / 6, [1, 3, 5]), (4, 1 / 6, [3]), (5, 1 / 6, [0]),
          (6, 1 / 6, [0])], "id long, rank double, links array<long>")
-    run = pagerank(spark, graph_from_records(recs), 10, new_run_dir(spark, "x3"))
+    run = rank_links(spark, graph_from_records(recs), 10, new_run_dir(spark, "x3"))
     got = {r["id"]: r["rank"] for r in run.ranks(10).collect()}
     expect = {1: 0.168953362259, 5: 0.168953362259, 2: 0.152880974375, 3: 0.395139736655,
               4: 0.057036282226, 6: 0.057036282226}
@@ -108,7 +108,7 @@ def test_records_with_sink_links(spark):
 def test_sink_share_in_a_list(spark):
     """A 0 after the first link takes its share, which joins the dangling mass."""
     recs = spark.createDataFrame([(1, 0.5, [2, 0]), (2, 0.5, [1])], "id long, rank double, links array<long>")
-    run = pagerank(spark, graph_from_records(recs), 1, new_run_dir(spark, "sinkshare"))
+    run = rank_links(spark, graph_from_records(recs), 1, new_run_dir(spark, "sinkshare"))
     got = {r["id"]: r["rank"] for r in run.ranks(1).collect()}
     mass = 0.25
     assert got[1] == pytest.approx(0.075 + 0.85 * (0.5 + mass / 2))
@@ -117,24 +117,24 @@ def test_sink_share_in_a_list(spark):
 
 def test_empty_graph_and_bad_arguments(spark):
     empty = spark.createDataFrame([], "src long, dst long")
-    run = pagerank(spark, graph_from_edges(empty), 2, new_run_dir(spark, "empty"))
+    run = rank_links(spark, graph_from_edges(empty), 2, new_run_dir(spark, "empty"))
     assert run.ranks().count() == 0
     with pytest.raises(ValueError):
-        pagerank(spark, graph_from_edges(empty), -1, new_run_dir(spark, "neg"))
+        rank_links(spark, graph_from_edges(empty), -1, new_run_dir(spark, "neg"))
 
 
 def test_edge_table_with_sink(spark):
     """X3 as an edge table whose vertex 6 links to the sink 0, and a partial sink link."""
     edges = spark.createDataFrame([(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (3, 3), (3, 5), (4, 3), (6, 0)],
                                   "src long, dst long")
-    run = pagerank(spark, graph_from_edges(edges, sink=0), 2, new_run_dir(spark, "x3e"))
+    run = rank_links(spark, graph_from_edges(edges, sink=0), 2, new_run_dir(spark, "x3e"))
     assert run.n == 6
     got = {r["id"]: r["rank"] for r in run.ranks(2).collect()}
     for k, v in {1: 0.179652777778, 5: 0.179652777778, 2: 0.119837962963, 3: 0.416550925926,
                  4: 0.052152777778, 6: 0.052152777778}.items():
         assert got[k] == pytest.approx(v, abs=1e-12)
     half = spark.createDataFrame([(1, 2), (1, 0), (2, 1)], "src long, dst long")
-    one = pagerank(spark, graph_from_edges(half, sink=0), 1, new_run_dir(spark, "half"))
+    one = rank_links(spark, graph_from_edges(half, sink=0), 1, new_run_dir(spark, "half"))
     r = {x["id"]: x["rank"] for x in one.ranks(1).collect()}
     assert r[1] == pytest.approx(0.075 + 0.85 * (0.5 + 0.25 / 2))
     assert r[2] == pytest.approx(0.075 + 0.85 * (0.25 + 0.25 / 2))
