@@ -112,11 +112,14 @@ def resolved(records: DataFrame) -> DataFrame:
     """
     measured = records.withColumns({"bytes": F.octet_length("payload").cast("bigint"), "sha1": F.sha1("payload")})
     responses = (measured.where("record_type = 'response'").dropDuplicates(["record_id"])
-                 .select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"),
+                 .select(F.col("record_id").alias("full"), F.col("page_id").alias("original"),
                          F.col("bytes").alias("full_bytes"), F.col("sha1").alias("full_sha1")))
-    return measured.drop("payload").join(responses, "refers_to", "left").select(
+    # A response looks itself up, so that no key is shared by all records that refer to nothing.
+    measured = measured.drop("payload").withColumn("full", F.coalesce("refers_to", "record_id"))
+    return measured.join(responses, "full", "left").select(
         "page_id", F.coalesce("full_bytes", "bytes").alias("payload_bytes"),
-        F.coalesce("full_sha1", "sha1").alias("payload_digest"), "record_type", F.col("original").alias("refers_to"))
+        F.coalesce("full_sha1", "sha1").alias("payload_digest"), "record_type",
+        F.when(F.col("refers_to").isNotNull(), F.col("original")).alias("refers_to"))
 
 
 def archived(pages: DataFrame, path: str | None = None) -> DataFrame:
