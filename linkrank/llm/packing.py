@@ -20,6 +20,7 @@ sequences they go to, and Spark looks up each piece's place by its rank.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -37,7 +38,9 @@ CAPACITY = 2048
 #: Pieces longer than this share of a sequence are large; they form at most this many groups.
 LARGE_SHARE, GROUPS = 1 / 4, 200
 #: Words remembered per task, and the longest one that is worth it.
-REMEMBERED, LONGEST = 300_000, 40
+REMEMBERED, LONGEST = 400_000, 40
+#: Latin letters and perhaps a full stop or comma, which are tokenized apart; such words share the letters' ids.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)\Z")
 
 
 class _WordIds(dict):
@@ -52,12 +55,18 @@ class _WordIds(dict):
         self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.piece = lru_cache(maxsize=REMEMBERED)(
             lambda piece: np.array([token.id for token in model.tokenize(piece)], dtype="<u4").tobytes())
+        self.symbols = str.maketrans({char: self.split(char)[0][0] for char in map(chr, range(256)) if char.isalpha()})
+
+    def _pieces(self, word: str) -> bytes:
+        return b"".join(self.piece(piece) for piece, _ in self.split(self.normal(word)))
 
     def __missing__(self, word: str) -> bytes:
-        if any(special in word for special in self.specials):
+        if plain := PLAIN_WORD.match(word):
+            ids = self.piece(plain[1].lower().translate(self.symbols)) + (self.piece(plain[2]) if plain[2] else b"")
+        elif any(special in word for special in self.specials):
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         else:
-            ids = b"".join(self.piece(piece) for piece, _ in self.split(self.normal(word)))
+            ids = self._pieces(word)
         if len(self) < REMEMBERED and len(word) <= LONGEST:
             self[word] = ids
         return ids
