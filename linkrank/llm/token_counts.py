@@ -26,6 +26,8 @@ REMEMBERED, LONGEST = 400_000, 40
 
 #: A space before more white space: only there can a token span two space-separated words.
 WIDE_SPACE = re.compile(r" (?:\s|\Z)")
+#: Latin letters and perhaps a full stop or comma, which is a token of its own.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)\Z")
 
 
 def merged_length(symbols: str, ranks: dict[tuple[str, str], int]) -> int:
@@ -83,13 +85,22 @@ class TokenCounter:
         longest_first = sorted(self.specials, key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.specials else None
         self.pieces = _Remembered(lambda piece: merged_length(piece, ranks))
-        self.spaced_words = _Remembered(lambda word: self._count(f" {word}"))
+        self.spaced_words = _Remembered(self._count_spaced)
+        letters = [char for char in map(chr, range(256)) if char.isalpha()]
+        self.symbols = str.maketrans({char: self.split(char)[0][0] for char in [" ", *letters]})
 
     def _count(self, text: str) -> int:
         parts = self.special.split(text) if self.special else [text]
         return sum(1 if part in self.specials else sum(self.pieces[piece] for piece, _ in self.split(part))
                    for part in parts if part)
 
+    def _count_spaced(self, word: str) -> int:
+        """Tokens of ``word`` after a space."""
+        plain = PLAIN_WORD.match(word)
+        if not plain:
+            return self._count(f" {word}")
+        return self.pieces[f" {plain[1]}".translate(self.symbols)] + len(plain[2])
+
     def __call__(self, text: str | None) -> int:
         if not text:
             return 0
