@@ -24,12 +24,14 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from linkrank.llm.frames import as_rows, stored, with_results
@@ -37,44 +39,55 @@ from linkrank.llm.frames import as_rows, stored, with_results
 CAPACITY = 2048
 #: Pieces longer than this share of a sequence are large; they form at most this many groups.
 LARGE_SHARE, GROUPS = 1 / 4, 200
-#: Words remembered per task, and the longest one that is worth it.
-REMEMBERED, LONGEST = 400_000, 40
-#: Latin letters and perhaps a full stop or comma, which are tokenized apart; such words share the letters' ids.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)\Z")
+#: Characters of words that are tokenized fast: ASCII and the Latin letters of Western Europe; and white space.
+OTHER_CHARACTER = re.compile(r"[^\t-\r -~À-ÖØ-öø-ÿ]")
+WHITE_SPACE = re.compile(r"[\t-\r ]+")
+#: What is tokenized apart from the letters around it: a digit, an English ending, or a run of other signs.
+#: It starts with a plain set of characters, which is searched for much faster than alternatives are.
+APART = re.compile(r"([!-@\[-`{-~](?:(?<=[0-9])|(?<=')(?:s|t|re|ve|m|ll|d)|(?<![0-9])[!-/:-@\[-`{-~]*))")
 
 
-class _WordIds(dict):
-    """Token ids of space-separated words, as packed 32-bit integers."""
+class _TokenIds:
+    """Token ids of texts, for a vocabulary in lower case whose tokens may end a word (``</w>``).
+
+    Its ids must follow the order of its merges. The end of a word is written as
+    a zero byte here, which plain text does not hold.
+    """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        model = self.tokenizer.model
-        self.split, self.normal = (self.tokenizer.pre_tokenizer.pre_tokenize_str,
-                                   self.tokenizer.normalizer.normalize_str)
-        self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.piece = lru_cache(maxsize=REMEMBERED)(
-            lambda piece: np.array([token.id for token in model.tokenize(piece)], dtype="<u4").tobytes())
-        self.symbols = str.maketrans({char: self.split(char)[0][0] for char in map(chr, range(256)) if char.isalpha()})
-
-    def _pieces(self, word: str) -> bytes:
-        return b"".join(self.piece(piece) for piece, _ in self.split(self.normal(word)))
-
-    def __missing__(self, word: str) -> bytes:
-        if plain := PLAIN_WORD.match(word):
-            ids = self.piece(plain[1].lower().translate(self.symbols)) + (self.piece(plain[2]) if plain[2] else b"")
-        elif any(special in word for special in self.specials):
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        else:
-            ids = self._pieces(word)
-        if len(self) < REMEMBERED and len(word) <= LONGEST:
-            self[word] = ids
+        special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        shown = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+        hidden = [byte for byte in range(256) if byte not in shown]
+        as_byte = {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+        ranks = {bytes(as_byte[char] for char in token.removesuffix("</w>")) + b"\0" * token.endswith("</w>"): rank
+                 for token, rank in self.tokenizer.get_vocab().items() if token not in special}
+        self.plain = Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def of(self, text: str) -> list[int]:
+        """The ids of ``text``; words with other characters or special strings go through the tokenizer itself."""
+        if _is_plain(text):
+            return self._of_plain(text)
+        ids = []
+        for plain, words in groupby(WHITE_SPACE.split(text), _is_plain):
+            run = " ".join(words)
+            ids += self._of_plain(run) if plain else self.tokenizer.encode(run, add_special_tokens=False).ids
         return ids
 
+    def _of_plain(self, text: str) -> list[int]:
+        ended = "\0".join(APART.split(text.lower()))
+        for white in "\t\n\v\f\r ":
+            ended = ended.replace(white, "\0")
+        return self.plain.encode_ordinary(ended + "\0")
+
+
+def _is_plain(text: str) -> bool:
+    return "<|" not in text and not OTHER_CHARACTER.search(text)
+
 
 @lru_cache(maxsize=2)
-def _word_ids(path: str) -> _WordIds:
-    return _WordIds(path)
+def _token_ids(path: str) -> _TokenIds:
+    return _TokenIds(path)
 
 
 def token_pieces(docs: DataFrame, *, text: str = "text", capacity: int = CAPACITY, end_id: int = 0,
@@ -84,17 +97,16 @@ def token_pieces(docs: DataFrame, *, text: str = "text", capacity: int = CAPACIT
     A document's ids end with ``end_id``, so an empty or null text is one piece
     of one token. Only longer documents are cut. ``ids`` holds little-endian
     unsigned 32-bit integers. The vocabulary must drop white space, so that
-    words can be tokenized one by one.
+    words can be tokenized apart from each other.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     @F.pandas_udf("array<binary>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids_of = _word_ids(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary)).__getitem__
+        ids_of = _token_ids(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary)).of
         for texts in batches:
             pieces = []
             for value in texts:
-                ids = b"".join(map(ids_of, value.replace("\n", " ").split(" "))) + end
+                ids = np.array(ids_of(value) + [end_id], dtype="<u4").tobytes()
                 pieces.append([ids[i:i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)])
             yield pd.Series(pieces)
 
