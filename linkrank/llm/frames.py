@@ -18,7 +18,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     each result of a costly step instead of computing it again.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

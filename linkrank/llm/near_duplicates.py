@@ -6,10 +6,11 @@ signature. Documents that agree on a whole band of coordinates are candidates,
 and the Jaccard similarity of their full shingle sets decides whether they are
 linked. Groups are the connected components of the links.
 
-Equal shingle sets are collapsed first. In each band, everything is compared
-with one member, and then with others chosen at random, which joins large groups
-in a few rounds. Only members that are still in different groups are then
-compared with each other.
+Equal shingle sets are collapsed first. Each set is then compared with one hub:
+the smallest set among the first ones of its bands. In bands with many members in
+different groups, everything is also compared with members chosen at random, which
+joins large groups in a few rounds. Bands whose members are still in different
+groups are then compared in full, those with the same members only once.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ from linkrank.llm.shingles import mixed, shingle_hashes
 
 #: Two documents of similarity 0.8 share no band with a probability of 6 in 100,000.
 BANDS, ROWS = 32, 6
-#: Rounds at most in which each band's members are compared with one of them; what they leave is compared in full.
-STAR_ROUNDS = 2
+#: Rounds at most in which the members of bands with more than so many are compared with one of them; what they
+#: leave is compared in full, like smaller bands.
+STAR_ROUNDS, FEW = 2, 16
 #: Members of a band in one block of the full comparison.
 BLOCK = 256
 SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32) * np.uint32(0x9E3779B1)
@@ -120,11 +122,17 @@ def _compared(apart: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 
 
 def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """``band, shape, n, root`` of the bands whose members are not all in one group yet."""
+    """``band, shape, n, root, size`` of the bands whose members are not all in one group yet.
+
+    Of bands with the same members only one stays.
+    """
     grouped = members.join(roots.withColumnRenamed("node", "shape"), "shape", "left").select(
         "band", "shape", "n", F.coalesce("root", "shape").alias("root"))
-    mixed_bands = grouped.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-    return stored(grouped.join(mixed_bands.select("band"), "band"), "apart")
+    together = [F.bit_xor(F.xxhash64("shape", F.lit(seed))).alias(f"members_{seed}") for seed in (0, 1)]
+    mixed_bands = grouped.groupBy("band").agg(
+        F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size"), *together).where("x <> y")
+    chosen = mixed_bands.groupBy("size", "members_0", "members_1").agg(F.min("band").alias("band"))
+    return stored(grouped.join(chosen.select("band", "size"), "band"), "apart")
 
 
 def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 5,
@@ -142,11 +150,10 @@ def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     rows = as_rows(docs).withColumn("signed", _signed(row.getField(text), width))
     rows = stored(rows.select("row", "signed.*"), "signed")
     filled = rows.where("n > 0")
-    members = stored(filled.select("shape", "n", "bands").dropDuplicates(["shape"])
-                     .select("shape", "n", F.explode("bands").alias("band")), "bands")
-    hubs = (members.groupBy("band").agg(F.min_by("n", "shape").alias("hub_n"), F.min("shape").alias("hub"),
-                                        F.count("*").alias("size")).where("size > 1"))
-    members = stored(members.join(hubs.drop("size"), "band"), "candidates")
+    members = (filled.select("shape", "n", "bands").dropDuplicates(["shape"])
+               .select("shape", "n", F.explode("bands").alias("band")))
+    hubs = members.groupBy("band").agg(F.min(F.struct("shape", "n")).alias("hub"), F.count("*").alias("size"))
+    members = stored(members.join(hubs.where("size > 1").drop("size"), "band"), "candidates")
     wanted = small_side(stored(members.select("shape").distinct(), "candidate-shapes"))
     texts = stored(filled.select("shape", F.coalesce(row.getField(text), F.lit("")).alias("text"))
                    .join(wanted, "shape", "left_semi").dropDuplicates(["shape"]), "candidate-texts")
@@ -154,10 +161,13 @@ def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     def alike_in_size(a: str, b: str) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    first = members.where((F.col("shape") != F.col("hub")) & alike_in_size("n", "hub_n"))
-    links = _verified(first.select(F.col("hub").alias("a"), F.col("shape").alias("b")).distinct(), texts, width, percent)
+    first = members.where((F.col("shape") != F.col("hub.shape")) & alike_in_size("n", "hub.n"))
+    links = _verified(first.groupBy(F.col("shape").alias("b")).agg(F.min("hub.shape").alias("a")), texts, width, percent)
+    members = members.drop("hub")
     for turn in range(STAR_ROUNDS):
-        apart = _apart(members, components(links))
+        apart = _apart(members, components(links)).where(F.col("size") > FEW)
+        if apart.isEmpty():
+            break
         hub = F.min_by(F.struct("shape", "root", "n"), F.xxhash64("shape", "band", F.lit(turn))).alias("hub")
         pairs = apart.join(apart.groupBy("band").agg(hub), "band").where(
             (F.col("root") != F.col("hub.root")) & alike_in_size("n", "hub.n"))
