@@ -108,14 +108,21 @@ def _links_between(group: pd.DataFrame, width: int, percent: int) -> pd.DataFram
 
 
 def _compared(apart: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between groups, from comparing all members of each band.
+    """Links ``a, b`` between groups, from comparing the members of each band.
 
-    The members of a large band are dealt to blocks, and each task compares two
-    blocks; no pairs are made but those that are linked.
+    The members of a band are dealt to blocks, and each task compares two blocks;
+    no pairs are made but those that are linked. The largest group of a band has
+    blocks of its own, which are compared only with those of the other members.
     """
-    blocks = apart.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = apart.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("shape"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sizes = apart.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
+    main = F.ceil(F.col("main.n") / BLOCK).cast("int")
+    rest = F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int")
+    blocks = sizes.select("band", F.col("main.root").alias("main_root"), main.alias("main"), rest.alias("rest"))
+    in_main, draw = F.col("root") == F.col("main_root"), F.xxhash64("shape")
+    own = F.when(in_main, F.col("rest") + F.pmod(draw, "main")).otherwise(F.pmod(draw, "rest")).cast("int")
+    last = F.when(in_main, F.col("rest")).otherwise(F.col("rest") + F.col("main")) - 1
+    dealt = apart.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
     dealt = dealt.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
     groups = dealt.select("band", "x", "y", "shape", "root").join(texts, "shape").groupBy("band", "x", "y")
     return stored(groups.applyInPandas(lambda group: _links_between(group, width, percent), "a binary, b binary"), "links")
