@@ -87,7 +87,10 @@ def test_mix_reaches_targets(spark):
     assert sorted((r.doc_id, r.taken) for r in again) == sorted((r.doc_id, r.taken) for r in mixed)
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("block, rounds", [(near_duplicates.BLOCK, near_duplicates.STAR_ROUNDS), (2, 0)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block, rounds):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "STAR_ROUNDS", rounds)
     pick = random.Random(6)
     texts = []
     for group in range(12):
