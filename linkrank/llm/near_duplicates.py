@@ -49,10 +49,11 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def bands(coordinates: np.ndarray) -> np.ndarray:
-    """One hash for each band of :data:`ROWS` coordinates."""
-    totals = np.arange(BANDS, dtype=np.uint64)
-    for column in coordinates.reshape(BANDS, ROWS).T:
-        totals = mixed(totals) + column
+    """One hash for each band of :data:`ROWS` coordinates; takes many signatures at once, one in each row."""
+    parts = coordinates.reshape(-1, BANDS, ROWS)
+    totals = np.tile(np.arange(BANDS, dtype=np.uint64), (len(parts), 1))
+    for place in range(ROWS):
+        totals = mixed(totals) + parts[:, :, place]
     return mixed(totals).astype(np.int64)
 
 
@@ -60,9 +61,15 @@ def _signed(text: Column, width: int) -> Column:
     """Per text: size of its shingle set, a digest of the set, and its bands."""
     @F.pandas_udf("n bigint, shape binary, bands array<bigint>")
     def sign(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_hashes(text, width) for text in texts]
-        return pd.DataFrame({"n": [len(x) for x in sets], "shape": [xxh3_128_digest(x.tobytes()) for x in sets],
-                             "bands": [bands(signature(x)) if len(x) else None for x in sets]})
+        sizes, shapes, signatures = [], [], np.zeros((len(texts), BANDS * ROWS), dtype=np.uint32)
+        for i, text in enumerate(texts):
+            hashes = shingle_hashes(text, width)
+            sizes.append(len(hashes))
+            shapes.append(xxh3_128_digest(hashes.tobytes()))
+            if len(hashes):
+                signatures[i] = signature(hashes)
+        found = [hashed if n else None for n, hashed in zip(sizes, bands(signatures))]
+        return pd.DataFrame({"n": sizes, "shape": shapes, "bands": found})
 
     return sign(F.coalesce(text, F.lit("")))
 
