@@ -15,9 +15,8 @@ from linkrank.functions.events import normalized_action
 EVENT_COLUMNS = ["event_id", "event_time", "arrived_at", "src", "dst", "action"]
 
 
-
-def dedup_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id`` from its earliest delivery, action normalised, other actions dropped.
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """One row per ``event_id`` from its earliest delivery, with a null ``action`` if that is neither add nor remove.
 
     ``min_by`` is a partial aggregate, so many replays of one event collapse map-side.
     """
@@ -25,8 +24,12 @@ def dedup_events(events: DataFrame) -> DataFrame:
         F.min_by(F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"]), F.col("arrived_at"))
         .alias("e"))
     return first.select("event_id", "e.event_time", "e.arrived_at", "e.src", "e.dst",
-                        normalized_action("e.action").alias("action")).where(
-        F.col("action").isNotNull())
+                        normalized_action("e.action").alias("action"))
+
+
+def dedup_events(events: DataFrame) -> DataFrame:
+    """The :func:`first_deliveries` that add or remove a link."""
+    return first_deliveries(events).where(F.col("action").isNotNull())
 
 
 def edge_copies(edges: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ their reason, the others to the accepted-lines table. Both are append-only
 batch tables (see :mod:`linkrank.streaming.batches`), and a line already
 ingested by an earlier batch is never ingested again.
 
-The vertex records and the quarantine are views over those tables: an id whose
-well-formed lines disagree is withdrawn from the records and all its lines
-appear in the quarantine as ``duplicate id``; identical copies give one record.
-Every line is thus in exactly one of the two views, whatever restarts happen.
+An id whose well-formed lines disagree is withdrawn from the vertex records, and
+the batch that shows it adds all lines of the id to the rejected ones as
+``duplicate id``; identical copies give one record. Every line thus ends in
+either the records or the quarantine, whatever restarts happen.
 """
 
 from __future__ import annotations
@@ -32,8 +32,12 @@ def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1)
 
 
 def run_adjacency_ingest(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Ingest a line stream into ``<table_dir>/accepted`` and ``<table_dir>/rejected``."""
+    """Ingest a line stream into ``<table_dir>/accepted`` and ``<table_dir>/rejected``.
+
+    Accepted lines that a later one conflicts with are added to ``<table_dir>/conflicts``.
+    """
     accepted_dir, rejected_dir = f"{table_dir}/accepted", f"{table_dir}/rejected"
+    conflicts_dir = f"{table_dir}/conflicts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -49,30 +53,35 @@ def run_adjacency_ingest(stream: DataFrame, table_dir: str, checkpoint: str) ->
                 "file", "line_no", "line", "error"), rejected_dir, batch_id)
         finally:
             checked.unpersist()
+        accepted = read_batches(spark, accepted_dir, ACCEPTED_SCHEMA, before=batch_id + 1)
+        touched = accepted.where(F.col("batch_id") == batch_id).select("id").distinct()
+        known = read_batches(spark, conflicts_dir, REJECTED_SCHEMA, before=batch_id).select("file", "line_no")
+        conflicts = _conflicting(accepted.join(touched, "id", "left_semi"))
+        write_batch(conflicts.join(known, ["file", "line_no"], "left_anti"), conflicts_dir, batch_id)
 
     query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def _accepted(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
-    acc = read_batches(spark, f"{table_dir}/accepted", ACCEPTED_SCHEMA).drop("batch_id")
-    variants = id_variants(acc.withColumn("error", F.lit(None).cast("string")))
-    return acc, variants
+def _variants(accepted: DataFrame) -> DataFrame:
+    return id_variants(accepted.withColumn("error", F.lit(None).cast("string")))
+
+
+def _conflicting(accepted: DataFrame) -> DataFrame:
+    """``file, line_no, line, error`` of the accepted lines whose id has lines that disagree."""
+    ids = _variants(accepted).where(F.col("variants") > 1).select("id")
+    return accepted.join(ids, "id", "left_semi").select("file", "line_no", "line", F.lit(ERRORS[4]).alias("error"))
 
 
 def ingested_records(spark: SparkSession, table_dir: str) -> DataFrame:
     """``id, rank, links``: one record per id whose accepted lines all agree."""
-    acc, variants = _accepted(spark, table_dir)
-    good = variants.where(F.col("variants") == 1).select("id")
-    return acc.join(good, "id", "left_semi").select("id", "rank", "links").dropDuplicates(["id"])
+    accepted = read_batches(spark, f"{table_dir}/accepted", ACCEPTED_SCHEMA)
+    good = _variants(accepted).where(F.col("variants") == 1).select("id")
+    return accepted.join(good, "id", "left_semi").select("id", "rank", "links").dropDuplicates(["id"])
 
 
 def quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``file, line_no, line, error``: rejected lines plus every line of a conflicting id."""
-    acc, variants = _accepted(spark, table_dir)
-    bad_ids = variants.where(F.col("variants") > 1).select("id")
-    dup = acc.join(bad_ids, "id", "left_semi").select("file", "line_no", "line",
-                                                     F.lit(ERRORS[4]).alias("error"))
-    rejected = read_batches(spark, f"{table_dir}/rejected", REJECTED_SCHEMA).drop("batch_id")
-    return rejected.unionByName(dup)
+    """``file, line_no, line, error``: the stored rejected lines, those of conflicting ids included."""
+    rejected, conflicts = (read_batches(spark, f"{table_dir}/{name}", REJECTED_SCHEMA) for name in ("rejected", "conflicts"))
+    return rejected.unionByName(conflicts).drop("batch_id")

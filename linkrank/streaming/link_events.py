@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.events import utc_hour
-from linkrank.operators.events import EVENT_COLUMNS, dedup_events, edge_copies, merge_events
+from linkrank.operators.events import EVENT_COLUMNS, edge_copies, first_deliveries, merge_events
 from linkrank.streaming.batches import committed_batches, latest_per_key, read_batches, write_batch
 
 EVENT_SCHEMA = ("event_id long, event_time timestamp, arrived_at timestamp, src long, dst long, "
@@ -38,23 +38,30 @@ def _run(writer, checkpoint: str) -> None:
 # --- deduplicated event log ------------------------------------------------------------------
 
 def new_events(batch: DataFrame, log_dir: str, batch_id: int) -> DataFrame:
-    """Events of this micro-batch not seen before: earliest delivery, normalised action."""
-    spark = batch.sparkSession
-    ev = dedup_events(batch)
-    seen = read_batches(spark, log_dir, EVENT_SCHEMA, before=batch_id).select("event_id")
-    return ev.join(seen, "event_id", "left_anti")
+    """Events of this micro-batch not seen before: earliest delivery, normalised action.
+
+    Events with another action than add or remove are logged too, with a null
+    action, so that a later delivery of the same event does not take their place.
+    """
+    seen = read_batches(batch.sparkSession, log_dir, EVENT_SCHEMA, before=batch_id).select("event_id")
+    return first_deliveries(batch).join(seen, "event_id", "left_anti").select(*EVENT_COLUMNS)
+
+
+def logged_changes(spark: SparkSession, log_dir: str, before: int | None = None) -> DataFrame:
+    """The events in the log that add or remove a link, with their ``batch_id``."""
+    return read_batches(spark, log_dir, EVENT_SCHEMA, before).where(F.col("action").isNotNull())
 
 
 def run_event_dedup(stream: DataFrame, log_dir: str, checkpoint: str) -> None:
     """Keep each event once in the table at ``log_dir`` (earliest delivery, action normalised)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(new_events(batch, log_dir, batch_id).select(*EVENT_COLUMNS), log_dir, batch_id)
+        write_batch(new_events(batch, log_dir, batch_id), log_dir, batch_id)
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_event_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """The deduplicated events written by :func:`run_event_dedup`."""
-    return read_batches(spark, log_dir, EVENT_SCHEMA).select(*EVENT_COLUMNS)
+    return logged_changes(spark, log_dir).select(*EVENT_COLUMNS)
 
 
 # --- running counts ---------------------------------------------------------------------------
@@ -73,12 +80,11 @@ def _counting(table_dir: str, key: str, bucket, drop_late: bool):
         spark = batch.sparkSession
         fresh = new_events(batch, log_dir, batch_id)
         if drop_late:
-            newest = read_batches(spark, log_dir, EVENT_SCHEMA, before=batch_id).agg(
-                F.max("event_time")).first()[0]
+            newest = logged_changes(spark, log_dir, before=batch_id).agg(F.max("event_time")).first()[0]
             if newest is not None:
                 fresh = fresh.where(F.col("event_time") >= F.lit(newest) - F.expr(f"INTERVAL {LATENESS}"))
-        write_batch(fresh.select(*EVENT_COLUMNS), log_dir, batch_id)
-        mine = read_batches(spark, log_dir, EVENT_SCHEMA).where(F.col("batch_id") == batch_id)
+        write_batch(fresh, log_dir, batch_id)
+        mine = logged_changes(spark, log_dir).where(F.col("batch_id") == batch_id)
         is_add = F.col("action") == "add"
         delta = mine.groupBy(bucket.alias(key)).agg(F.count_if(is_add).alias("adds"),
                                                    F.count_if(~is_add).alias("removes"))
@@ -145,11 +151,10 @@ def _edge_state_handler(state_dir: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = new_events(batch, log_dir, batch_id).select(*EVENT_COLUMNS)
-        write_batch(fresh, log_dir, batch_id)
-        fresh = read_batches(spark, log_dir, EVENT_SCHEMA).where(F.col("batch_id") == batch_id)
+        write_batch(new_events(batch, log_dir, batch_id), log_dir, batch_id)
+        fresh = logged_changes(spark, log_dir).where(F.col("batch_id") == batch_id)
         touched = fresh.select("src", "dst").distinct()
-        history = read_batches(spark, log_dir, EVENT_SCHEMA, before=batch_id + 1).join(
+        history = logged_changes(spark, log_dir, before=batch_id + 1).join(
             touched, ["src", "dst"], "left_semi")
         start = edge_copies(read_batches(spark, f"{state_dir}/snapshot", SNAPSHOT_SCHEMA)).join(
             touched, ["src", "dst"], "left_semi")
