@@ -16,8 +16,9 @@ from linkrank.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the text rules or come from a rejected source."""
-    return host_rules.judge(host_rules.text_metrics(docs)).where("kept").select(docs.columns)
+    """Drop documents that fail any of the text rules or come from a rejected source."""
+    judged = host_rules.judge(host_rules.text_metrics(docs), alone=host_rules.ALL_RULES)
+    return judged.where("kept").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

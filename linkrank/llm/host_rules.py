@@ -3,11 +3,15 @@
 Rules on each text find the plain cases. How often a host's documents fail them
 says something about the host: the share of failures is shrunk towards the
 common rate by a beta prior fitted to all hosts, so that a host with few
-documents is judged mildly. Documents of a rejected host are rejected as well.
+documents is judged mildly. Documents of a rejected host are rejected as well,
+whatever their own text is like.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,9 @@ WINDOW = 8
 #: Documents that the common failure rate counts for at least when a host is judged.
 LEAST_PRIOR = 5.0
 METRICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: Names of :func:`failed_rules`: the two of ``base_failed``, and all.
+BASE_RULES = ("too_short", "repetitive")
+ALL_RULES = (*BASE_RULES, "symbols", "odd_words", "repeated_lines")
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -64,7 +71,7 @@ def text_metrics(docs: DataFrame, *, text: str = "text") -> DataFrame:
 
 
 def failed_rules() -> dict[str, Column]:
-    """The rules over :data:`METRICS`, by name; true means failed. Only the first two reject a document by themselves."""
+    """The rules over :data:`METRICS`, by name; true means failed."""
     n = F.col("n_words")
     return {
         "too_short": n < 20,
@@ -102,18 +109,20 @@ def host_verdicts(measured: DataFrame, *, host: str = "source", max_rate: float
             .drop("mean", "weight"))
 
 
-def judge(measured: DataFrame, *, host: str = "source", max_rate: float = 0.6) -> DataFrame:
+def judge(measured: DataFrame, *, host: str = "source", max_rate: float = 0.6,
+          alone: tuple[str, ...] = BASE_RULES) -> DataFrame:
     """Rows of :func:`text_metrics` with ``base_failed`` (too short or repetitive) and ``kept``.
 
-    Kept documents pass these two rules and come from a host that is not
-    rejected. Repeated rows are judged one by one, a null host never counts
+    Kept documents pass the rules ``alone``, each of which rejects a document by
+    itself, and come from a host that is not rejected; all rules count towards
+    the host's verdict. Repeated rows are judged one by one, a null host never counts
     against a document, and an empty table gives an empty one.
     """
     measured = stored(measured, "measured")
     bad = stored(host_verdicts(measured, host=host, max_rate=max_rate).where("rejected").select("host"), "bad-hosts")
     rules = failed_rules()
-    failed = rules["too_short"] | rules["repetitive"]
-    rows = as_rows(measured.withColumn("base_failed", failed))
+    base_failed, failed = (reduce(or_, (rules[name] for name in names), F.lit(False)) for names in (BASE_RULES, alone))
+    rows = measured.withColumn("base_failed", base_failed).select(F.struct("*").alias("row"), failed.alias("failed"))
     judged = rows.join(small_side(bad), F.col("row").getField(host) == F.col("host"), "left")
-    judged = judged.withColumn("kept", ~F.col("row.base_failed") & F.col("host").isNull())
+    judged = judged.withColumn("kept", ~F.col("failed") & F.col("host").isNull())
     return with_results(judged, "kept")

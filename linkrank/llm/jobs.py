@@ -21,9 +21,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by text rules and its source's record."""
+    """Judge every document by all text rules and its source's record."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return host_rules.judge(host_rules.text_metrics(docs).drop("text"))
+    return host_rules.judge(host_rules.text_metrics(docs).drop("text"), alone=host_rules.ALL_RULES)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

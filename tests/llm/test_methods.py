@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from linkrank.llm import (components, fingerprints, host_rules, mixing, near_duplicates, neighbour_votes, packing,
                           secret_scan, token_counts, tool_calls, warc)
 
@@ -139,6 +140,18 @@ def test_bad_host_is_rejected_with_all_its_documents(spark):
     assert kept == {("good", True), ("bad", False), ("new", True), (None, True)}
 
 
+def test_each_rule_drops_single_documents_of_good_hosts(spark):
+    good = " ".join(prose(1, 40))
+    texts = {"good": good, "short": "a b c", "repetitive": "one two three four five six seven eight " * 5,
+             "symbols": " ".join(f"{word}##" for word in prose(2, 40)), "odd words": " ".join(f"{i}abcdefghijklm" for i in range(40)),
+             "lines": "\n".join(prose(3, 40, 10))}
+    rows = [(name, text, "host", len(text)) for name, text in [*texts.items(), *[("good", good)] * 95]]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string, n_chars int")
+    assert {row.doc_id for row in corpus_pipeline.keep_good_quality(spark, docs, "").collect()} == {"good"}
+    judged = host_rules.judge(host_rules.text_metrics(docs), alone=host_rules.ALL_RULES).where("base_failed")
+    assert {row.doc_id for row in judged.collect()} == {"short", "repetitive"}
+
+
 def test_fingerprints_estimate_similarity():
     errors = []
     for seed in range(40):
