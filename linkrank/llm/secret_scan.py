@@ -32,12 +32,21 @@ class Rule(NamedTuple):
         return f"{self.kind}:{self.version}"
 
 
+#: A private key from its first line to its last. If the last line is missing, what looks like the key's body belongs
+#: to it: header fields, long runs of base64, and shorter ones that fill a line. Line ends may be written as ``\n``.
+#: Every loop is possessive, so that a long text neither takes long nor fills the stack.
+PRIVATE_KEY = (
+    r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:"
+    r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nrt])*+(?:Proc-Type|DEK-Info|Comment|Version):[^\n\\]*+)*+"
+    r"(?:(?:[\s\"'>|#*,+]|\\[nrt])*+[A-Za-z0-9+/=]{32,}+"
+    r"|(?:\r?\n|(?:\\r)?\\n)[ \t\"'>|#*]*+[A-Za-z0-9+/=]++(?=[ \t\"',+]*+(?:[\r\n]|\\[rn]|\z)))*+))")
 #: In the order in which spans at the same place are listed.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"(AKIA[A-Z0-9]{16,})", 1, 20),
     Rule("hex", r"([0-9a-f]{24,})", 1, 24),
-    Rule("private_key", r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----)", 1, 1),
+    Rule("private_key", PRIVATE_KEY, 1, 1, version=2),
     Rule("forge_token", r"\b(gh[pousr]_[A-Za-z0-9]{36})\b", 1, 40),
 )
 FINDINGS = "array<struct<start:int,place:int,end:int,rule:string>>"

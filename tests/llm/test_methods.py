@@ -180,6 +180,24 @@ def test_secrets_are_scanned_once_and_redacted(spark, tmp_path):
     assert runs == [1, 6]
 
 
+def test_private_keys_are_redacted_with_their_body(spark):
+    # These keys are random characters, made up for the test.
+    pick = random.Random(7)
+    lines = ["".join(pick.choices("ABCXYZabcxyz0189+/", k=64)) for _ in range(25)] + ["Qx7+abc="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body, fields = "\n".join(lines), "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    whole = [f"{begin}\n{body}\n{end}", f"{begin}\n{fields}{body}\n{end}", f"{begin} {' '.join(lines)} {end}",
+             f"{begin}\\n" + "\\n".join(lines) + f"\\n{end}", f"{begin}\r\n" + "\r\n".join(lines), f"{begin}\n{body}",
+             f"{begin}\n{fields}{body}", f"{begin}\n" + "\n".join(f"  {line}" for line in lines), f"{begin}\\n" + "\\n".join(lines),
+             f"{begin}\n" + f"{body}\n" * 2000 + end, f"{begin}\n" + "\n".join(lines * 2000)]
+    texts = [f"é before {key}\nand after - it" for key in whole]
+    texts += [f"a {begin}\n{body}\n\nthen {begin}\n{body}\n{end} b", f"a line {begin} is no key", f"{begin}\n{body[:700]}"]
+    found = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    clean = secret_scan.scan(found).select("id", secret_scan.redacted(F.col("text"), F.col("findings"))).collect()
+    assert [text for _, text in sorted(clean)] == ["é before [REDACTED]\nand after - it"] * len(whole) + [
+        "a [REDACTED]\n\nthen [REDACTED] b", "a line [REDACTED] is no key", "[REDACTED]"]
+
+
 def test_archives_hold_each_payload_once(spark, tmp_path):
     big, tricky = "é" * 600, "a\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 40
     rows = [(1, "http://a/ b", big), (7, None, big), (3, "http://c", big), (4, "u", "small"), (5, "u", "small"), (6, "u", tricky)]
