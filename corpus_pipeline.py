@@ -22,8 +22,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return near_duplicates.link_documents(docs).where("kept").select(docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id, or one of several with it."""
+    return near_duplicates.link_documents(docs).where("chosen").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose two-word shingles are at least 80% alike."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return near_duplicates.link_documents(docs, width=2).drop("text")
+    return near_duplicates.link_documents(docs, width=2).drop("text", "chosen")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,18 +151,19 @@ def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 5,
                    percent: int = 80) -> DataFrame:
-    """``docs`` with ``n_shingles``, ``component_id`` and ``kept``.
+    """``docs`` with ``n_shingles``, ``component_id``, ``kept`` and ``chosen``.
 
     Documents are linked if their sets of ``width``-word shingles share at least
     ``percent`` percent of their union. ``component_id`` is the smallest id that
     can be reached over links, and the document with that id is ``kept``. Texts
     without words (or null) are linked with nothing. Rows that repeat the
     smallest id of a group are all kept, as are rows without an id in a group
-    that has none. Input columns with the names of the results are replaced.
+    that has none; just one of them is ``chosen``, so that each group has exactly
+    one such row. Input columns with the names of the results are replaced.
     """
     row = F.col("row")
     rows = as_rows(docs).withColumn("signed", _signed(row.getField(text), width))
-    rows = stored(rows.select("row", "signed.*"), "signed")
+    rows = stored(rows.select("row", "signed.*", F.monotonically_increasing_id().alias("number")), "signed")
     filled = rows.where("n > 0")
     members = (filled.select("shape", "n", "bands").dropDuplicates(["shape"])
                .select("shape", "n", F.explode("bands").alias("band")))
@@ -193,15 +194,16 @@ def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     apart = _apart(members, components(links))
     roots = components(links.union(_compared(apart, texts, width, percent)))
 
-    shapes = filled.select("shape", row.getField(doc_id).alias("id")).groupBy("shape").agg(
-        F.min("id").alias("first"), F.count("*").alias("copies"))
+    own = row.getField(doc_id)
+    place = F.struct(own.isNull().alias("unnamed"), own.alias("id"), "number")  # rows without an id come last
+    shapes = filled.select("shape", place.alias("place")).groupBy("shape").agg(
+        F.min("place").alias("first"), F.count("*").alias("copies"))
     shapes = shapes.join(roots.withColumnRenamed("node", "shape"), "shape", "left").where(
         "copies > 1 or root is not null").withColumn("root", F.coalesce("root", "shape"))
     shapes = stored(shapes, "shapes")
-    groups = shapes.groupBy("root").agg(F.min("first").alias("component_id"))
-    found = rows.join(shapes.join(groups, "root").select("shape", "component_id", F.lit(True).alias("grouped")),
-                      "shape", "left")
-    own = row.getField(doc_id)
-    found = found.withColumn("component_id", F.when(F.col("grouped"), F.col("component_id")).otherwise(own))
-    found = found.withColumns({"n_shingles": F.col("n"), "kept": own.eqNullSafe(F.col("component_id"))})
-    return with_results(found, "n_shingles", "component_id", "kept")
+    groups = shapes.groupBy("root").agg(F.min("first").alias("first"))
+    found = rows.join(shapes.select("shape", "root").join(groups, "root").select("shape", "first"), "shape", "left")
+    found = found.withColumn("component_id", F.when(F.col("first").isNotNull(), F.col("first.id")).otherwise(own))
+    found = found.withColumns({"n_shingles": F.col("n"), "kept": own.eqNullSafe(F.col("component_id")),
+                               "chosen": F.coalesce(F.col("number") == F.col("first.number"), F.lit(True))})
+    return with_results(found, "n_shingles", "component_id", "kept", "chosen")

@@ -113,6 +113,17 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block, rounds):
     assert all(row.kept == (row.doc_id == row.component_id) for row in found.values())
 
 
+def test_one_row_of_each_group_goes_on(spark):
+    a, b, c, d = (" ".join(prose(seed, 60)) for seed in range(4))
+    rows = [(1, a), (1, a), (1, f"{a} more"), (7, a), (None, b), (None, b), (None, f"{b} more"), (None, c), (5, c), (5, c),
+            (1, d), (2, ""), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(5)
+    left = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert Counter((row.doc_id, row.text[:20]) for row in left) == Counter(
+        (i, text[:20]) for i, text in [(1, a), (None, b), (5, c), (1, d), (2, ""), (2, "")])
+    assert near_duplicates.link_documents(docs).where("kept").count() == 11
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).selectExpr("id a", "id + 1 b").union(spark.range(1000, 1003).selectExpr("id a", "1000L b"))
     roots = dict(components.components(links).collect())
