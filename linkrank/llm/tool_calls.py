@@ -56,8 +56,23 @@ def _problems(given: Column, fields: Column) -> Column:
     return F.array_sort(F.concat(F.array_compact(F.transform(fields, wrong)), unknown))
 
 
+def _message(**parts: Column) -> Column:
+    return F.to_json(F.struct(*(parts[name].alias(name) for name in sorted(parts))))
+
+
+def _spare_results(calls: DataFrame, results: DataFrame, answers: DataFrame) -> DataFrame:
+    """The results that no call's message holds, as rows of :func:`linked_calls`."""
+    used = answers.join(calls.select(*KEY), KEY, "left_semi").withColumnRenamed("content", "used")
+    spare = results.select(*KEY, "content").join(used, KEY, "left").where(
+        F.col("answered").isNull() | ~F.col("content").eqNullSafe(F.col("used")))
+    problem = F.when(F.col("answered").isNull(), "result without call").otherwise("further result")
+    return spare.select(*KEY, F.lit(None).cast("int").alias("step"), F.array(problem).alias("problems"),
+                        F.lit(None).cast("boolean").alias("answered"),
+                        _message(id=F.col("call_id"), result=F.col("content")).alias("message"))
+
+
 def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call: ``conv_id, call_id, step, problems, answered, message``.
+    """One row per call, and one per result left over: ``conv_id, call_id, step, problems, answered, message``.
 
     ``calls`` hold ``conv_id, call_id, after, name, arguments`` (JSON text),
     ``results`` ``conv_id, call_id, content`` and ``tools`` one row per field:
@@ -65,6 +80,10 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     ``message`` is JSON with sorted keys and no spaces. Repeated calls each give
     a row; of several results of a call the smallest counts. Calls without an id
     have step 0 and no result. Other columns are ignored.
+
+    Results that differ from the one that counts have the problem ``further
+    result``, and those that belong to no call or have no id ``result without
+    call``. Their rows have neither ``step`` nor ``answered``.
     """
     schemas = stored(tools.where("name is not null").groupBy("name").agg(F.sort_array(F.collect_set(
         F.struct("field", "type", "required"))).alias("fields")), "tools")
@@ -78,8 +97,8 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
                 .when(F.col("map").isNull(), F.array(F.lit("arguments are no JSON object")))
                 .otherwise(_problems(F.col("map"), F.col("fields"))))
     circle = F.when(known & F.col("step").isNull(), F.array(F.lit("circular"))).otherwise(F.array().cast("array<string>"))
-    message = F.to_json(F.struct(F.col("given").alias("arguments"), F.col("call_id").alias("id"), "name",
-                                 F.col("content").alias("result")))
-    return parsed.select(*KEY, F.when(known, F.col("step")).otherwise(0).alias("step"),
+    message = _message(arguments=F.col("given"), id=F.col("call_id"), name=F.col("name"), result=F.col("content"))
+    found = parsed.select(*KEY, F.when(known, F.col("step")).otherwise(0).alias("step"),
                          F.concat(problems, circle).alias("problems"),
                          F.coalesce("answered", F.lit(False)).alias("answered"), message.alias("message"))
+    return found.unionByName(_spare_results(calls, results, answers))

@@ -245,3 +245,23 @@ def test_tool_calls_are_ordered_and_checked(spark):
         (1, "d"): (None, ["circular"]), (1, "e"): (None, ["circular"]), (2, "a"): (0, ["unknown tool"]),
         (2, None): (0, ["arguments are no JSON object"])}
     assert found[1, "a"].message == '{"arguments":{"q":"y","z":2},"id":"a","name":"find","result":"found"}'
+
+
+def test_no_tool_result_is_lost(spark):
+    # These tool calls and results are made up for the test.
+    calls = spark.createDataFrame([(1, "a", None, "find", "{}"), (1, "a", None, "find", "{}"), (1, None, None, "find", "{}")],
+                                  "conv_id int, call_id string, after string, name string, arguments string")
+    results = spark.createDataFrame([
+        (1, "a", "x"), (1, "a", "x"), (1, "a", "y"), (1, "a", None), (1, "b", "z"), (1, "b", "w"), (2, "a", None), (1, None, "v"),
+        (None, "a", "u")], "conv_id int, call_id string, content string")
+    tools = spark.createDataFrame([("find", "q", "string", False)], "name string, field string, type string, required boolean")
+    found = tool_calls.linked_calls(calls, results, tools).collect()
+    linked = [row for row in found if row.answered is not None]
+    assert sorted((row.answered, row.message) for row in linked) == [
+        (False, '{"arguments":{},"name":"find"}')] + [(True, '{"arguments":{},"id":"a","name":"find","result":"x"}')] * 2
+    spare = Counter((row.conv_id, row.call_id, *row.problems, row.message) for row in found if row.answered is None)
+    assert spare == Counter([
+        (1, "a", "further result", '{"id":"a","result":"y"}'), (1, "a", "further result", '{"id":"a"}'),
+        (1, "b", "result without call", '{"id":"b","result":"z"}'), (1, "b", "result without call", '{"id":"b","result":"w"}'),
+        (2, "a", "result without call", '{"id":"a"}'), (1, None, "result without call", '{"result":"v"}'),
+        (None, "a", "result without call", '{"id":"a","result":"u"}')])
