@@ -26,7 +26,8 @@ SHAPES, WORDS = 1024, 1024
 TERMS = SHAPES + WORDS + 1
 #: Labelled documents used at most, dimensions of the vectors, neighbours that vote, documents in a block.
 SAMPLE, DIMENSIONS, NEIGHBOURS, BLOCK = 4000, 48, 7, 256
-REMEMBERED = 300_000
+#: Words whose terms are remembered, and the most characters that such a word has.
+REMEMBERED, SHORT = 300_000, 64
 RUN = re.compile(r"(.)\1+")
 
 
@@ -35,9 +36,9 @@ class _Terms(dict):
 
     def __missing__(self, word: str) -> int:
         shape = RUN.sub(r"\1", "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
-                                       for c in word[:64]))
+                                       for c in word))
         code = xxh64_intdigest(shape) % SHAPES * WORDS + xxh64_intdigest(word.lower()) % WORDS
-        if len(self) < REMEMBERED:
+        if len(word) <= SHORT and len(self) < REMEMBERED:
             self[word] = code
         return code
 

@@ -230,6 +230,13 @@ def test_votes_tell_styles_apart_on_held_out_texts(spark):
     assert (scored["predicted"] == scored["label"]).mean() > 0.98
 
 
+def test_shape_covers_the_whole_of_a_long_word():
+    start = "a" * 100
+    plain, mixed = (neighbour_votes.term_counts(start + end)[:neighbour_votes.SHAPES] for end in ("bcd", "B1!c"))
+    assert (plain != mixed).any()
+    assert (plain == neighbour_votes.term_counts("word")[:neighbour_votes.SHAPES]).all()
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     # These tool calls are made up for the test.
     calls = spark.createDataFrame([
