@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import (host_rules, mixing, near_duplicates, neighbour_votes, packing, secret_scan,
-                          token_counts, warc)
+                          token_counts, warc, word_ids)
 from linkrank.sources.tables import read_table
 
 
@@ -79,3 +79,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = neighbour_votes.fit(neighbour_votes.labelled_sample(docs, labels))
     scored = neighbour_votes.with_scores(docs, model).drop("text")
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document to token ids and decode these again: counts and digests of both."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", word_ids.token_ids(F.col("text")).alias("ids"))
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2(word_ids.text_of(F.col("ids")), 256).alias("decoded_sha256"))
