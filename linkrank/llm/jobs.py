@@ -6,11 +6,14 @@ with digests in place of long texts and token lists.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import (host_rules, mixing, near_duplicates, neighbour_votes, packing, secret_scan,
-                          token_counts, warc, word_ids)
+                          token_counts, vector_codes, warc, word_ids)
+from linkrank.llm.frames import small_side, stored
 from linkrank.sources.tables import read_table
 
 
@@ -86,3 +89,13 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", word_ids.token_ids(F.col("text")).alias("ids"))
     return docs.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(word_ids.text_of(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def vector_code_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all vectors to codes of eight bytes; with the squared error of each vector and of each label."""
+    codes, entries = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    codes = stored(codes, "codes")
+    labels = small_side(stored(codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "labels"))
+    digest = hashlib.sha256(",".join(map(str, entries.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
