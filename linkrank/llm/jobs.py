@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import (host_rules, mixing, near_duplicates, neighbour_votes, packing, secret_scan,
-                          token_counts, vector_codes, warc, word_ids)
+                          token_counts, vector_codes, warc, whitening, word_ids)
 from linkrank.llm.frames import small_side, stored
 from linkrank.sources.tables import read_table
 
@@ -99,3 +99,8 @@ def vector_code_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, entries.ravel().tolist())).encode()).hexdigest()
     return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened principal components of every vector."""
+    return whitening.whitened(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
