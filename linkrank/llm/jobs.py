@@ -86,9 +86,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to token ids and decode these again: counts and digests of both."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", word_ids.token_ids(F.col("text")).alias("ids"))
+    docs = word_ids.encoded(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2(word_ids.text_of(F.col("ids")), 256).alias("decoded_sha256"))
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def vector_code_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,11 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from ahocorasick import Automaton
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
@@ -217,13 +219,14 @@ class WordVocabulary:
             for strings in split:
                 yield b"".join(map(self.known.__getitem__, strings))
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens of ``ids`` with spaces between them; ids without a token are left out."""
-        numbers = np.frombuffer(ids, dtype="<u4").tolist()
-        try:
-            return " ".join(map(self.tokens.__getitem__, numbers))
-        except KeyError:
-            return " ".join(self.tokens[i] for i in numbers if i in self.tokens)
+
+def decode(ids: bytes, tokens: dict[int, str]) -> str:
+    """The tokens of ``ids`` with spaces between them; ids without a token are left out."""
+    numbers = np.frombuffer(ids, dtype="<u4").tolist()
+    try:
+        return " ".join(map(tokens.__getitem__, numbers))
+    except KeyError:
+        return " ".join(tokens[i] for i in numbers if i in tokens)
 
 
 def _as_string(symbols: np.ndarray) -> str:
@@ -248,28 +251,43 @@ def _vocabulary(path: str) -> WordVocabulary:
     return WordVocabulary(path)
 
 
-def token_ids(text: Column, vocabulary: str = VOCABULARY, tokenizer_dir: str | None = None) -> Column:
-    """The token ids of ``text`` (null or empty: none) as binary: little-endian unsigned 32-bit integers.
+@lru_cache(maxsize=1)
+def _tokens(path: str) -> dict[int, str]:
+    return {i: token for token, i in Tokenizer.from_file(path).get_vocab().items()}
+
 
-    The file ``vocabulary`` lies in ``tokenizer_dir``, by default the folder that
-    ``TOKENIZER_DIR`` names on each executor. No begin or end tokens are added;
-    the strings of special tokens inside a text count as these tokens.
+def encoded(docs: DataFrame, *, text: str = "text", vocabulary: str = VOCABULARY, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` with token ``ids`` in place of their texts, and the text ``decoded`` from these.
+
+    ``ids`` is binary: little-endian unsigned 32-bit integers. A null or empty
+    text has none. No begin or end tokens are added; the strings of special
+    tokens inside a text count as these tokens. The file ``vocabulary`` lies in
+    ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names on each
+    executor. Input columns ``ids`` and ``decoded`` are replaced.
     """
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary))
-        for texts in batches:
-            yield pd.Series(list(words.encode(texts)), dtype=object)
+        for batch in batches:
+            start = 0
+            for run in _in_runs(text.as_py() for text in batch.column("text")):
+                ids = list(words.encode(run))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("row").slice(start, len(run)), pa.array(ids, pa.binary()),
+                    pa.array([decode(value, words.tokens) for value in ids], pa.string())], ["row", "ids", "decoded"])
+                start += len(run)
 
-    return encoded(F.coalesce(text, F.lit("")))
+    others = F.struct(*[name for name in docs.columns if name.lower() not in (text.lower(), "ids", "decoded")])
+    rows = docs.select(others.alias("row"), F.coalesce(text, F.lit("")).alias("text"))
+    schema = StructType([rows.schema["row"], StructField("ids", BinaryType()), StructField("decoded", StringType())])
+    return rows.mapInArrow(encode, schema).select("row.*", "ids", "decoded")
 
 
 def text_of(ids: Column, vocabulary: str = VOCABULARY, tokenizer_dir: str | None = None) -> Column:
-    """The text that binary ``ids``, as :func:`token_ids` gives them, decode to: tokens with spaces between them."""
+    """The text that stored ``ids``, as :func:`encoded` gives them, decode to; null ids give an empty text."""
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = _vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary))
+        tokens = _tokens(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary))
         for values in batches:
-            yield pd.Series([words.decode(value) for value in values], dtype=object)
+            yield pd.Series([decode(value, tokens) for value in values], dtype=object)
 
     return decoded(F.coalesce(ids, F.lit(b"")))

@@ -31,7 +31,7 @@ def test_ids_of_random_strings(library):
     words = word_ids.WordVocabulary(PATH)
     for text, ids, expected in zip(texts, words.encode(texts), library.encode_batch(texts, add_special_tokens=False)):
         assert np.frombuffer(ids, "<u4").tolist() == expected.ids, repr(text)
-        assert words.decode(ids) == library.decode(expected.ids, skip_special_tokens=False)
+        assert word_ids.decode(ids, words.tokens) == library.decode(expected.ids, skip_special_tokens=False)
 
 
 def test_border_check_equals_merging():
@@ -52,11 +52,14 @@ def test_border_check_equals_merging():
     assert 0 < sum(stays) < len(stays)
 
 
-def test_columns_of_odd_rows(spark):
-    docs = spark.createDataFrame([(1, None), (1, None), (2, ""), (3, "Ab c")], "id int, text string")
-    rows = docs.select("id", word_ids.token_ids(F.col("text")).alias("ids")).withColumn("back", word_ids.text_of(F.col("ids")))
-    assert [(row.id, len(row.ids), row.back) for row in rows.collect()] == [(1, 0, ""), (1, 0, ""), (2, 0, ""), (3, 8, "ab</w> c</w>")]
-    assert docs.limit(0).select(word_ids.token_ids(F.col("text"))).collect() == []
+def test_odd_rows(spark):
+    docs = spark.createDataFrame([(1, None, 5, 6), (1, None, 5, 6), (2, "", 5, 6), (3, "Ab c", 5, 6)], "id int, text string, ids int, row int")
+    rows = word_ids.encoded(docs)
+    assert rows.columns == ["id", "row", "ids", "decoded"]
+    found = rows.withColumn("again", word_ids.text_of(F.col("ids"))).collect()
+    assert sorted((row.id, len(row.ids), row.decoded, row.again) for row in found) == [
+        (1, 0, "", ""), (1, 0, "", ""), (2, 0, "", ""), (3, 8, "ab</w> c</w>", "ab</w> c</w>")]
+    assert word_ids.encoded(docs.limit(0)).collect() == []
 
 
 def test_encoded_documents(spark, sf001, library):
