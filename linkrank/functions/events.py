@@ -18,3 +18,8 @@ def normalized_action(action: Column | str) -> Column:
 def utc_hour(time: Column | str) -> Column:
     """Start of the UTC hour that holds ``time``, whatever the session's time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
+
+
+def utc_date(time: Column | str) -> Column:
+    """The UTC date of ``time``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))

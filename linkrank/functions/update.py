@@ -19,3 +19,13 @@ def damped_rank(inflow: Column | str, n: int, dangling_mass: float,
         return F.lit(None).cast("double")
     jump = (1.0 - damping) / n
     return F.lit(jump) + F.lit(damping) * (F.coalesce(inflow, F.lit(0.0)) + F.lit(dangling_mass / n))
+
+
+def restarted_rank(inflow: Column | str, restart: Column, dangling_mass: Column | float, damping: float = DAMPING) -> Column:
+    """``d * inflow + (1 - d + d*D) * restart``: jumps and the dangling mass go to each vertex by its ``restart`` part.
+
+    With ``restart = 1/N`` everywhere this is :func:`damped_rank`.
+    """
+    inflow = F.col(inflow) if isinstance(inflow, str) else inflow
+    mass = dangling_mass if isinstance(dangling_mass, Column) else F.lit(dangling_mass)
+    return F.lit(damping) * F.coalesce(inflow, F.lit(0.0)) + (F.lit(1.0 - damping) + F.lit(damping) * mass) * restart

@@ -12,8 +12,10 @@ round runs.
 Plan of one round (two shuffles, both sized by vertices rather than edges where
 possible):
 
-1. the ranks of sending vertices, replicated once per salt, are joined to the
-   cached, pre-partitioned link table on ``(src, salt)``;
+1. each sending vertex's share per link, replicated once per salt, is merged with
+   the cached link table, which is divided by its own size and sorted on
+   ``(src, salt)``. Neither side of this join has to fit in memory (only for
+   small partitions, the senders are held in a hash table instead);
 2. the shares are summed by destination together with one zero-share row per
    vertex (partial aggregation on the map side absorbs hubs with huge
    in-degree), so every vertex comes out exactly once, carrying its previous
@@ -24,7 +26,8 @@ Every round is written as Parquet to ``<run_dir>/rounds/<t>``, which cuts the
 lineage, survives the loss of executors and lets a stopped run resume from its
 last committed round. ``D`` for the next round, the total and the other round
 scalars are observed metrics of that same write (``DataFrame.observe``), so only
-scalars reach the driver and a round is one Spark job.
+scalars reach the driver and a round is one Spark job. They are logged in
+``<run_dir>/stats``, from where :meth:`RankRun.trace` takes them.
 
 The round is built with the DataFrame API on purpose: the cached link table
 keeps its hash partitioning there, while a SQL view over it would hide that
@@ -33,19 +36,24 @@ partitioning behind the view's column aliases and shuffle the links again.
 
 from __future__ import annotations
 
+import math
+import os
 import re
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.update import DAMPING, damped_rank
+from linkrank.functions.update import DAMPING, damped_rank, restarted_rank
 from linkrank.plans.graph import RankGraph
 from linkrank.workspace import (is_committed, list_dir, path_exists, read_small_json,
                                 write_small_json)
 
-STATE_COLUMNS = ["id", "rank", "inflow", "prev", "sink_frac", "nsalt"]
+#: Links of one partition of the cached table, at most.
+MOST_LINKS = 2_000_000
+#: With at most so many links in each partition, the senders of a partition are joined as a hash table (about 25 MB).
+HASHED_LINKS = 250_000
 
 
 @dataclass
@@ -68,6 +76,8 @@ class RankRun:
     run_dir: str
     n: int
     damping: float
+    links: str  # folder of the link table
+    link_count: int
     stats: dict[int, RoundStats] = field(default_factory=dict)
 
     @property
@@ -75,7 +85,7 @@ class RankRun:
         return max(self.stats) if self.stats else last_committed_round(self.spark, self.run_dir)[0]
 
     def round(self, t: int) -> DataFrame:
-        """State of round ``t``: id, rank, inflow, prev, sink_frac, nsalt."""
+        """State of round ``t``: id, rank, inflow, prev and the static columns."""
         path = committed_round_path(self.spark, self.run_dir, t)
         if path is None:
             raise ValueError(f"round {t} of {self.run_dir} is not committed")
@@ -93,29 +103,31 @@ class RankRun:
             out = out.unionByName(f)
         return out
 
-    def trace(self, first: int = 1, last: int | None = None) -> DataFrame:
-        """Per-round dangling mass used, total/min/max rank and change, from the round folders.
+    def round_stats(self, t: int) -> RoundStats:
+        """The scalars of round ``t``: known, from the log, or worked out anew if a stop kept them from being logged."""
+        if t not in self.stats:
+            path = f"{self.run_dir}/stats/{t}.json"
+            if path_exists(self.spark, path):
+                self.stats[t] = RoundStats(**read_small_json(self.spark, path))
+            else:
+                self.log_stats(_stats(self.round(t), t))
+        return self.stats[t]
+
+    def log_stats(self, stats: RoundStats) -> None:
+        path = f"{self.run_dir}/stats/{stats.iteration}.json"
+        if not path_exists(self.spark, path):
+            write_small_json(self.spark, path, asdict(stats))
+        self.stats[stats.iteration] = stats
 
-        Computed by Spark over the stored rounds: the mass used in round ``t`` is
-        ``sum(rank * sink_frac)`` of round ``t - 1``.
-        """
+    def trace(self, first: int = 1, last: int | None = None) -> DataFrame:
+        """Per-round dangling mass used, total/min/max rank and change, from the log of the rounds (one row each)."""
         last = self.last_round if last is None else last
-        ts = list(range(first, last + 1))
-        if not ts:
-            schema = ("iteration int, dangling_mass double, total_rank double, min_rank double, "
-                      "max_rank double, l1_change double, max_change double")
-            return self.spark.createDataFrame([], schema)
-        cur = self.rounds(ts).groupBy("iteration").agg(
-            F.sum("rank").alias("total_rank"), F.min("rank").alias("min_rank"),
-            F.max("rank").alias("max_rank"),
-            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("l1_change"),
-            F.max(F.abs(F.col("rank") - F.col("prev"))).alias("max_change"))
-        before = self.rounds([t - 1 for t in ts]).groupBy("iteration").agg(
-            F.coalesce(F.sum(F.col("rank") * F.col("sink_frac")), F.lit(0.0)).alias("dangling_mass")
-        ).select((F.col("iteration") + 1).alias("iteration"), "dangling_mass")
-        return cur.join(before, "iteration").select(
-            F.col("iteration").cast("int"), "dangling_mass", "total_rank", "min_rank", "max_rank",
-            "l1_change", "max_change")
+        rows = [(t, self.round_stats(t - 1).next_dangling_mass, now.total_rank, now.min_rank, now.max_rank,
+                 now.l1_change, now.max_change) for t in range(first, last + 1) for now in [self.round_stats(t)]
+                if now.vertices]
+        return self.spark.createDataFrame(rows, (
+            "iteration int, dangling_mass double, total_rank double, min_rank double, "
+            "max_rank double, l1_change double, max_change double"))
 
 
 _ROUND_NAME = re.compile(r"^(\d+)(?:\.(\d+))?$")
@@ -131,8 +143,8 @@ def _round_folders(spark: SparkSession, run_dir: str) -> dict[int, list[str]]:
 
 
 def committed_round_path(spark: SparkSession, run_dir: str, t: int) -> str | None:
-    """Folder of a committed attempt at round ``t``, or None."""
-    for name in sorted(_round_folders(spark, run_dir).get(t, [])):
+    """Folder of the latest committed attempt at round ``t``, or None."""
+    for name in sorted(_round_folders(spark, run_dir).get(t, []), key=lambda name: [int(x) for x in name.split(".")], reverse=True):
         path = f"{run_dir}/rounds/{name}"
         if is_committed(spark, path):
             return path
@@ -183,39 +195,64 @@ def _stats(state: DataFrame, t: int) -> RoundStats:
 def _write_round(state: DataFrame, path: str, t: int) -> RoundStats:
     """Write a round and collect its scalars in the same job (``DataFrame.observe``)."""
     obs = Observation(f"round-{t}-{uuid.uuid4().hex}")
-    state.select(*STATE_COLUMNS).observe(obs, *_stat_columns()).write.parquet(path)
+    state.observe(obs, *_stat_columns()).write.parquet(path)
     return _to_stats(obs.get, t)
 
 
-STATE_SCHEMA = "id long, rank double, inflow double, prev double, sink_frac double, nsalt int"
-
-
-def advance(state: DataFrame, links: DataFrame, n: int, dangling_mass: float,
-            damping: float = DAMPING) -> DataFrame:
-    """One synchronous round: state in, next state out (same columns).
+def received(state: DataFrame, links: DataFrame, link_count: int, keys: tuple[str, ...] = ()) -> DataFrame:
+    """What every vertex receives over the links: ``inflow`` and ``prev`` beside its static columns.
 
     Every vertex keeps one zero-share row, so vertices without in-links come out
-    of the aggregation too.
+    of the aggregation too. ``keys`` are further columns that tell vertices (and
+    links) of different graphs apart.
     """
-    if n <= 0:
-        return state
+    static = [name for name in state.columns if name not in (*keys, "id", "rank", "inflow", "prev")]
     senders = state.where(F.col("nsalt") > 0).select(
-        F.col("id").alias("src"), "rank",
+        *keys, F.col("id").alias("src"), (F.col("rank") / F.col("deg")).alias("per_link"),
         F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"))
-    # The link table is cached hash-partitioned on (src, salt), so a shuffled hash join
-    # moves only the N sender rows; broadcasting them would route the whole rank
-    # vector through the driver every round.
-    shares = links.join(senders.hint("shuffle_hash"), ["src", "salt"]).select(
-        F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("share"),
-        F.lit(None).cast("double").alias("prev"), F.lit(None).cast("double").alias("sink_frac"),
-        F.lit(None).cast("int").alias("nsalt"))
-    keep = state.select("id", F.lit(0.0).alias("share"), F.col("rank").alias("prev"),
-                        "sink_frac", "nsalt")
-    merged = keep.unionByName(shares).groupBy("id").agg(
-        F.sum("share").alias("inflow"), F.max("prev").alias("prev"),
-        F.max("sink_frac").alias("sink_frac"), F.max("nsalt").alias("nsalt"))
-    return merged.select("id", damped_rank("inflow", n, dangling_mass, damping).alias("rank"),
-                         "inflow", "prev", "sink_frac", "nsalt")
+    # The link table is cached, partitioned and sorted on these columns: only the sender rows move, and both
+    # sides of a merge may spill. Broadcasting the senders would route all ranks through Spark's driver.
+    session = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = link_count <= HASHED_LINKS * partition_count(link_count, session)
+    shares = links.join(senders.hint("shuffle_hash" if small else "merge"), [*keys, "src", "salt"]).select(
+        *keys, F.col("dst").alias("id"), (F.col("per_link") * F.col("copies")).alias("share"))
+    keep = state.select(*keys, "id", F.lit(0.0).alias("share"), F.col("rank").alias("prev"), *static)
+    return keep.unionByName(shares, allowMissingColumns=True).groupBy(*keys, "id").agg(
+        F.sum("share").alias("inflow"), F.max("prev").alias("prev"), *(F.max(name).alias(name) for name in static))
+
+
+def advance(state: DataFrame, links: DataFrame, link_count: int, n: int, dangling_mass: float,
+            damping: float = DAMPING) -> DataFrame:
+    """One synchronous round: state in, next state out (same columns)."""
+    if n <= 0:
+        return state
+    if "restart" in state.columns:
+        rank = restarted_rank("inflow", F.col("restart"), dangling_mass, damping)
+    else:
+        rank = damped_rank("inflow", n, dangling_mass, damping)
+    return received(state, links, link_count).withColumn("rank", rank).select(*state.columns)
+
+
+def partition_count(links: int, session: int) -> int:
+    """Partitions for a table of so many links: more than the session's number for many (with fewer, Spark would shuffle again)."""
+    return max(math.ceil(links / MOST_LINKS), session)
+
+
+def cached_links(links: DataFrame, count: int, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``links`` in memory (and on disk beyond it), divided by their number and sorted for the joins of all rounds."""
+    on = [*keys, "src", "salt"]
+    parts = partition_count(count, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    links = links.repartition(parts, *on).sortWithinPartitions(*on).persist()
+    # Build the cache before the first round: with adaptive execution the planner
+    # trusts a cached plan's partitioning and order only once it is materialized.
+    links.count()
+    return links
+
+
+def _free_folder(spark: SparkSession, run_dir: str, name: str) -> str:
+    """``name``, or with a number after it if an earlier set-up that was stopped left such a folder."""
+    taken = set(list_dir(spark, run_dir))
+    return next(free for free in [name, *(f"{name}.{k}" for k in range(1, len(taken) + 2))] if free not in taken)
 
 
 def start_run(spark: SparkSession, graph: RankGraph, run_dir: str, *,
@@ -223,38 +260,44 @@ def start_run(spark: SparkSession, graph: RankGraph, run_dir: str, *,
     """Write the loop-invariant links and the start state (round 0) under ``run_dir``.
 
     The start rank is the vertex's ``start`` column, or ``1/N`` where it is null.
-    ``vertex_count`` overrides the counted ``N``.
+    ``vertex_count`` overrides the counted ``N``. If a set-up was stopped, another
+    one can be made in the same folder.
     """
-    if path_exists(spark, f"{run_dir}/rounds"):
+    if path_exists(spark, f"{run_dir}/params.json"):
         raise ValueError(f"{run_dir} already holds a run; resume it instead")
-    vertices_path = f"{run_dir}/vertices"
+    vertices_path = f"{run_dir}/{_free_folder(spark, run_dir, 'vertices')}"
+    links_path = f"{run_dir}/{_free_folder(spark, run_dir, 'links')}"
+    restart = [name for name in graph.vertices.columns if name == "restart"]
     pairs = graph.pairs.persist() if graph.pairs is not None else None
     try:
-        count = Observation(f"vertices-{uuid.uuid4().hex}")
-        graph.vertices.select("id", "sink_frac", "nsalt", "start", "deg").observe(
+        count, link_count = (Observation(f"{what}-{uuid.uuid4().hex}") for what in ("vertices", "links"))
+        graph.vertices.select("id", "sink_frac", "nsalt", "start", "deg", *restart).observe(
             count, F.count(F.lit(1)).alias("n")).write.parquet(vertices_path)
         vertices = spark.read.parquet(vertices_path)
         n = vertex_count if vertex_count is not None else int(count.get["n"])
-        graph.links_for(vertices).select("src", "salt", "dst", "weight").write.parquet(
-            f"{run_dir}/links")
+        graph.links_for(vertices).select("src", "salt", "dst", "copies").observe(
+            link_count, F.count(F.lit(1)).alias("n")).write.parquet(links_path)
     finally:
         if pairs is not None:
             pairs.unpersist()
-    write_small_json(spark, f"{run_dir}/params.json", {"n": int(n), "damping": float(damping)})
     uniform = 1.0 / n if n > 0 else 0.0
     start = vertices.select(
         "id", F.coalesce(F.col("start"), F.lit(uniform)).alias("rank"),
         F.lit(None).cast("double").alias("inflow"), F.lit(None).cast("double").alias("prev"),
-        "sink_frac", "nsalt")
-    run = RankRun(spark, run_dir, int(n), float(damping))
-    run.stats[0] = _write_round(start, f"{run_dir}/rounds/0", 0)
+        "sink_frac", "nsalt", "deg", *restart)
+    stats = _write_round(start, _new_round_path(spark, run_dir, 0), 0)
+    run = RankRun(spark, run_dir, int(n), float(damping), links_path, int(link_count.get["n"]))
+    run.log_stats(stats)
+    write_small_json(spark, f"{run_dir}/params.json", {
+        "n": run.n, "damping": run.damping, "links": os.path.basename(links_path), "link_count": run.link_count})
     return run
 
 
 def open_run(spark: SparkSession, run_dir: str) -> RankRun:
     """Reopen a run stored under ``run_dir`` (for instance after a stop)."""
     params = read_small_json(spark, f"{run_dir}/params.json")
-    return RankRun(spark, run_dir, int(params["n"]), float(params["damping"]))
+    return RankRun(spark, run_dir, int(params["n"]), float(params["damping"]), f"{run_dir}/{params['links']}",
+                   int(params["link_count"]))
 
 
 def run_rounds(run: RankRun, iterations: int, stop_after: int | None = None) -> RankRun:
@@ -268,25 +311,20 @@ def run_rounds(run: RankRun, iterations: int, stop_after: int | None = None) ->
     spark = run.spark
     t, path = last_committed_round(spark, run.run_dir)
     goal = iterations if stop_after is None else min(iterations, stop_after)
+    stats = run.round_stats(t)
     if t >= goal:
         return run
-    state = spark.read.schema(STATE_SCHEMA).parquet(path)
-    stats = run.stats.get(t) or _stats(state, t)
-    run.stats[t] = stats
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = spark.read.parquet(f"{run.run_dir}/links").repartition(
-        partitions, "src", "salt").persist()
-    # Build the cache before the first round: with adaptive execution the planner
-    # trusts a cached plan's hash partitioning only once it is materialized.
-    links.count()
+    state = spark.read.parquet(path)
+    schema = state.schema
+    links = cached_links(spark.read.parquet(run.links), run.link_count)
     try:
         while t < goal:
             t += 1
-            nxt = advance(state, links, run.n, stats.next_dangling_mass, run.damping)
+            nxt = advance(state, links, run.link_count, run.n, stats.next_dangling_mass, run.damping)
             out = _new_round_path(spark, run.run_dir, t)
             stats = _write_round(nxt, out, t)
-            state = spark.read.schema(STATE_SCHEMA).parquet(out)
-            run.stats[t] = stats
+            state = spark.read.schema(schema).parquet(out)
+            run.log_stats(stats)
     finally:
         links.unpersist()
     return run

@@ -58,19 +58,20 @@ def chain_vertices(specs: DataFrame) -> DataFrame:
 
 
 def chain_graph_frames(specs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ranking inputs of chain graphs built directly, with no shuffle of the generated rows.
+    """Ranking inputs of all chain graphs built directly, with no shuffle of the generated rows.
 
-    Returns ``vertices(id, sink_frac, nsalt, start, deg)`` and
-    ``links(src, salt, dst, weight)`` in the form of :class:`linkrank.plans.graph.RankGraph`:
+    Returns ``vertices(graph, id, sink_frac, nsalt, start, deg)`` and
+    ``links(graph, src, salt, dst, copies)`` in the form of :class:`linkrank.plans.graph.RankGraph`,
+    with the ``spec_id`` as ``graph``:
     a tail is dangling (its one link is the sink), every other vertex sends its
     whole rank to its successor.
     """
     v = chain_positions(specs)
     tail = v["pos"] == v["k"]
     vertices = v.select(
-        "id", F.when(tail, F.lit(1.0)).otherwise(F.lit(0.0)).alias("sink_frac"),
+        F.col("spec_id").alias("graph"), "id", F.when(tail, F.lit(1.0)).otherwise(F.lit(0.0)).alias("sink_frac"),
         F.when(tail, F.lit(0)).otherwise(F.lit(1)).alias("nsalt"),
         start_rank(v).alias("start"), F.lit(1).cast("long").alias("deg"))
-    links = v.where(~tail).select(F.col("id").alias("src"), F.lit(0).alias("salt"),
-                                  (F.col("id") + 1).alias("dst"), F.lit(1.0).alias("weight"))
+    links = v.where(~tail).select(F.col("spec_id").alias("graph"), F.col("id").alias("src"), F.lit(0).alias("salt"),
+                                  (F.col("id") + 1).alias("dst"), F.lit(1).cast("long").alias("copies"))
     return vertices, links
