@@ -3,26 +3,21 @@
 Each spec is a separate graph: ``k`` chains of ``k`` vertices (ids ``1..k*k``),
 each tail linking to the sink ``0``, ``N = k*k``, start rank ``start_rank`` or
 ``1/N``. Generation runs on the cluster (see :mod:`linkrank.sources.chains`).
-The ranking jobs run one ranking per spec row: the spec table is a short list
-of job parameters, and each spec's graph is ranked by distributed rounds.
+The ranking jobs rank the graphs of all specs together.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.jobs.common import log
-from linkrank.jobs.record_jobs import sink_rank
 from linkrank.plans.graph import RankGraph, graph_from_records
-from linkrank.plans.ranking import RankRun, rank_links
+from linkrank.plans.graph_sets import rank_graph_set
 from linkrank.sources import chains
-from linkrank.sources.adjacency import adjacency_line, read_adjacency, read_adjacency_text
+from linkrank.sources.adjacency import adjacency_line, check_lines
 from linkrank.sources.tables import read_table
-from linkrank.sources.text import write_rank_tuples
-from linkrank.workspace import new_run_dir, write_small_json
+from linkrank.sources.text import rank_tuple_line
+from linkrank.workspace import new_run_dir
 
 SINK = chains.SINK
 
@@ -79,12 +74,6 @@ def chain_adjacency_file(spark: SparkSession, data_dir: str, out_dir: str | None
                        F.col("value").alias("line"))
 
 
-def _rank_spec(spark: SparkSession, records: DataFrame, iterations: int, name: str,
-               n: int) -> RankRun:
-    return rank_links(spark, graph_from_records(records.select("id", "rank", "links")), iterations,
-                    new_run_dir(spark, name), vertex_count=n)
-
-
 def chain_rank_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole chain-graph program: for each spec, generate, rank ``iterations`` rounds, add the sink row.
 
@@ -94,41 +83,23 @@ def chain_rank_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return rank_chain_specs(spark, _specs(spark, data_dir), out_dir)
 
 
-def _in_parallel(fn, items, workers: int = 4) -> list:
-    """Run ``fn`` over ``items`` from a few driver threads, so the Spark jobs of small
-    specs overlap instead of each paying the fixed cost of a job in turn."""
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
-        return list(pool.map(fn, items))
+def _rounds(specs: DataFrame) -> DataFrame:
+    return specs.select(F.col("spec_id").alias("graph"), F.col("iterations").cast("int").alias("rounds"))
 
 
 def rank_chain_specs(spark: SparkSession, specs: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """The chain-graph program for a table of specs ``spec_id, k, iterations, start_rank``."""
-    out = out_dir or new_run_dir(spark, "chain_rank_job")
+    """The chain-graph program for a table of specs ``spec_id, k, iterations, start_rank``.
 
-    def one(spec):
-        k, t = int(spec["k"]), int(spec["iterations"])
-        vertices, links = chains.chain_graph_frames(specs.where(F.col("spec_id") == spec["spec_id"]))
-        run = rank_links(spark, RankGraph(vertices, prebuilt_links=links), t,
-                       new_run_dir(spark, f"chain-{spec['spec_id']}"), vertex_count=k * k)
-        sink = spark.range(1).select(F.lit(SINK).cast("long").alias("id"),
-                                     F.lit(sink_rank(run, t)).alias("rank"))
-        rows = run.ranks(t).unionByName(sink).withColumn("spec_id", F.lit(spec["spec_id"]))
-        write_rank_tuples(rows, f"{out}/text/spec_id={spec['spec_id']}")
-        log.info("chain_rank_job: spec %s total real rank %.17g", spec["spec_id"],
-                 run.stats[t].total_rank)
-        return rows.select("spec_id", "id", "rank"), (int(spec["spec_id"]), run.stats[t].total_rank)
-
-    # largest graphs first, so the small ones fill the gaps
-    todo = sorted(specs.where(F.col("k") > 0).collect(), key=lambda r: -int(r["k"]) ** 2 * max(
-        1, int(r["iterations"])))
-    done = _in_parallel(one, todo)
-    parts, totals = [d[0] for d in done], [d[1] for d in done]
-    schema = "spec_id int, id long, rank double"
-    write_small_json(spark, f"{out}/totals.json", [{"spec_id": s, "total_rank": v} for s, v in totals])
-    # every spec's rows are already stored: its last round plus the sink row
-    result = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
-    return result.select(F.col("spec_id").cast("int"), "id", "rank")
+    Below ``out_dir``, ``text/spec_id=<id>`` holds each spec's rank text and
+    ``run/stats`` reports each spec's total real rank after every round.
+    """
+    out = out_dir or new_run_dir(spark, "chain_rank_job")
+    vertices, links = chains.chain_graph_frames(specs)
+    run = rank_graph_set(spark, RankGraph(vertices, prebuilt_links=links), _rounds(specs), f"{out}/run")
+    sinks = run.sink_ranks().select("graph", F.lit(SINK).cast("long").alias("id"), "rank")
+    rows = run.ranks().unionByName(sinks).withColumnRenamed("graph", "spec_id")
+    rows.select("spec_id", rank_tuple_line().alias("line")).write.partitionBy("spec_id").text(f"{out}/text")
+    return rows
 
 
 def drop_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,22 +115,11 @@ def chain_mass_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = new_run_dir(spark, "chain_mass_trace")
     chain_adjacency_file(spark, data_dir, out)
-    specs = _specs(spark, data_dir)
-
-    def one(spec):
-        k, t = int(spec["k"]), int(spec["iterations"])
-        lines = read_adjacency_text(spark, f"{out}/lines/spec_id={spec['spec_id']}")
-        run = _rank_spec(spark, read_adjacency(lines), t, f"chain-trace-{spec['spec_id']}", k * k)
-        trace = run.trace().select(F.lit(spec["spec_id"]).cast("int").alias("spec_id"),
-                                   "iteration", "dangling_mass", "total_rank")
-        trace.write.parquet(f"{out}/trace/spec_id={spec['spec_id']}")
-        return spark.read.parquet(f"{out}/trace/spec_id={spec['spec_id']}")
-
-    todo = sorted(specs.where((F.col("k") > 0) & (F.col("iterations") > 0)).collect(),
-                  key=lambda r: -int(r["k"]) ** 2 * int(r["iterations"]))
-    parts = _in_parallel(one, todo)
-    schema = "spec_id int, iteration int, dangling_mass double, total_rank double"
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+    records = check_lines(spark.read.text(f"{out}/lines"), "value").where("error is null")
+    records.select(F.col("spec_id").alias("graph"), "id", "rank", "links").write.parquet(f"{out}/records")
+    graphs = graph_from_records(spark.read.parquet(f"{out}/records"))
+    run = rank_graph_set(spark, graphs, _rounds(_specs(spark, data_dir)), f"{out}/run")
+    return run.trace().withColumnRenamed("graph", "spec_id")
 
 
 def _chain_rounds_sql(final: str) -> str:

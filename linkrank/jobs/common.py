@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.plans.graph import RankGraph, graph_from_edges
 from linkrank.plans.ranking import RankRun, rank_links
 from linkrank.sources.tables import read_table, real_edges
-from linkrank.workspace import new_run_dir
+from linkrank.workspace import new_run_dir, write_small_json
 
 log = logging.getLogger("linkrank")
 
@@ -36,8 +36,9 @@ def rank_edges(spark: SparkSession, edges: DataFrame, iterations: int, name: str
 
 
 def report_total(name: str, run: RankRun) -> float:
-    """Log and return the total rank after the last round."""
+    """Write the total rank after the last round to ``total.json`` in the run folder, log it and return it."""
     stats = run.stats[run.last_round]
+    write_small_json(run.spark, f"{run.run_dir}/total.json", {"vertices": stats.vertices, "total_rank": stats.total_rank})
     log.info("%s: %d vertices, total rank after round %d = %.17g", name, stats.vertices,
              stats.iteration, stats.total_rank)
     return stats.total_rank

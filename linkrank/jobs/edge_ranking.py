@@ -206,6 +206,77 @@ SELECT CASE WHEN p.id IS NOT NULL AND r10.id NOT IN (SELECT src FROM e UNION SEL
 FROM r10 CROSS JOIN n LEFT JOIN page_vertices p USING (id) GROUP BY 1""")
 
 
+HOME_PAGE = r"^[^:/?#]+://[^/?#]+/?$"
+
+
+def seeded_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the catalogue for surfers who start, and restart, only on the home pages of hosts: ``id, is_seed, rank``.
+
+    Pages that no home page leads to within ten links get rank 0, which shows
+    what a crawl from the home pages would miss. Without a home page there are no rows.
+    """
+    pages = read_table(spark, data_dir, "page_vertices")
+    return restarted_ranks(spark, crawled_edges(spark, data_dir), pages.select("id"),
+                           pages.where(F.col("url").rlike(HOME_PAGE)).select("id"), ITERATIONS)
+
+
+def restarted_ranks(spark: SparkSession, edges: DataFrame, ids: DataFrame, seeds: DataFrame, iterations: int) -> DataFrame:
+    """``id, is_seed, rank`` of all endpoints and ``ids`` after rounds in which every jump leads to one of the ``seeds``.
+
+    The rank of dangling vertices goes to the seeds too.
+    """
+    seeds = seeds.distinct()
+    count = seeds.count()
+    graph = graph_from_edges(edges, extra_vertices=ids.unionByName(seeds))
+    part = F.when(F.col("seed"), F.lit(1.0 / max(count, 1))).otherwise(F.lit(0.0))
+    vertices = graph.vertices.join(seeds.withColumn("seed", F.lit(True)), "id", "left").withColumns({"restart": part, "start": part})
+    graph = replace(graph, vertices=(vertices if count else vertices.limit(0)).drop("seed"))
+    run = rank_graph(spark, graph, iterations, "seeded_rank")
+    return run.round(iterations).select("id", (F.col("restart") > 0).alias("is_seed"), "rank")
+
+
+SEEDED_RANK_SQL = f"""WITH
+e AS MATERIALIZED (SELECT src, dst FROM link_edges WHERE dst IS NOT NULL),
+deg AS MATERIALIZED (SELECT src, count(*)::DOUBLE AS deg FROM e GROUP BY src),
+seeds AS MATERIALIZED (SELECT id FROM page_vertices WHERE regexp_matches(url, '{HOME_PAGE}')),
+v AS MATERIALIZED (
+  SELECT a.id, deg.src IS NULL AS dangling,
+         CASE WHEN a.id IN (SELECT id FROM seeds) THEN 1.0::DOUBLE / (SELECT count(*) FROM seeds) ELSE 0 END AS s
+  FROM (SELECT src AS id FROM e UNION SELECT dst FROM e UNION SELECT id FROM page_vertices) a
+  LEFT JOIN deg ON deg.src = a.id WHERE EXISTS (SELECT 1 FROM seeds)),
+""" + ",\n".join(["r0 AS MATERIALIZED (SELECT id, s AS rank FROM v)"] + [f"""r{t} AS MATERIALIZED (
+  SELECT v.id, 0.85 * coalesce(i.inflow, 0) + (0.15 + 0.85 * (SELECT coalesce(sum(r.rank), 0) FROM r{t - 1} r JOIN v USING (id)
+         WHERE v.dangling)) * v.s AS rank
+  FROM v LEFT JOIN (SELECT e.dst, sum(r.rank / deg.deg) AS inflow FROM e JOIN deg USING (src) JOIN r{t - 1} r ON r.id = e.src
+                    GROUP BY e.dst) i ON i.dst = v.id)""" for t in range(1, ITERATIONS + 1)]) + """
+SELECT id, s > 0 AS is_seed, rank FROM r10 JOIN v USING (id)"""
+
+
+def rank_by_link_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each page's rank by where its links come from: ``id, host, rank, from_own_host, from_elsewhere``.
+
+    A high part from its own host exposes a page that a site promotes itself.
+    What both parts leave of the rank is the base share, equal for all pages.
+    Takes the shares of the last round from the run's stored links.
+    """
+    run, pages = _catalog_run(spark, data_dir, "rank_by_link_origin")
+    hosts = pages.select("id", normalized_host("url").alias("host"))
+    before = run.round(ITERATIONS - 1).where("nsalt > 0").join(hosts, "id", "left").select(
+        F.col("id").alias("src"), (F.col("rank") / F.col("deg")).alias("per_link"), F.col("host").alias("src_host"),
+        F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"))
+    shares = spark.read.parquet(run.links).join(before, ["src", "salt"]).select(
+        F.col("dst").alias("id"), "src_host", F.col("src").eqNullSafe(F.col("dst")).alias("itself"),
+        (run.damping * F.col("per_link") * F.col("copies")).alias("share"))
+    # shares from one host are summed first, so the links of a hub are not gathered to learn its host
+    shares = shares.groupBy("id", "src_host", "itself").agg(F.sum("share").alias("share"))
+    own = F.col("itself") | F.coalesce(F.col("src_host") == F.col("host"), F.lit(False))
+    parts = shares.join(hosts, "id", "left").groupBy("id").agg(
+        F.sum(F.when(own, F.col("share"))).alias("own"), F.sum(F.when(~own, F.col("share"))).alias("other"))
+    return run.ranks().join(hosts, "id", "left").join(parts, "id", "left").select(
+        "id", "host", "rank", F.coalesce("own", F.lit(0.0)).alias("from_own_host"),
+        F.coalesce("other", F.lit(0.0)).alias("from_elsewhere"))
+
+
 def top_ranked_pages(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` highest-ranked pages of the catalogue-wide ranking with their addresses.
 
@@ -236,7 +307,7 @@ def host_rank_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _HOST_SQL = ("CASE WHEN url IS NULL OR strpos(url, '://') = 0 THEN NULL ELSE "
-             "lower(regexp_replace(regexp_extract(url, '://([^/?#]*)', 1), ':[^:]*$', '')) END")
+             "lower(regexp_replace(regexp_extract(url, '://([^/?#]*)', 1), ':[0-9]*$', '')) END")
 
 HOST_RANK_TOTALS_SQL = unrolled_rank_sql(CATALOG_SETUP, ITERATIONS, f"""
 SELECT h.host, count(*) AS pages, sum(r10.rank) AS rank_sum
@@ -244,6 +315,16 @@ FROM r10 LEFT JOIN (SELECT id, {_HOST_SQL} AS host FROM page_vertices) h USING (
 GROUP BY h.host""")
 
 
+RANK_BY_LINK_ORIGIN_SQL = unrolled_rank_sql(CATALOG_SETUP, ITERATIONS, f"""
+, h AS MATERIALIZED (SELECT id, {_HOST_SQL} AS host FROM page_vertices),
+p AS MATERIALIZED (
+  SELECT w.dst, sum(0.85 * r9.rank * w.w) FILTER (WHERE own) AS own, sum(0.85 * r9.rank * w.w) FILTER (WHERE NOT own) AS other
+  FROM (SELECT w.*, w.src = w.dst OR coalesce(a.host = b.host, false) AS own
+        FROM w LEFT JOIN h a ON a.id = w.src LEFT JOIN h b ON b.id = w.dst) w JOIN r9 ON r9.id = w.src GROUP BY w.dst)
+SELECT r10.id, h.host, r10.rank, coalesce(p.own, 0)::DOUBLE AS from_own_host, coalesce(p.other, 0)::DOUBLE AS from_elsewhere
+FROM r10 LEFT JOIN h USING (id) LEFT JOIN p ON p.dst = r10.id""")
+
+
 def host_edges(edges: DataFrame, pages: DataFrame) -> DataFrame:
     """Host-level links ``src, dst`` (host names) for links whose two ends have a host.
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from linkrank.functions.events import utc_hour
 from linkrank.jobs.common import ITERATIONS, crawled_edges, rank_edges
 from linkrank.jobs.edge_ranking import EDGE_TABLE_RANK_SQL
-from linkrank.operators.events import dedup_events, edge_copies, merge_events
+from linkrank.operators.events import copies_by_day, dedup_events, edge_copies, merge_events
+from linkrank.plans.graph import graph_from_edges
+from linkrank.plans.graph_sets import rank_graph_set
 from linkrank.plans.rank_sql import EDGE_SETUP, unrolled_rank_sql
 from linkrank.sources.tables import read_table
 from linkrank.streaming.batches import committed_batches, write_batch
@@ -107,6 +109,47 @@ e AS MATERIALIZED (SELECT src, dst FROM cur, range(copies) r(i))""")
 RANK_AFTER_LINK_EVENTS_SQL = unrolled_rank_sql(_AFTER_SETUP, ITERATIONS, "SELECT id, rank FROM r10")
 
 
+def daily_link_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank history of every page: ``day, id, rank`` for the link graph at the end of each day of the change log.
+
+    The graphs of all days are ranked together, each over its own pages.
+    """
+    run_dir = new_run_dir(spark, "daily_link_ranks")
+    links = copies_by_day(edge_copies(read_table(spark, data_dir, "link_edges")), _events(spark, data_dir))
+    links.withColumnRenamed("day", "graph").write.parquet(f"{run_dir}/days")
+    graphs = graph_from_edges(spark.read.parquet(f"{run_dir}/days"), copies="copies")
+    return rank_graph_set(spark, graphs, ITERATIONS, f"{run_dir}/run").ranks().withColumnRenamed("graph", "day")
+
+
+def _daily_sql() -> str:
+    rounds = ",\n".join(f"""r{t} AS MATERIALIZED (
+  SELECT v.day, v.id, v.deg, 0.15 / v.n + 0.85 * (coalesce(i.inflow, 0) + coalesce(d.mass, 0) / v.n) AS rank
+  FROM v LEFT JOIN (SELECT e.day, e.dst, sum(r.rank * e.copies / r.deg) AS inflow FROM e JOIN r{t - 1} r ON r.day = e.day AND r.id = e.src
+                    GROUP BY ALL) i ON i.day = v.day AND i.dst = v.id
+  LEFT JOIN (SELECT day, sum(rank) AS mass FROM r{t - 1} WHERE deg IS NULL GROUP BY day) d ON d.day = v.day)"""
+                         for t in range(1, ITERATIONS + 1))
+    return f"""
+WITH ev AS MATERIALIZED {_DEDUP_SQL},
+days AS (SELECT unnest(generate_series(min(event_time)::DATE, max(event_time)::DATE, INTERVAL 1 DAY))::DATE AS day FROM ev),
+steps AS (SELECT src, dst, event_time::DATE AS day, sum(CASE WHEN action = 'add' THEN 1 ELSE -1 END) OVER
+            (PARTITION BY src, dst ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING) AS run, event_time, event_id FROM ev),
+chg AS (SELECT days.day, src, dst, arg_max(run, (event_time, event_id)) AS total, min(run) AS low
+        FROM days JOIN steps ON steps.day <= days.day GROUP BY ALL),
+base AS (SELECT day, src, dst, count(*) AS start FROM link_edges CROSS JOIN days WHERE dst IS NOT NULL GROUP BY ALL),
+e AS MATERIALIZED (SELECT * FROM (
+  SELECT day, src, dst, coalesce(total, 0) - least(-coalesce(start, 0), coalesce(low, 0)) AS copies
+  FROM base FULL JOIN chg USING (day, src, dst)) WHERE copies > 0),
+ids AS (SELECT day, src AS id FROM e UNION SELECT day, dst FROM e),
+v AS MATERIALIZED (SELECT ids.*, deg, count(*) OVER (PARTITION BY ids.day)::DOUBLE AS n
+  FROM ids LEFT JOIN (SELECT day, src AS id, sum(copies)::DOUBLE AS deg FROM e GROUP BY ALL) USING (day, id)),
+r0 AS MATERIALIZED (SELECT day, id, deg, 1 / n AS rank FROM v),
+{rounds}
+SELECT day, id, rank FROM r10"""
+
+
+DAILY_LINK_RANKS_SQL = _daily_sql()
+
+
 def rank_movers(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` pages whose rank times N moved most between the snapshot and the current graph."""
     before_run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "rank_movers_before")

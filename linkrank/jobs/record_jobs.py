@@ -155,7 +155,7 @@ def finalize_ranks(spark: SparkSession, data_dir: str, mass: float = FINAL_MASS,
     """Final cleanup pass: stored inflow plus the last dangling mass become final ranks.
 
     A projection only (no shuffle). The final records are written as adjacency
-    text and their total rank is logged.
+    text, and their total rank is reported in ``total.json`` beside it.
     """
     recs = _records(spark, data_dir)
     n = recs.count()
@@ -165,6 +165,7 @@ def finalize_ranks(spark: SparkSession, data_dir: str, mass: float = FINAL_MASS,
     final = spark.read.parquet(f"{out}/records")
     write_adjacency(final, f"{out}/text")
     total = final.agg(F.sum("rank")).first()[0]
+    write_small_json(spark, f"{out}/total.json", {"records": n, "total_rank": total or 0.0})
     log.info("finalize_ranks: total rank %.17g over %d records", total or 0.0, n)
     return final
 

@@ -6,11 +6,11 @@ arrive late; ``action`` may carry stray case and spaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linkrank.functions.events import normalized_action
+from linkrank.functions.events import normalized_action, utc_date, utc_hour
 
 EVENT_COLUMNS = ["event_id", "event_time", "arrived_at", "src", "dst", "action"]
 
@@ -38,31 +38,60 @@ def edge_copies(edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"))
 
 
+def hourly_summaries(events: DataFrame) -> DataFrame:
+    """``src, dst, hour, total, low`` of each pair's changes up to the end of every hour with one.
+
+    ``total`` is the net change and ``low`` its lowest point so far. Events are
+    first summarised within their hour (running sums), then the hours are combined
+    in order. The summaries compose exactly, and a pair with a huge number of
+    changes is spread over many tasks instead of one.
+    """
+    steps = events.select("src", "dst", "event_time", "event_id", utc_hour("event_time").alias("hour"),
+                          F.when(F.col("action") == "add", F.lit(1)).otherwise(F.lit(-1)).alias("x"))
+    within = Window.partitionBy("src", "dst", "hour").orderBy("event_time", "event_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    hours = steps.select("src", "dst", "hour", "x", F.sum("x").over(within).alias("run")).groupBy(
+        "src", "dst", "hour").agg(F.sum("x").alias("total"), F.min("run").alias("low"))
+    upto = Window.partitionBy("src", "dst").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = hours.select("src", "dst", "hour", F.sum("total").over(upto).alias("total"),
+                        (F.sum("total").over(upto) - F.col("total") + F.col("low")).alias("low"))
+    return sums.select("src", "dst", "hour", "total", F.min("low").over(upto).alias("low"))
+
+
+def copies_by_day(copies: DataFrame, events: DataFrame) -> DataFrame:
+    """``day, src, dst, copies``: the links as they stood at the end of each UTC day of the events, first to last.
+
+    ``copies`` holds the links before all events. An event counts on the day that
+    it happened, however late it arrived; a link lasts over the days without
+    changes to it. See :func:`merge_events` for what an event does.
+    """
+    first, latest = events.agg(F.min(utc_date("event_time")), F.max(utc_date("event_time"))).first()
+    last = hourly_summaries(events).withColumn("day", utc_date("hour")).groupBy("src", "dst", "day").agg(
+        F.max_by(F.struct("total", "low"), "hour").alias("upto"))
+    before = copies.select("src", "dst", F.col("copies").alias("start")).join(
+        last.groupBy("src", "dst").agg(F.sort_array(F.collect_list(F.struct("day", "upto"))).alias("changes")), ["src", "dst"], "full")
+    start = F.coalesce("start", F.lit(0))
+
+    def standing(day: Column) -> Column:
+        """Copies at the end of ``day``: what the last day with changes until then left, or the start."""
+        until = F.filter("changes", lambda change: change["day"] <= day)
+        upto = F.get(until, F.size(until) - 1)["upto"]
+        return F.coalesce(upto["total"] - F.least(-start, upto["low"]), start)
+
+    days = [F.lit(day).cast("date") for day in (first, latest)]
+    every = before.where(F.lit(first is not None)).withColumn("day", F.explode(F.sequence(*days)))
+    return every.select("day", "src", "dst", standing(F.col("day")).cast("long").alias("copies")).where("copies > 0")
+
+
 def merge_events(copies: DataFrame, events: DataFrame) -> DataFrame:
     """Apply deduplicated events to link multiplicities: ``src, dst, copies`` (count > 0).
 
     Per pair, in ``event_time`` then ``event_id`` order, add raises the count and
     remove lowers it unless it is already 0. With start ``s``, net change ``T``
     and lowest running sum ``M``, that fold ends at ``T - min(-s, M)``.
-
-    Events of one pair are first summarised per hour of event time (window
-    running sums inside the hour), then the hourly (total, lowest prefix)
-    summaries are combined in hour order. The summaries compose exactly, and a
-    pair with a huge number of changes is spread over many tasks instead of one.
     """
-    steps = events.select("src", "dst", "event_time", "event_id",
-                          F.date_trunc("hour", "event_time").alias("bucket"),
-                          F.when(F.col("action") == "add", F.lit(1)).otherwise(F.lit(-1)).alias("x"))
-    w = Window.partitionBy("src", "dst", "bucket").orderBy("event_time", "event_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = steps.select("src", "dst", "bucket", "x", F.sum("x").over(w).alias("run")) \
-        .groupBy("src", "dst", "bucket").agg(F.sum("x").alias("total"), F.min("run").alias("low"))
-    wb = Window.partitionBy("src", "dst").orderBy("bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    combined = per_bucket.select(
-        "src", "dst", "total", (F.coalesce(F.sum("total").over(wb), F.lit(0)) + F.col("low"))
-        .alias("low")).groupBy("src", "dst").agg(F.sum("total").alias("total"),
-                                                 F.min("low").alias("low"))
+    combined = hourly_summaries(events).groupBy("src", "dst").agg(
+        F.max_by("total", "hour").alias("total"), F.min("low").alias("low"))
     start = copies.select("src", "dst", F.col("copies").alias("start"))
     merged = start.join(combined, ["src", "dst"], "full_outer").select(
         "src", "dst",

@@ -33,19 +33,14 @@ K100 = {
 }
 
 
-def test_recorded_k100_ranks(spark, tmp_path):
-    from linkrank.sources import chains
-    from linkrank.jobs.chain_jobs import _rank_spec
-    from linkrank.jobs.record_jobs import sink_rank
-    specs = spark.createDataFrame([(1, 100, 3, None)], "spec_id int, k long, iterations int, start_rank double")
-    recs = chains.chain_vertices(specs)
-    run = _rank_spec(spark, recs, 3, "k100", 10_000)
-    for t, want in K100.items():
-        got = {r["id"]: r["rank"] for r in run.ranks(t).where(F.col("id") <= 100).collect()}
-        for pos in (1, 2, 3, 4):
-            assert got[pos] == pytest.approx(want[pos], rel=1e-12)
-        assert sink_rank(run, t) == pytest.approx(want[0], rel=1e-12)
-        assert run.stats[t].total_rank == pytest.approx(1.0, abs=1e-12)
+def test_recorded_ranks(spark):
+    """The whole program gives the recorded ranks of earlier releases, for one to three rounds at once."""
+    specs = spark.createDataFrame([(t, 100, t, None) for t in K100], "spec_id int, k long, iterations int, start_rank double")
+    ranks = cj.rank_chain_specs(spark, specs)
+    got = {(row.spec_id, row.id): row.rank for row in ranks.where("id <= 4").collect()}
+    assert got == {(t, pos): pytest.approx(rank, rel=1e-12) for t, want in K100.items() for pos, rank in want.items()}
+    totals = ranks.where("id > 0").groupBy("spec_id").agg(F.sum("rank").alias("total")).collect()
+    assert [row.total for row in totals] == [pytest.approx(1.0, abs=1e-12)] * 3
 
 
 def test_chain_adjacency_file_reads_back(spark, sf001):

@@ -21,6 +21,8 @@ CASES = [
     ("top_ranked_pages", er.top_ranked_pages, er.TOP_RANKED_PAGES_SQL, ["position"]),
     ("host_rank_totals", er.host_rank_totals, er.HOST_RANK_TOTALS_SQL, ["host"]),
     ("host_graph_rank", er.host_graph_rank, er.HOST_GRAPH_RANK_SQL, ["host"]),
+    ("seeded_rank", er.seeded_rank, er.SEEDED_RANK_SQL, ["id"]),
+    ("rank_by_link_origin", er.rank_by_link_origin, er.RANK_BY_LINK_ORIGIN_SQL, ["id"]),
     ("edge_rank_resume", er.edge_rank_resume, er.EDGE_RANK_RESUME_SQL, ["id"]),
 ]
 
@@ -43,3 +45,16 @@ def test_ranks_sum_to_one_and_floor(spark, sf001):
     row = out.agg(F.sum("rank").alias("t"), F.min("rank").alias("m")).first()
     assert abs(row["t"] - 1.0) < 1e-9
     assert row["m"] >= 0.15 / n * (1 - 1e-12)
+
+
+def test_restarts_only_at_seeds(spark):
+    """1 -> 2 -> 3 with a restart at 1 only; 4 is out of reach, and seeds count once."""
+    edges = spark.createDataFrame([(1, 2), (2, 3), (4, 1)], "src long, dst long")
+    seeds = spark.createDataFrame([(1,), (1,)], "id long")
+    ids = spark.createDataFrame([(5,)], "id long")
+    rows = {row.id: row for row in er.restarted_ranks(spark, edges, ids, seeds, 2).collect()}
+    # round 1: r(1) = 0.15, r(2) = 0.85; round 2: r(1) = 0.15, r(2) = 0.85 * 0.15, r(3) = 0.85 * 0.85
+    assert {i: row.rank for i, row in rows.items()} == {
+        1: pytest.approx(0.15), 2: pytest.approx(0.1275), 3: pytest.approx(0.7225), 4: 0.0, 5: 0.0}
+    assert [i for i, row in rows.items() if row.is_seed] == [1]
+    assert er.restarted_ranks(spark, edges, ids, seeds.limit(0), 2).collect() == []

@@ -7,13 +7,14 @@ import datetime as dt
 import pytest
 
 from linkrank.jobs import link_events as le
-from linkrank.operators.events import dedup_events, edge_copies, merge_events
+from linkrank.operators.events import copies_by_day, dedup_events, edge_copies, merge_events
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
 CASES = [
     ("hourly_link_changes", le.hourly_link_changes, le.HOURLY_LINK_CHANGES_SQL, ["hour"]),
     ("merge_link_events", le.merge_link_events, le.MERGE_LINK_EVENTS_SQL, ["src", "dst"]),
+    ("daily_link_ranks", le.daily_link_ranks, le.DAILY_LINK_RANKS_SQL, ["day", "id"]),
     ("rank_after_link_events", le.rank_after_link_events, le.RANK_AFTER_LINK_EVENTS_SQL, ["id"]),
 ]
 
@@ -65,3 +66,8 @@ def test_merge_matches_brute_force_fold(spark):
         seen.add(r[0])
         kept.append((r[1], r[0], r[3], r[4], a))
     assert got == _fold(start, kept)
+    by_day = {}
+    for row in copies_by_day(edge_copies(edges), dedup_events(ev)).collect():
+        by_day.setdefault(row.day, {})[row.src, row.dst] = row.copies
+    assert by_day == {day: _fold(start, [event for event in kept if event[0].date() <= day])
+                      for day in (t0.date(), t0.date() + dt.timedelta(days=1))}
