@@ -55,6 +55,11 @@ class StepTables:
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
     def remove(self, name: str) -> None:
-        """Remove the table ``name`` of this run."""
+        """Remove the table ``name`` of this run, and the shuffle files of finished steps.
+
+        Spark deletes these once its driver has collected the objects behind them,
+        which may otherwise take as long as the whole run.
+        """
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder, name)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self.spark._jvm.System.gc()

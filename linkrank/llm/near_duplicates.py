@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from linkrank.llm.components import components
-from linkrank.llm.frames import as_rows, small_side, stored, with_results
+from linkrank.llm.frames import StepTables, as_rows, small_side, with_results
 from linkrank.llm.shingles import mixed, shingle_hashes
 
 #: Two documents of similarity 0.8 share no band with a probability of 6 in 100,000.
@@ -30,8 +30,8 @@ BANDS, ROWS = 32, 6
 #: Rounds at most in which the members of bands with more than so many are compared with one of them; what they
 #: leave is compared in full, like smaller bands.
 STAR_ROUNDS, FEW = 2, 16
-#: Members of a band in one block of the full comparison.
-BLOCK = 256
+#: Members of a band in one block of the full comparison, and their shingles, on average at most.
+BLOCK, BLOCK_SHINGLES = 256, 250_000
 SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32) * np.uint32(0x9E3779B1)
 
 
@@ -89,7 +89,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 
     sides = [texts.select(F.col("shape").alias(name), F.col("text").alias(f"text_{name}")) for name in ("a", "b")]
     both = pairs.join(sides[1], "b").join(sides[0], "a")
-    return stored(both.where(similar("text_a", "text_b")).select("a", "b"), "links")
+    return both.where(similar("text_a", "text_b")).select("a", "b")
 
 
 def _links_between(group: pd.DataFrame, width: int, percent: int) -> pd.DataFrame:
@@ -121,10 +121,11 @@ def _compared(apart: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     no pairs are made but those that are linked. The largest group of a band has
     blocks of its own, which are compared only with those of the other members.
     """
-    sizes = apart.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+    needed = F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)  # blocks for a group's members
+    sizes = apart.groupBy("band", "root").agg(needed.alias("n")).groupBy("band").agg(
         F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
-    main = F.ceil(F.col("main.n") / BLOCK).cast("int")
-    rest = F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int")
+    main = F.ceil("main.n").cast("int")
+    rest = F.greatest(F.ceil(F.col("n") - F.col("main.n")), F.lit(1)).cast("int")
     blocks = sizes.select("band", F.col("main.root").alias("main_root"), main.alias("main"), rest.alias("rest"))
     in_main, draw = F.col("root") == F.col("main_root"), F.xxhash64("shape")
     own = F.when(in_main, F.col("rest") + F.pmod(draw, "main")).otherwise(F.pmod(draw, "rest")).cast("int")
@@ -132,7 +133,7 @@ def _compared(apart: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     dealt = apart.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
     dealt = dealt.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
     groups = dealt.select("band", "x", "y", "shape", "root").join(texts, "shape").groupBy("band", "x", "y")
-    return stored(groups.applyInPandas(lambda group: _links_between(group, width, percent), "a binary, b binary"), "links")
+    return groups.applyInPandas(lambda group: _links_between(group, width, percent), "a binary, b binary")
 
 
 def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     mixed_bands = grouped.groupBy("band").agg(
         F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size"), *together).where("x <> y")
     chosen = mixed_bands.groupBy("size", "members_0", "members_1").agg(F.min("band").alias("band"))
-    return stored(grouped.join(chosen.select("band", "size"), "band"), "apart")
+    return grouped.join(chosen.select("band", "size"), "band")
 
 
 def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 5,
@@ -161,38 +162,44 @@ def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     that has none; just one of them is ``chosen``, so that each group has exactly
     one such row. Input columns with the names of the results are replaced.
     """
-    row = F.col("row")
+    row, steps = F.col("row"), StepTables(docs.sparkSession, "near-duplicates")
     rows = as_rows(docs).withColumn("signed", _signed(row.getField(text), width))
-    rows = stored(rows.select("row", "signed.*", F.monotonically_increasing_id().alias("number")), "signed")
+    rows = steps.store(rows.select("row", "signed.*", F.monotonically_increasing_id().alias("number")), "signed")
     filled = rows.where("n > 0")
     members = (filled.select("shape", "n", "bands").dropDuplicates(["shape"])
                .select("shape", "n", F.explode("bands").alias("band")))
     hubs = members.groupBy("band").agg(F.min(F.struct("shape", "n")).alias("hub"), F.count("*").alias("size"))
-    members = stored(members.join(hubs.where("size > 1").drop("size"), "band"), "candidates")
-    wanted = small_side(stored(members.select("shape").distinct(), "candidate-shapes"))
-    texts = stored(filled.select("shape", F.coalesce(row.getField(text), F.lit("")).alias("text"))
-                   .join(wanted, "shape", "left_semi").dropDuplicates(["shape"]), "candidate-texts")
+    members = steps.store(members.join(hubs.where("size > 1").drop("size"), "band"), "members")
+    wanted = small_side(steps.store(members.select("shape").distinct(), "shapes-in-bands"))
+    texts = steps.store(filled.select("shape", F.coalesce(row.getField(text), F.lit("")).alias("text"))
+                        .join(wanted, "shape", "left_semi").dropDuplicates(["shape"]), "texts")
+    steps.remove("shapes-in-bands")
 
     def alike_in_size(a: str, b: str) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
     first = members.where((F.col("shape") != F.col("hub.shape")) & alike_in_size("n", "hub.n"))
-    links = _verified(first.groupBy(F.col("shape").alias("b")).agg(F.min("hub.shape").alias("a")), texts, width, percent)
+    first = first.groupBy(F.col("shape").alias("b")).agg(F.min("hub.shape").alias("a"))
+    links = steps.store(_verified(first, texts, width, percent), "links")
     members = members.drop("hub")
-    for turn in range(STAR_ROUNDS):
-        apart = _apart(members, components(links)).where(F.col("size") > FEW)
-        if apart.isEmpty():
+    for turn in range(STAR_ROUNDS + 1):
+        apart = steps.store(_apart(members, components(links)), f"apart-{turn}")
+        if turn:
+            steps.remove(f"apart-{turn - 1}")
+        large = apart.where(F.col("size") > FEW)
+        if turn == STAR_ROUNDS or large.isEmpty():
             break
         hub = F.min_by(F.struct("shape", "root", "n"), F.xxhash64("shape", "band", F.lit(turn))).alias("hub")
-        pairs = apart.join(apart.groupBy("band").agg(hub), "band").where(
+        pairs = large.join(large.groupBy("band").agg(hub), "band").where(
             (F.col("root") != F.col("hub.root")) & alike_in_size("n", "hub.n"))
-        more = _verified(pairs.select(F.greatest("hub.shape", "shape").alias("a"), F.least("hub.shape", "shape").alias("b"))
-                         .distinct(), texts, width, percent)
+        pairs = pairs.select(F.greatest("hub.shape", "shape").alias("a"), F.least("hub.shape", "shape").alias("b")).distinct()
+        more = steps.store(_verified(pairs, texts, width, percent), f"links-{turn}")
         if more.isEmpty():
             break
         links = links.union(more)
-    apart = _apart(members, components(links))
-    roots = components(links.union(_compared(apart, texts, width, percent)))
+    roots = components(links.union(steps.store(_compared(apart, texts, width, percent), "last-links")))
+    for name in ("texts", "members"):
+        steps.remove(name)
 
     own = row.getField(doc_id)
     place = F.struct(own.isNull().alias("unnamed"), own.alias("id"), "number")  # rows without an id come last
@@ -200,7 +207,7 @@ def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         F.min("place").alias("first"), F.count("*").alias("copies"))
     shapes = shapes.join(roots.withColumnRenamed("node", "shape"), "shape", "left").where(
         "copies > 1 or root is not null").withColumn("root", F.coalesce("root", "shape"))
-    shapes = stored(shapes, "shapes")
+    shapes = steps.store(shapes, "shapes")
     groups = shapes.groupBy("root").agg(F.min("first").alias("first"))
     found = rows.join(shapes.select("shape", "root").join(groups, "root").select("shape", "first"), "shape", "left")
     found = found.withColumn("component_id", F.when(F.col("first").isNotNull(), F.col("first.id")).otherwise(own))

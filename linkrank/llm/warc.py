@@ -1,7 +1,8 @@
 """Web pages in WARC archives that hold each payload once.
 
 Only the headers (id, payload digest, size) are shuffled to find pages with the
-same payload. One of them becomes the response record; the others become revisit
+same payload; payloads go straight from the input to the archives (if more than a
+few MB of headers have copies, they are shuffled once). One of them becomes the response record; the others become revisit
 records that refer to it. The archives are written with new headers throughout
 and can be read back with revisits resolved.
 """
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.frames import as_rows
+from linkrank.llm.frames import as_rows, small_side, stored
 from linkrank.workspace import new_run_dir
 
 #: Payloads below this size are stored again: a revisit record would save nothing.
@@ -46,12 +47,13 @@ def write_archives(pages: DataFrame, path: str, *, page_id: str = "page_id", url
         F.regexp_replace(F.coalesce(row.getField(url), F.lit("about:blank")), r"[\x00-\x20]", "%20").alias("uri"),
         F.coalesce(row.getField(html), F.lit("")).alias("payload"))
     records = records.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload")})
-    originals = (records.where(F.col("size") >= least_bytes).groupBy("digest")
+    headers = stored(records.select("page_id", "digest", "size"), "headers")
+    originals = (headers.where(F.col("size") >= least_bytes).groupBy("digest")
                  .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
                  .where("copies > 1").drop("copies"))
-    records = records.join(originals, "digest", "left")
+    records = records.join(small_side(stored(originals, "originals")), "digest", "left")
     revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
-    total = records.agg(F.sum(F.when(revisit, 0).otherwise(F.col("size")) + 600)).first()[0] or 0
+    mean_bytes = 600 + (headers.agg(F.avg("size")).first()[0] or 0)  # of a record with its headers
 
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=UTF-8{LINE}Content-Length: "),
                     F.col("size").cast("string"), F.lit(LINE + LINE))
@@ -72,7 +74,7 @@ def write_archives(pages: DataFrame, path: str, *, page_id: str = "page_id", url
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in headers.items()]  # null leaves a header out
     record = F.concat(F.concat_ws(LINE, F.lit("WARC/1.1"), *lines), F.lit(LINE + LINE), F.col("block"))
     (records.withColumn("block", block).select(record.alias("value"))
-     .repartition(total // archive_bytes + 1).write.option("lineSep", LINE + LINE).text(path))
+     .write.option("lineSep", LINE + LINE).option("maxRecordsPerFile", int(archive_bytes / mean_bytes) + 1).text(path))
 
 
 def parse_archive(content: bytes) -> Iterator[tuple]:
@@ -110,13 +112,15 @@ def resolved(records: DataFrame) -> DataFrame:
     Size and digest are those of the full payload, which a revisit takes from
     the response it refers to; ``refers_to`` is that response's page.
     """
-    measured = records.withColumns({"bytes": F.octet_length("payload").cast("bigint"), "sha1": F.sha1("payload")})
-    responses = (measured.where("record_type = 'response'").dropDuplicates(["record_id"])
+    measured = stored(records.withColumns({"bytes": F.octet_length("payload").cast("bigint"), "sha1": F.sha1("payload")})
+                      .drop("payload", "uri", "digest"), "records")
+    wanted = measured.where("refers_to is not null").select(F.col("refers_to").alias("record_id")).distinct()
+    responses = (measured.where("record_type = 'response'").join(wanted, "record_id", "left_semi").dropDuplicates(["record_id"])
                  .select(F.col("record_id").alias("full"), F.col("page_id").alias("original"),
                          F.col("bytes").alias("full_bytes"), F.col("sha1").alias("full_sha1")))
-    # A response looks itself up, so that no key is shared by all records that refer to nothing.
-    measured = measured.drop("payload").withColumn("full", F.coalesce("refers_to", "record_id"))
-    return measured.join(responses, "full", "left").select(
+    # Other records look for themselves, so that they do not share one null key if this join is a shuffle.
+    measured = measured.withColumn("full", F.coalesce("refers_to", "record_id"))
+    return measured.join(small_side(stored(responses, "responses")), "full", "left").select(
         "page_id", F.coalesce("full_bytes", "bytes").alias("payload_bytes"),
         F.coalesce("full_sha1", "sha1").alias("payload_digest"), "record_type",
         F.when(F.col("refers_to").isNotNull(), F.col("original")).alias("refers_to"))
