@@ -63,13 +63,17 @@ class Model(NamedTuple):
     labels: np.ndarray
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
-        """Share of label 1 among each row's nearest neighbours, weighted by similarity."""
+        """Share of label 1 among each row's nearest neighbours, weighted by similarity.
+
+        All neighbours that are as near as the last one vote too, so their order
+        does not matter. A text without words is equally far from all of them.
+        """
         if not len(self.labels):
             return np.full(len(counts), 0.5)
-        likeness = _unit(counts @ self.projection) @ self.vectors.T
-        near = np.argpartition(-likeness, min(NEIGHBOURS, len(self.labels)) - 1, axis=1)[:, :NEIGHBOURS]
-        weights = np.maximum(np.take_along_axis(likeness, near, axis=1), 1e-6).astype(np.float64)
-        return (weights * self.labels[near]).sum(axis=1) / weights.sum(axis=1)
+        likeness = np.round(_unit(counts @ self.projection) @ self.vectors.T, 5)
+        last = -np.partition(-likeness, min(NEIGHBOURS, len(self.labels)) - 1, axis=1)[:, min(NEIGHBOURS, len(self.labels)) - 1]
+        weights = np.where(likeness >= last[:, None], np.maximum(likeness, 1e-6), 0).astype(np.float64)
+        return (weights @ self.labels) / weights.sum(axis=1)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -56,6 +56,22 @@ def _problems(given: Column, fields: Column) -> Column:
     return F.array_sort(F.concat(F.array_compact(F.transform(fields, wrong)), unknown))
 
 
+#: The strings, numbers and other parts of JSON text.
+JSON_PARTS = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
+
+
+def with_plain_numbers(json: Column) -> Column:
+    """``json`` with equal numbers written alike: whole ones below 10^21 as plain digits, others as doubles are."""
+    def written(part: Column) -> Column:
+        value = part.try_cast("double")
+        whole = (value == F.round(value)) & (F.abs(value) < 1e21)
+        number = F.when(whole, value.try_cast("decimal(38,0)").cast("string")).otherwise(value.cast("string"))
+        return F.when(part.rlike("^-?[0-9]+[.eE]"), number).otherwise(part)
+
+    parts = F.regexp_extract_all(json, F.lit(JSON_PARTS), F.lit(0))
+    return F.when(json.rlike("[0-9][.eE]"), F.array_join(F.transform(parts, written), "")).otherwise(json)
+
+
 def _message(**parts: Column) -> Column:
     return F.to_json(F.struct(*(parts[name].alias(name) for name in sorted(parts))))
 
@@ -77,7 +93,7 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     ``calls`` hold ``conv_id, call_id, after, name, arguments`` (JSON text),
     ``results`` ``conv_id, call_id, content`` and ``tools`` one row per field:
     ``name, field, type, required``. ``problems`` is empty for a valid call.
-    ``message`` is JSON with sorted keys and no spaces. Repeated calls each give
+    ``message`` is JSON with sorted keys, no spaces and one way to write equal numbers. Repeated calls each give
     a row; of several results of a call the smallest counts. Calls without an id
     have step 0 and no result. Other columns are ignored.
 
@@ -98,6 +114,7 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
                 .otherwise(_problems(F.col("map"), F.col("fields"))))
     circle = F.when(known & F.col("step").isNull(), F.array(F.lit("circular"))).otherwise(F.array().cast("array<string>"))
     message = _message(arguments=F.col("given"), id=F.col("call_id"), name=F.col("name"), result=F.col("content"))
+    message = with_plain_numbers(message)
     found = parsed.select(*KEY, F.when(known, F.col("step")).otherwise(0).alias("step"),
                          F.concat(problems, circle).alias("problems"),
                          F.coalesce("answered", F.lit(False)).alias("answered"), message.alias("message"))

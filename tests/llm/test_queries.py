@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from linkrank.llm import jobs
+from linkrank.llm import jobs, neighbour_votes, tool_calls
 
 
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
@@ -24,3 +26,24 @@ def test_archived_pages(spark, data_root, table):
         expected.append((page_id, len(payload), digest, *(("response", -1) if page_id == original else ("revisit", original))))
     found = jobs.archived_pages(spark, f"{data_root}/{table}").fillna(-1, ["refers_to"])
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_equal_numbers_are_written_alike(spark):
+    texts = [(1, '{"a":1e2,"b":[100.0,-0.50],"c":"1e2 \\" 3.0"}'), (2, '{"a":100,"b":[100,-0.5],"c":"1e2 \\" 3.0"}'),
+             (3, '{"a":1.0E7,"b":2.5e-9}'), (4, '{"a":10000000,"b":0.0000000025}')]
+    rows = spark.createDataFrame(texts, "id int, json string").select("id", tool_calls.with_plain_numbers(F.col("json")).alias("json"))
+    found = {row.id: row.json for row in rows.collect()}
+    assert found[1] == found[2] == '{"a":100,"b":[100,-0.5],"c":"1e2 \\" 3.0"}'
+    assert found[3] == found[4]
+
+
+def test_votes_do_not_depend_on_the_order_of_neighbours():
+    pick = np.random.default_rng(3)
+    vectors, labels = np.repeat(np.eye(4, dtype=np.float32), 30, axis=0), pick.integers(0, 2, 120).astype(float)
+    counts = np.vstack([np.zeros(4), np.eye(4)[0], pick.random(4)]).astype(np.float32)
+    results = []
+    for order in (np.arange(120), pick.permutation(120)):
+        model = neighbour_votes.Model(np.eye(4, dtype=np.float32), vectors[order], labels[order])
+        results.append(model.scores(counts))
+    assert np.allclose(*results, rtol=0, atol=1e-12)
+    assert np.isclose(results[0][0], labels.mean()) and np.isclose(results[0][1], labels[:30].mean())
