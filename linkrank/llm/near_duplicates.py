@@ -11,10 +11,15 @@ the smallest set among the first ones of its bands. In bands with many members i
 different groups, everything is also compared with members chosen at random, which
 joins large groups in a few rounds. Bands whose members are still in different
 groups are then compared in full, those with the same members only once.
+
+A set is known by the number of its first row. Bands are handled in a few passes,
+so that the files which a pass shuffles are gone before the next one starts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -32,6 +37,8 @@ BANDS, ROWS = 32, 6
 STAR_ROUNDS, FEW = 2, 16
 #: Members of a band in one block of the full comparison, and their shingles, on average at most.
 BLOCK, BLOCK_SHINGLES = 256, 250_000
+#: Passes over the bands: in the search for bands with several members, and in the full comparison.
+SEARCHES, COMPARISONS = 4, 2
 SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32) * np.uint32(0x9E3779B1)
 
 
@@ -87,13 +94,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
             out.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pd.Series(out, dtype=bool)
 
-    sides = [texts.select(F.col("shape").alias(name), F.col("text").alias(f"text_{name}")) for name in ("a", "b")]
+    sides = [texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}")) for name in ("a", "b")]
     both = pairs.join(sides[1], "b").join(sides[0], "a")
     return both.where(similar("text_a", "text_b")).select("a", "b")
 
 
 def _links_between(group: pd.DataFrame, width: int, percent: int) -> pd.DataFrame:
-    """One link for each two roots that any of the group's texts link."""
+    """One link for each two roots that any text of block ``x`` and any of block ``y`` link."""
+    left, right = (np.flatnonzero(group["own"] == group[block].iloc[0]) for block in ("x", "y"))
+    if not len(left) or not len(right):
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     sets = [shingle_hashes(text, width) for text in group["text"]]
     sizes = np.array([len(x) for x in sets])
     owners = np.repeat(np.arange(len(sets)), sizes)
@@ -101,17 +111,19 @@ def _links_between(group: pd.DataFrame, width: int, percent: int) -> pd.DataFram
     order = np.argsort(codes, kind="stable")
     order = order[uses[codes[order]] > 1]
     columns = np.cumsum(np.diff(codes[order], prepend=-1) > 0) - 1
-    shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)
     for at in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
         part = slice(*np.searchsorted(columns, [at, at + 4096]))
         holds = np.zeros((len(sets), 4096), dtype=np.float32)
         holds[owners[order[part]], columns[part] - at] = 1
-        shared += holds @ holds.T
+        shared += holds[left] @ holds[right].T
     _, roots = np.unique(group["root"].to_numpy(), return_inverse=True)
-    a, b = np.nonzero((100 * shared >= percent * (sizes[:, None] + sizes - shared)) & (roots[:, None] < roots))
-    _, first = np.unique(roots[a] * len(sets) + roots[b], return_index=True)
-    shapes = group["shape"].to_numpy()
-    return pd.DataFrame({"a": shapes[a[first]], "b": shapes[b[first]]})
+    alike = 100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared)
+    a, b = np.nonzero(alike & (roots[left][:, None] != roots[right]))
+    a, b = left[a], right[b]
+    _, first = np.unique(np.minimum(roots[a], roots[b]) * len(sets) + np.maximum(roots[a], roots[b]), return_index=True)
+    nodes = group["node"].to_numpy()
+    return pd.DataFrame({"a": nodes[a[first]], "b": nodes[b[first]]})
 
 
 def _compared(apart: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -127,29 +139,40 @@ def _compared(apart: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     main = F.ceil("main.n").cast("int")
     rest = F.greatest(F.ceil(F.col("n") - F.col("main.n")), F.lit(1)).cast("int")
     blocks = sizes.select("band", F.col("main.root").alias("main_root"), main.alias("main"), rest.alias("rest"))
-    in_main, draw = F.col("root") == F.col("main_root"), F.xxhash64("shape")
+    in_main, draw = F.col("root") == F.col("main_root"), F.xxhash64("node")
     own = F.when(in_main, F.col("rest") + F.pmod(draw, "main")).otherwise(F.pmod(draw, "rest")).cast("int")
     last = F.when(in_main, F.col("rest")).otherwise(F.col("rest") + F.col("main")) - 1
     dealt = apart.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
     dealt = dealt.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
-    groups = dealt.select("band", "x", "y", "shape", "root").join(texts, "shape").groupBy("band", "x", "y")
-    return groups.applyInPandas(lambda group: _links_between(group, width, percent), "a binary, b binary")
+    groups = dealt.select("band", "x", "y", "own", "node", "root").join(texts, "node").groupBy("band", "x", "y")
+    return groups.applyInPandas(lambda group: _links_between(group, width, percent), "a bigint, b bigint")
 
 
 def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """``band, shape, n, root, size`` of the bands whose members are not all in one group yet.
+    """``band, node, n, root, size`` of the bands whose members are not all in one group yet.
 
     Of bands with the same members only one stays.
     """
-    grouped = members.join(roots.withColumnRenamed("node", "shape"), "shape", "left").select(
-        "band", "shape", "n", F.coalesce("root", "shape").alias("root"))
-    together = [F.bit_xor(F.xxhash64("shape", F.lit(seed))).alias(f"members_{seed}") for seed in (0, 1)]
+    grouped = members.join(roots, "node", "left").select("band", "node", "n", F.coalesce("root", "node").alias("root"))
+    together = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"members_{seed}") for seed in (0, 1)]
     mixed_bands = grouped.groupBy("band").agg(
         F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size"), *together).where("x <> y")
     chosen = mixed_bands.groupBy("size", "members_0", "members_1").agg(F.min("band").alias("band"))
     return grouped.join(chosen.select("band", "size"), "band")
 
 
+def _members(filled: DataFrame, steps: StepTables) -> DataFrame:
+    """``band, node, n, hub`` of each set in each band that it shares with others; ``hub`` is the band's first set."""
+    found, width = [], BANDS // SEARCHES
+    for turn in range(SEARCHES):
+        part = F.struct("number", "n", F.slice("bands", turn * width + 1, width).alias("bands"))
+        sets = filled.groupBy("shape").agg(F.min(part).alias("set"))
+        members = sets.select(F.col("set.number").alias("node"), "set.n", F.explode("set.bands").alias("band"))
+        hubs = members.groupBy("band").agg(F.min(F.struct("node", "n")).alias("hub"), F.count("*").alias("size"))
+        found.append(steps.store(members.join(hubs.where("size > 1").drop("size"), "band"), f"members-{turn}"))
+    return reduce(DataFrame.union, found)
+
+
 def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 5,
                    percent: int = 80) -> DataFrame:
     """``docs`` with ``n_shingles``, ``component_id``, ``kept`` and ``chosen``.
@@ -166,20 +189,17 @@ def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     rows = as_rows(docs).withColumn("signed", _signed(row.getField(text), width))
     rows = steps.store(rows.select("row", "signed.*", F.monotonically_increasing_id().alias("number")), "signed")
     filled = rows.where("n > 0")
-    members = (filled.select("shape", "n", "bands").dropDuplicates(["shape"])
-               .select("shape", "n", F.explode("bands").alias("band")))
-    hubs = members.groupBy("band").agg(F.min(F.struct("shape", "n")).alias("hub"), F.count("*").alias("size"))
-    members = steps.store(members.join(hubs.where("size > 1").drop("size"), "band"), "members")
-    wanted = small_side(steps.store(members.select("shape").distinct(), "shapes-in-bands"))
-    texts = steps.store(filled.select("shape", F.coalesce(row.getField(text), F.lit("")).alias("text"))
-                        .join(wanted, "shape", "left_semi").dropDuplicates(["shape"]), "texts")
-    steps.remove("shapes-in-bands")
+    members = _members(filled, steps)
+    wanted = small_side(steps.store(members.select("node").distinct(), "nodes-in-bands"))
+    texts = steps.store(filled.select(F.col("number").alias("node"), F.coalesce(row.getField(text), F.lit("")).alias("text"))
+                        .join(wanted, "node", "left_semi"), "texts")
+    steps.remove("nodes-in-bands")
 
     def alike_in_size(a: str, b: str) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    first = members.where((F.col("shape") != F.col("hub.shape")) & alike_in_size("n", "hub.n"))
-    first = first.groupBy(F.col("shape").alias("b")).agg(F.min("hub.shape").alias("a"))
+    first = members.where((F.col("node") != F.col("hub.node")) & alike_in_size("n", "hub.n"))
+    first = first.groupBy(F.col("node").alias("b")).agg(F.min("hub.node").alias("a"))
     links = steps.store(_verified(first, texts, width, percent), "links")
     members = members.drop("hub")
     for turn in range(STAR_ROUNDS + 1):
@@ -189,24 +209,28 @@ def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         large = apart.where(F.col("size") > FEW)
         if turn == STAR_ROUNDS or large.isEmpty():
             break
-        hub = F.min_by(F.struct("shape", "root", "n"), F.xxhash64("shape", "band", F.lit(turn))).alias("hub")
+        hub = F.min_by(F.struct("node", "root", "n"), F.xxhash64("node", "band", F.lit(turn))).alias("hub")
         pairs = large.join(large.groupBy("band").agg(hub), "band").where(
             (F.col("root") != F.col("hub.root")) & alike_in_size("n", "hub.n"))
-        pairs = pairs.select(F.greatest("hub.shape", "shape").alias("a"), F.least("hub.shape", "shape").alias("b")).distinct()
+        pairs = pairs.select(F.greatest("hub.node", "node").alias("a"), F.least("hub.node", "node").alias("b")).distinct()
         more = steps.store(_verified(pairs, texts, width, percent), f"links-{turn}")
         if more.isEmpty():
             break
         links = links.union(more)
-    roots = components(links.union(steps.store(_compared(apart, texts, width, percent), "last-links")))
-    for name in ("texts", "members"):
+    for turn in range(COMPARISONS):
+        left = apart.where(F.pmod("band", F.lit(COMPARISONS)) == turn).select("band", "node", "n")
+        left = steps.store(_apart(left, components(links)), f"left-{turn}")
+        links = links.union(steps.store(_compared(left, texts, width, percent), f"last-links-{turn}"))
+    roots = components(links)
+    for name in ("texts", *(f"members-{turn}" for turn in range(SEARCHES))):
         steps.remove(name)
 
     own = row.getField(doc_id)
     place = F.struct(own.isNull().alias("unnamed"), own.alias("id"), "number")  # rows without an id come last
     shapes = filled.select("shape", place.alias("place")).groupBy("shape").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"))
-    shapes = shapes.join(roots.withColumnRenamed("node", "shape"), "shape", "left").where(
-        "copies > 1 or root is not null").withColumn("root", F.coalesce("root", "shape"))
+        F.min("place").alias("first"), F.min("place.number").alias("node"), F.count("*").alias("copies"))
+    shapes = shapes.join(roots, "node", "left").where("copies > 1 or root is not null").withColumn(
+        "root", F.coalesce("root", "node"))
     shapes = steps.store(shapes, "shapes")
     groups = shapes.groupBy("root").agg(F.min("first").alias("first"))
     found = rows.join(shapes.select("shape", "root").join(groups, "root").select("shape", "first"), "shape", "left")
