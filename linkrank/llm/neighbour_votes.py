@@ -82,9 +82,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def fit(labelled: DataFrame, *, text: str = "text", label: str = "label", sample: int = SAMPLE) -> Model:
     """Fit the projection to ``labelled``, which must have at most ``sample`` rows; rows without a label are left out."""
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")  # as bytes, a row takes a few KB on the way to the driver and there
     def counted(texts: pd.Series) -> pd.Series:
-        return texts.map(term_counts)
+        return texts.map(lambda x: term_counts(x).tobytes())
 
     rows = labelled.where(F.col(label).isNotNull()).select(
         F.col(label).cast("double").alias("label"), counted(F.coalesce(text, F.lit(""))).alias("counts"))
@@ -93,9 +93,9 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "label", sample
         raise ValueError(f"fit to at most {sample} labelled documents")
     if found.empty:
         return Model(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
-    counts = np.stack(found["counts"]).astype(np.float32)
+    counts = np.frombuffer(b"".join(found["counts"]), np.float32).reshape(len(found), TERMS)
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    _, directions = np.linalg.eigh((counts * rarity).T @ (counts * rarity))
+    _, directions = np.linalg.eigh((counts.T @ counts) * rarity[:, None] * rarity)
     projection = (rarity[:, None] * directions[:, ::-1][:, :DIMENSIONS]).astype(np.float32)
     return Model(projection, _unit(counts @ projection), found["label"].to_numpy())
 
