@@ -15,6 +15,7 @@ from linkrank.llm import (host_rules, mixing, near_duplicates, neighbour_votes,
                           token_counts, vector_codes, warc, whitening, word_ids)
 from linkrank.llm.frames import small_side, stored
 from linkrank.sources.tables import read_table
+from linkrank.workspace import new_run_dir
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,14 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find secrets in every document: counts by kind, and all spans as ``kind:start:end``."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    """Find secrets in every document: counts by kind, and all spans as ``kind:start:end``.
+
+    The documents come in two deliveries, those in English first. Both use one
+    ledger, so contents that the first one holds are not scanned again.
+    """
+    docs, ledger = read_table(spark, data_dir, "documents"), new_run_dir(spark, "secret-ledger")
+    first = F.col("lang").eqNullSafe("en")
+    deliveries = [docs.where(part).select("doc_id", "text") for part in (first, ~first)]
     found = F.col("findings")
     base = F.filter(found, lambda finding: finding["place"] < 3)
 
@@ -58,7 +65,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(name: str) -> Column:
         return F.size(F.filter(found, lambda finding: kind(finding) == name)).cast("bigint")
 
-    return secret_scan.scan(docs).select(
+    scanned = [secret_scan.scan(delivery, ledger=ledger) for delivery in deliveries]
+    return scanned[0].union(scanned[1]).select(
         "doc_id", *(count(name).alias(f"n_{name}") for name in ("assign", "access", "hex")),
         F.sha2(listed(base), 256).alias("base_sha256"), listed(found).alias("spans"))
 

@@ -8,6 +8,7 @@ joins the findings back to all files that hold the content.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -49,26 +50,56 @@ RULES = (
     Rule("private_key", PRIVATE_KEY, 1, 1, version=2),
     Rule("forge_token", r"\b(gh[pousr]_[A-Za-z0-9]{36})\b", 1, 40),
 )
+#: Matches in one text that are handled together.
+RUN = 256
 FINDINGS = "array<struct<start:int,place:int,end:int,rule:string>>"
 LEDGER = f"blob binary, scanned array<string>, findings {FINDINGS}"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` and its inner functions use it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _in_runs(items: Column, reach: Callable[[Column, Column], Column], work: Callable[[Column, Column], Column]) -> Column:
+    """``work(run, at)`` for each run of :data:`RUN` items; ``at`` is where the items before the run end.
+
+    ``reach(at, item)`` is where an item ends. Arrays and strings that grow item
+    by item are copied each time, so they may only grow within a run.
+    """
+    def of_runs(runs: Column) -> Column:
+        def next_start(starts: Column, run: Column) -> Column:
+            return F.concat(starts, F.array(F.aggregate(run, F.element_at(starts, -1), reach)))
+
+        starts = F.aggregate(runs, F.array(F.lit(0)), next_start)
+        return F.filter(F.zip_with(runs, starts, lambda run, at: F.when(run.isNotNull(), work(run, at))), F.isnotnull)
+
+    def cut(all_items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(all_items) - 1) / RUN).cast("int"))
+        return _let(F.transform(numbers, lambda i: F.slice(all_items, i * RUN + 1, F.lit(RUN))), of_runs)
+
+    return _let(items, cut)
+
+
 def _spans(text: Column, rule: Rule, place: int) -> Column:
     """Findings of one rule: start and end in code points, leftmost matches first."""
     pattern = F.lit(rule.pattern)
-    parts = F.arrays_zip(
-        F.split(text, rule.pattern).alias("before"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
     none = F.array().cast(FINDINGS)
+    parts = F.transform(F.arrays_zip(
+        F.split(text, rule.pattern).alias("before"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value")), lambda part: F.struct(
+            F.length(part["before"]).alias("gap"), F.coalesce(F.length(part["match"]), F.lit(0)).alias("size"),
+            F.coalesce(F.length(part["value"]) >= rule.least, F.lit(False)).alias("counts")))
 
     def add(so_far: Column, part: Column) -> Column:
-        start = so_far["at"] + F.length(part["before"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
+        start = so_far["at"] + part["gap"]
+        end = start + part["size"]
         found = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.key).alias("rule"))
-        spans = F.when(F.length(part["value"]) >= rule.least, F.concat(so_far["spans"], F.array(found)))
-        return F.struct(end.alias("at"), F.coalesce(spans, so_far["spans"]).alias("spans"))
+        spans = F.when(part["counts"], F.concat(so_far["spans"], F.array(found))).otherwise(so_far["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+    found = F.flatten(_in_runs(parts, lambda at, part: at + part["gap"] + part["size"], lambda run, at: F.aggregate(
+        run, F.struct(at.alias("at"), none.alias("spans")), add)["spans"]))
     return F.when(F.regexp_like(text, pattern), found).otherwise(none)
 
 
@@ -111,12 +142,20 @@ def scan(files: DataFrame, *, text: str = "text", rules: tuple[Rule, ...] = RULE
 
 def redacted(text: Column, findings: Column, mark: str = "[REDACTED]") -> Column:
     """``text`` with every finding replaced by ``mark``; findings that overlap share one."""
-    def cut(so_far: Column, finding: Column) -> Column:
-        gap = finding["start"] - so_far["at"]
-        more = F.when(gap >= 0, F.concat(so_far["text"], F.substr(text, so_far["at"] + 1, gap), F.lit(mark)))
-        more = more.otherwise(so_far["text"])
-        return F.struct(more.alias("text"), F.greatest(so_far["at"], finding["end"]).alias("at"))
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    whole = F.aggregate(findings, start, cut, lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)))
-    return F.when(F.size(findings) > 0, whole).otherwise(text)
+    def reach(at: Column, finding: Column) -> Column:
+        return F.greatest(at, finding["end"])
+
+    def cut(run: Column, first: Column) -> Column:
+        def with_piece(piece: Column) -> Column:
+            def add(so_far: Column, finding: Column) -> Column:
+                gap = finding["start"] - so_far["at"]
+                more = F.concat(so_far["text"], F.substr(piece, so_far["at"] - first + 1, gap), F.lit(mark))
+                return F.struct(F.when(gap >= 0, more).otherwise(so_far["text"]).alias("text"),
+                                reach(so_far["at"], finding).alias("at"))
+
+            return F.aggregate(run, F.struct(F.lit("").alias("text"), first.alias("at")), add)["text"]
+
+        return _let(F.substr(text, first + 1, F.aggregate(run, first, reach) - first), with_piece)
+
+    rest = F.substr(text, F.aggregate(findings, F.lit(0), reach) + 1)
+    return F.when(F.size(findings) > 0, F.concat(F.array_join(_in_runs(findings, reach, cut), ""), rest)).otherwise(text)
