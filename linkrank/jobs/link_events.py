@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from linkrank.functions.events import utc_hour
 from linkrank.jobs.common import ITERATIONS, crawled_edges, rank_edges
 from linkrank.jobs.edge_ranking import EDGE_TABLE_RANK_SQL
-from linkrank.operators.events import copies_by_day, dedup_events, edge_copies, merge_events
+from linkrank.operators.events import (copies_after_changes, copies_by_day, dedup_events, edge_copies, link_periods,
+                                       merge_events)
 from linkrank.plans.graph import graph_from_edges
 from linkrank.plans.graph_sets import rank_graph_set
 from linkrank.plans.rank_sql import EDGE_SETUP, unrolled_rank_sql
@@ -94,6 +95,35 @@ m AS (SELECT coalesce(b.src, c.src) AS src, coalesce(b.dst, c.dst) AS dst,
 SELECT src, dst, copies::BIGINT AS copies FROM m WHERE copies > 0"""
 
 
+def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history of every link as periods with the same number of copies.
+
+    The graph at a time is the rows that began by then (or hold from the start)
+    and end later (or still hold).
+    """
+    run_dir = new_run_dir(spark, "link_history")
+    start = edge_copies(read_table(spark, data_dir, "link_edges"))
+    copies_after_changes(start, _events(spark, data_dir)).write.parquet(f"{run_dir}/changes")
+    link_periods(start, spark.read.parquet(f"{run_dir}/changes")).write.parquet(f"{run_dir}/history")
+    return spark.read.parquet(f"{run_dir}/history")
+
+
+LINK_HISTORY_SQL = f"""
+WITH ev AS {_DEDUP_SQL},
+base AS (SELECT src, dst, count(*) AS start FROM link_edges WHERE dst IS NOT NULL GROUP BY ALL),
+runs AS (SELECT src, dst, event_time, event_id, sum(CASE WHEN action = 'add' THEN 1 ELSE -1 END) OVER
+           (PARTITION BY src, dst ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING) AS run FROM ev),
+lows AS (SELECT *, min(run) OVER (PARTITION BY src, dst ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING) AS low FROM runs),
+instants AS (SELECT src, dst, event_time, arg_max(run, event_id) AS run, arg_max(low, event_id) AS low FROM lows GROUP BY ALL),
+states AS (SELECT src, dst, event_time AS valid_from, run - least(-coalesce(start, 0), low) AS copies
+           FROM instants LEFT JOIN base USING (src, dst)
+           UNION ALL SELECT src, dst, NULL, start FROM base),
+changes AS (SELECT * FROM states QUALIFY copies <> coalesce(lag(copies) OVER
+              (PARTITION BY src, dst ORDER BY valid_from NULLS FIRST), 0)),
+periods AS (SELECT *, lead(valid_from) OVER (PARTITION BY src, dst ORDER BY valid_from NULLS FIRST) AS valid_to FROM changes)
+SELECT src, dst, valid_from, valid_to, copies::BIGINT AS copies FROM periods WHERE copies > 0"""
+
+
 def rank_after_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rounds over the current link graph (the snapshot with the change log applied)."""
     run = rank_edges(spark, current_edges(spark, data_dir), ITERATIONS, "rank_after_link_events",

@@ -98,3 +98,49 @@ def merge_events(copies: DataFrame, events: DataFrame) -> DataFrame:
         (F.coalesce("total", F.lit(0)) - F.least(-F.coalesce("start", F.lit(0)),
                                                  F.coalesce("low", F.lit(0)))).alias("copies"))
     return merged.where(F.col("copies") > 0).select("src", "dst", F.col("copies").cast("long"))
+
+
+def copies_after_changes(copies: DataFrame, events: DataFrame) -> DataFrame:
+    """``src, dst, hour, event_time, copies``: each change of a link's number of copies, with the number after it.
+
+    Of several events at one instant only the state after the last one shows.
+    States are worked out hour by hour, from the summary of the hours before, so
+    that a pair with a huge number of changes is spread over many tasks.
+    """
+    pair, hourly = ["src", "dst"], ["src", "dst", "hour"]
+    by_hour = Window.partitionBy(*pair).orderBy("hour")
+    before = hourly_summaries(events).select(*hourly, F.lag("total", 1, 0).over(by_hour).alias("total"),
+                                             F.lag("low", 1, 0).over(by_hour).alias("low"))
+    before = before.join(copies.select(*pair, F.col("copies").alias("start")), pair, "left")
+    before = before.withColumn("floor", F.least(-F.coalesce("start", F.lit(0)), "low")).drop("start", "low")
+
+    in_order = Window.partitionBy(*hourly).orderBy("event_time", "event_id")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = events.withColumns({"hour": utc_hour("event_time"), "step": F.when(F.col("action") == "add", 1).otherwise(-1)})
+    steps = steps.select(*hourly, "event_time", "event_id", F.sum("step").over(upto).alias("run"),
+                         F.lead("event_time").over(in_order).alias("next"))
+    steps = steps.withColumn("lowest", F.min("run").over(upto)).where(~F.col("next").eqNullSafe(F.col("event_time")))
+    after = steps.join(before, hourly).withColumn(
+        "copies", F.col("total") + F.col("run") - F.least("floor", F.col("total") + F.col("lowest")))
+    previous = F.coalesce(F.lag("copies").over(in_order), F.col("total") - F.col("floor"))
+    return after.withColumn("previous", previous).where("copies <> previous").select(
+        *hourly, "event_time", F.col("copies").cast("long").alias("copies"))
+
+
+def link_periods(copies: DataFrame, changes: DataFrame) -> DataFrame:
+    """``src, dst, valid_from, valid_to, copies``: the periods in which a link stood with the same number of copies.
+
+    ``copies`` holds the links before all changes, ``changes`` comes from
+    :func:`copies_after_changes` and should be a stored table, as it is read
+    several times. A period without a known start or end has null there.
+    """
+    pair, hourly = ["src", "dst"], ["src", "dst", "hour"]
+    firsts = changes.groupBy(*hourly).agg(F.min("event_time").alias("first"))
+    later = firsts.select(*hourly, F.lead("first").over(Window.partitionBy(*pair).orderBy("hour")).alias("later"))
+    following = F.lead("event_time").over(Window.partitionBy(*hourly).orderBy("event_time"))
+    changed = changes.withColumn("following", following).join(later, hourly).where("copies > 0").select(
+        *pair, F.col("event_time").alias("valid_from"), F.coalesce("following", "later").alias("valid_to"), "copies")
+    ends = firsts.groupBy(*pair).agg(F.min("first").alias("valid_to"))
+    initial = copies.join(ends, pair, "left").select(
+        *pair, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to", "copies")
+    return initial.unionByName(changed)

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.jobs import link_events as le
-from linkrank.operators.events import copies_by_day, dedup_events, edge_copies, merge_events
+from linkrank.operators.events import (copies_after_changes, copies_by_day, dedup_events, edge_copies, link_periods,
+                                       merge_events)
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
 CASES = [
     ("hourly_link_changes", le.hourly_link_changes, le.HOURLY_LINK_CHANGES_SQL, ["hour"]),
     ("merge_link_events", le.merge_link_events, le.MERGE_LINK_EVENTS_SQL, ["src", "dst"]),
+    ("link_history", le.link_history, le.LINK_HISTORY_SQL, ["src", "dst", "valid_from"]),
     ("daily_link_ranks", le.daily_link_ranks, le.DAILY_LINK_RANKS_SQL, ["day", "id"]),
     ("rank_after_link_events", le.rank_after_link_events, le.RANK_AFTER_LINK_EVENTS_SQL, ["id"]),
 ]
@@ -71,3 +75,24 @@ def test_merge_matches_brute_force_fold(spark):
         by_day.setdefault(row.day, {})[row.src, row.dst] = row.copies
     assert by_day == {day: _fold(start, [event for event in kept if event[0].date() <= day])
                       for day in (t0.date(), t0.date() + dt.timedelta(days=1))}
+
+
+def test_link_periods_follow_every_event(spark):
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    pick = random.Random(4)
+    events = [(i, start + dt.timedelta(minutes=20 * pick.randrange(30)), pick.randrange(2), 7, pick.choice(["add", "remove", "remove"]))
+              for i in range(120)]
+    copies = {(0, 7): 2, (5, 5): 1}
+    log = spark.createDataFrame(events, "event_id int, event_time timestamp, src long, dst long, action string")
+    before = spark.createDataFrame([(*pair, n) for pair, n in copies.items()], "src long, dst long, copies long")
+    found = link_periods(before, copies_after_changes(before, log).cache()).select(
+        "src", "dst", *(F.unix_timestamp(name).alias(name) for name in ("valid_from", "valid_to")), "copies").collect()
+    for minute in range(-10, 620, 10):
+        at = start + dt.timedelta(minutes=minute)
+        standing = [(row.src, row.dst, row.copies) for row in found if (row.valid_from is None or row.valid_from <= at.timestamp())
+                    and (row.valid_to is None or row.valid_to > at.timestamp())]
+        now = _fold(copies, [(time, i, src, dst, action) for i, time, src, dst, action in events if time <= at])
+        assert sorted(standing) == sorted((*pair, n) for pair, n in now.items() if n)
+    for row in found:
+        assert not any(other.valid_from == row.valid_to and other.copies == row.copies for other in found
+                       if row.valid_to and (other.src, other.dst) == (row.src, row.dst))
