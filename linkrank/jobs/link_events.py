@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from linkrank.functions.events import utc_hour
 from linkrank.jobs.common import ITERATIONS, crawled_edges, rank_edges
 from linkrank.jobs.edge_ranking import EDGE_TABLE_RANK_SQL
-from linkrank.operators.events import (copies_after_changes, copies_by_day, dedup_events, edge_copies, link_periods,
+from linkrank.operators.events import (copies_after_changes, daily_copies, dedup_events, edge_copies, link_periods,
                                        merge_events)
-from linkrank.plans.graph import graph_from_edges
-from linkrank.plans.graph_sets import rank_graph_set
 from linkrank.plans.rank_sql import EDGE_SETUP, unrolled_rank_sql
+from linkrank.plans.snapshots import rank_snapshots
 from linkrank.sources.tables import read_table
 from linkrank.streaming.batches import committed_batches, write_batch
 from linkrank.workspace import new_run_dir
@@ -142,13 +141,12 @@ RANK_AFTER_LINK_EVENTS_SQL = unrolled_rank_sql(_AFTER_SETUP, ITERATIONS, "SELECT
 def daily_link_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank history of every page: ``day, id, rank`` for the link graph at the end of each day of the change log.
 
-    The graphs of all days are ranked together, each over its own pages.
+    The graphs of several days are ranked together, each over its own pages.
     """
-    run_dir = new_run_dir(spark, "daily_link_ranks")
-    links = copies_by_day(edge_copies(read_table(spark, data_dir, "link_edges")), _events(spark, data_dir))
-    links.withColumnRenamed("day", "graph").write.parquet(f"{run_dir}/days")
-    graphs = graph_from_edges(spark.read.parquet(f"{run_dir}/days"), copies="copies")
-    return rank_graph_set(spark, graphs, ITERATIONS, f"{run_dir}/run").ranks().withColumnRenamed("graph", "day")
+    links, days = daily_copies(edge_copies(read_table(spark, data_dir, "link_edges")), _events(spark, data_dir))
+    ranks = rank_snapshots(links, len(days), ITERATIONS)
+    day = F.get(F.array(*map(F.lit, days)).cast("array<date>"), F.col("snapshot"))
+    return ranks.select(day.alias("day"), "id", "rank")
 
 
 def _daily_sql() -> str:

@@ -41,26 +41,3 @@ def with_results(df: DataFrame, *results: str) -> DataFrame:
     taken = {name.lower() for name in results}
     kept = [name for name in df.schema["row"].dataType.names if name.lower() not in taken]
     return df.select(*(F.col("row").getField(name).alias(name) for name in kept), *results)
-
-
-class StepTables:
-    """Tables between the steps of one run, in a new folder; each can be removed once no later step reads it."""
-
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark, self.folder = spark, new_run_dir(spark, name)
-
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as the new table ``name`` and read it back, like :func:`stored`.
-
-        Then let Spark remove the shuffle files of finished steps. It deletes these
-        once its driver has collected the objects behind them, which may otherwise
-        take as long as the whole run.
-        """
-        df.write.parquet(f"{self.folder}/{name}", compression="zstd")
-        self.spark._jvm.System.gc()
-        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
-
-    def remove(self, name: str) -> None:
-        """Remove the table ``name`` of this run."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder, name)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from linkrank.llm.components import components
-from linkrank.llm.frames import StepTables, as_rows, small_side, with_results
+from linkrank.llm.frames import as_rows, small_side, with_results
 from linkrank.llm.shingles import mixed, shingle_hashes
+from linkrank.workspace import StepTables
 
 #: Two documents of similarity 0.8 share no band with a probability of 6 in 100,000.
 BANDS, ROWS = 32, 6

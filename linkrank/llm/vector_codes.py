@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.frames import StepTables
 from linkrank.llm.vectors import as_lists, as_matrix, complete, whole_numbers
+from linkrank.workspace import StepTables
 
 PARTS, ENTRIES, ROUNDS, SCALE = 8, 16, 6, 4096
 #: No distance or bound is larger.

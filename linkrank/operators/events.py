@@ -6,6 +6,8 @@ arrive late; ``action`` may carry stray case and spaces.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -58,48 +60,68 @@ def hourly_summaries(events: DataFrame) -> DataFrame:
     return sums.select("src", "dst", "hour", "total", F.min("low").over(upto).alias("low"))
 
 
-def copies_by_day(copies: DataFrame, events: DataFrame) -> DataFrame:
-    """``day, src, dst, copies``: the links as they stood at the end of each UTC day of the events, first to last.
+def daily_copies(copies: DataFrame, events: DataFrame) -> tuple[DataFrame, list[date]]:
+    """``src, dst, copies`` with an array of the copies at the end of each UTC day of the events, first to last, and these days.
 
     ``copies`` holds the links before all events. An event counts on the day that
     it happened, however late it arrived; a link lasts over the days without
     changes to it. See :func:`merge_events` for what an event does.
     """
     first, latest = events.agg(F.min(utc_date("event_time")), F.max(utc_date("event_time"))).first()
+    days = [] if first is None else [first + timedelta(days=i) for i in range((latest - first).days + 1)]
     last = hourly_summaries(events).withColumn("day", utc_date("hour")).groupBy("src", "dst", "day").agg(
         F.max_by(F.struct("total", "low"), "hour").alias("upto"))
     before = copies.select("src", "dst", F.col("copies").alias("start")).join(
         last.groupBy("src", "dst").agg(F.sort_array(F.collect_list(F.struct("day", "upto"))).alias("changes")), ["src", "dst"], "full")
     start = F.coalesce("start", F.lit(0))
 
-    def standing(day: Column) -> Column:
+    def standing(day: date) -> Column:
         """Copies at the end of ``day``: what the last day with changes until then left, or the start."""
-        until = F.filter("changes", lambda change: change["day"] <= day)
+        until = F.filter("changes", lambda change: change["day"] <= F.lit(day))
         upto = F.get(until, F.size(until) - 1)["upto"]
-        return F.coalesce(upto["total"] - F.least(-start, upto["low"]), start)
+        return F.coalesce(upto["total"] - F.least(-start, upto["low"]), start).cast("long")
 
-    days = [F.lit(day).cast("date") for day in (first, latest)]
-    every = before.where(F.lit(first is not None)).withColumn("day", F.explode(F.sequence(*days)))
-    return every.select("day", "src", "dst", standing(F.col("day")).cast("long").alias("copies")).where("copies > 0")
+    unchanged = F.array_repeat(start.cast("long"), len(days))
+    each = F.when(F.col("changes").isNull(), unchanged).otherwise(F.array(*map(standing, days)).cast("array<long>"))
+    return before.select("src", "dst", each.alias("copies")), days
 
 
-def merge_events(copies: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply deduplicated events to link multiplicities: ``src, dst, copies`` (count > 0).
+def copies_by_day(copies: DataFrame, events: DataFrame) -> DataFrame:
+    """``day, src, dst, copies``: the :func:`daily_copies` with a row for each day on which the link stood."""
+    links, days = daily_copies(copies, events)
+    every = links.select("src", "dst", F.posexplode("copies").alias("number", "copies")).where("copies > 0")
+    day = F.get(F.array(*map(F.lit, days)).cast("array<date>"), F.col("number"))
+    return every.select(day.alias("day"), "src", "dst", "copies")
 
-    Per pair, in ``event_time`` then ``event_id`` order, add raises the count and
-    remove lowers it unless it is already 0. With start ``s``, net change ``T``
-    and lowest running sum ``M``, that fold ends at ``T - min(-s, M)``.
+
+def change_summaries(events: DataFrame) -> DataFrame:
+    """``src, dst, total, low``: each pair's net change over all events, and its lowest point on the way."""
+    return hourly_summaries(events).groupBy("src", "dst").agg(F.max_by("total", "hour").alias("total"), F.min("low").alias("low"))
+
+
+def apply_summaries(copies: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Link multiplicities after the changes in :func:`change_summaries`: ``src, dst, copies`` (count > 0).
+
+    With start ``s``, net change ``T`` and lowest running sum ``M``, applying the
+    events one by one ends at ``T - min(-s, M)``.
     """
-    combined = hourly_summaries(events).groupBy("src", "dst").agg(
-        F.max_by("total", "hour").alias("total"), F.min("low").alias("low"))
     start = copies.select("src", "dst", F.col("copies").alias("start"))
-    merged = start.join(combined, ["src", "dst"], "full_outer").select(
+    merged = start.join(summaries, ["src", "dst"], "full_outer").select(
         "src", "dst",
         (F.coalesce("total", F.lit(0)) - F.least(-F.coalesce("start", F.lit(0)),
                                                  F.coalesce("low", F.lit(0)))).alias("copies"))
     return merged.where(F.col("copies") > 0).select("src", "dst", F.col("copies").cast("long"))
 
 
+def merge_events(copies: DataFrame, events: DataFrame) -> DataFrame:
+    """Apply deduplicated events to link multiplicities: ``src, dst, copies`` (count > 0).
+
+    Per pair, in ``event_time`` then ``event_id`` order, add raises the count and
+    remove lowers it unless it is already 0.
+    """
+    return apply_summaries(copies, change_summaries(events))
+
+
 def copies_after_changes(copies: DataFrame, events: DataFrame) -> DataFrame:
     """``src, dst, hour, event_time, copies``: each change of a link's number of copies, with the number after it.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linkrank.jobs import link_events as le
 from linkrank.operators.events import (copies_after_changes, copies_by_day, dedup_events, edge_copies, link_periods,
                                        merge_events)
+from linkrank.plans import snapshots
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
@@ -96,3 +97,25 @@ def test_link_periods_follow_every_event(spark):
     for row in found:
         assert not any(other.valid_from == row.valid_to and other.copies == row.copies for other in found
                        if row.valid_to and (other.src, other.dst) == (row.src, row.dst))
+
+
+def test_more_states_than_fit_in_a_run_are_ranked_alone(spark):
+    """Each state equals a ranking of its own links; a state without links has no rows."""
+    pick = random.Random(5)
+    count = snapshots.TOGETHER + 2
+    copies = {(a, b): [pick.choice([0, 0, 1, 2]) if i != 3 else 0 for i in range(count)] for a in range(6) for b in range(7)}
+    links = spark.createDataFrame([(*pair, n) for pair, n in copies.items()], "src long, dst long, copies array<long>")
+    found = {}
+    for row in snapshots.rank_snapshots(links, count, 3).collect():
+        found.setdefault(row.snapshot, {})[row.id] = row.rank
+    assert sorted(found) == [i for i in range(count) if i != 3]
+    for i, ranks in found.items():
+        rows = {pair: n[i] for pair, n in copies.items() if n[i]}
+        ids = {v for pair in rows for v in pair}
+        degree = {v: sum(n for (a, _), n in rows.items() if a == v) for v in ids}
+        want = dict.fromkeys(ids, 1 / len(ids))
+        for _ in range(3):
+            lost = sum(want[v] for v in ids if not degree[v])
+            want = {v: 0.15 / len(ids) + 0.85 * (lost / len(ids) + sum(
+                want[a] * n / degree[a] for (a, b), n in rows.items() if b == v)) for v in ids}
+        assert ranks == pytest.approx(want)
