@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkrank.jobs import edge_ranking as er
@@ -43,3 +44,13 @@ def test_no_surfer_lost_on_dangling_graph(spark):
     assert set(ranks) == {1, 2, 3}
     assert ranks[3] > ranks[2] > ranks[1]
     assert out.agg(F.sum("rank")).first()[0] == 1.0 or abs(out.agg(F.sum("rank")).first()[0] - 1) < 1e-12
+
+
+def test_surfers_on_one_vertex_move_as_one_row(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (2, 1), (3, 4)], "src long, dst long")
+    path = new_run_dir(spark, "walk")
+    visits = random_walk_rank(spark, edges, path, surfers=500).agg(F.sum("visits")).first()[0]
+    steps = [spark.read.parquet(f"{path}/steps/{t}").agg(F.count("*"), F.sum("surfers")).first() for t in range(4)]
+    assert max(rows for rows, _ in steps) <= 4
+    assert [alive for _, alive in steps] == pytest.approx([2000 * 0.85 ** t for t in range(4)], abs=10)
+    assert visits == pytest.approx(2000 / 0.15, rel=0.05)
