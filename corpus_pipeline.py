@@ -20,7 +20,9 @@ READ = ("doc_id", "text", "source")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    return docs.select(*READ, F.struct(*[name for name in docs.columns if name not in READ]).alias("others"))
+    others = [name for name in docs.columns if name not in READ]
+    read = [name for name in READ if name in docs.columns]
+    return docs.select(*read, *([F.struct(*others).alias("others")] if others else []))
 
 
 def _unwrapped(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
