@@ -29,10 +29,10 @@ def rank_graph(spark: SparkSession, graph: RankGraph, iterations: int, name: str
 
 def rank_edges(spark: SparkSession, edges: DataFrame, iterations: int, name: str,
                extra_vertices: DataFrame | None = None, copies: str | None = None,
-               run_dir: str | None = None) -> RankRun:
-    """Rank an edge table from uniform ranks (every id an ordinary vertex)."""
-    graph = graph_from_edges(edges, extra_vertices=extra_vertices, copies=copies)
-    return rank_graph(spark, graph, iterations, name, run_dir)
+               run_dir: str | None = None, stored: bool = False) -> RankRun:
+    """Rank an edge table from uniform ranks (every id an ordinary vertex); ``stored`` tables may be read again."""
+    graph = graph_from_edges(edges, extra_vertices=extra_vertices, copies=copies, stored=stored)
+    return rank_graph(spark, graph, iterations, name, run_dir, ranks_only=True)
 
 
 def report_total(name: str, run: RankRun) -> float:

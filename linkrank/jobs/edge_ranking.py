@@ -51,7 +51,7 @@ UNION ALL SELECT 3, id, rank FROM r3 UNION ALL SELECT 10, id, rank FROM r10""")
 
 def edge_rank_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per round: dangling mass used, and total, smallest and largest rank after it."""
-    run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "edge_rank_trace")
+    run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "edge_rank_trace", stored=True)
     return run.trace().select("iteration", "dangling_mass", "total_rank", "min_rank", "max_rank")
 
 
@@ -115,7 +115,7 @@ EDGE_RANK_RESUME_SQL = EDGE_TABLE_RANK_SQL
 def complete_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One round; pages that received nothing get the base rank; ``had_inflow`` marks the rest."""
     edges = crawled_edges(spark, data_dir)
-    run = rank_edges(spark, edges, 1, "complete_ranks")
+    run = rank_edges(spark, edges, 1, "complete_ranks", stored=True)
     targets = edges.select(F.col("dst").alias("id")).distinct().withColumn("had_inflow", F.lit(True))
     return run.ranks(1).join(targets, "id", "left").select(
         "id", "rank", F.coalesce("had_inflow", F.lit(False)).alias("had_inflow"))

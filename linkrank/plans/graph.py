@@ -48,6 +48,7 @@ class RankGraph:
     """
     vertices: DataFrame
     pairs: DataFrame | None = None
+    rows: DataFrame | None = None  # the same links before repeated ones are collapsed, if that table can be read again
     prebuilt_links: DataFrame | None = None
 
     @property
@@ -62,14 +63,14 @@ class RankGraph:
     def links_for(self, vertices: DataFrame) -> DataFrame:
         if self.prebuilt_links is not None:
             return self.prebuilt_links
-        return _salted_links(self.pairs, vertices)
+        return salted_links(self.pairs, vertices)
 
 
 def _keys(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name == "graph"]
 
 
-def _salted_links(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
+def salted_links(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     """Attach the salt to collapsed ``(src, dst, copies)`` pairs.
 
     Only sources with many links have more than one salt, and these are few. Their
@@ -86,7 +87,7 @@ def _salted_links(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def graph_from_edges(edges: DataFrame, extra_vertices: DataFrame | None = None,
                      copies: str | None = None, sink: int | None = None,
-                     fanout_split: int = DEFAULT_FANOUT_SPLIT) -> RankGraph:
+                     fanout_split: int = DEFAULT_FANOUT_SPLIT, stored: bool = False) -> RankGraph:
     """Graph of an edge table ``src, dst`` (optionally with a ``copies`` count column), or graphs by column ``graph``.
 
     Vertices are all endpoints plus ``extra_vertices.id``; a vertex that is never a
@@ -94,6 +95,9 @@ def graph_from_edges(edges: DataFrame, extra_vertices: DataFrame | None = None,
     With ``sink=None`` every id is an ordinary vertex; with a ``sink`` id, links to
     it are not links to a vertex: they count in the out-degree and their share
     joins the dangling mass, and the sink is not counted in ``N``.
+    ``stored`` says that ``edges`` are read from a table and not worked out, so they
+    may be read again. Then the vertices are counted in the order of that table,
+    before links are shuffled: often the links of a page follow each other there.
     """
     keys = _keys(edges)
     count = F.sum(F.col(copies)) if copies else F.count(F.lit(1))
@@ -107,9 +111,13 @@ def graph_from_edges(edges: DataFrame, extra_vertices: DataFrame | None = None,
         pairs = all_pairs.where(F.col("dst") != F.lit(sink))
         to_sink = all_pairs.where(F.col("dst") == F.lit(sink))
     zero = F.lit(0).cast("long")
-    ends = pairs.select(*keys, F.col("src").alias("id"), F.col("copies").alias("deg"),
+    rows = None
+    if stored and copies is None and sink is None:
+        rows = edges.where(F.col("dst").isNotNull()).select(*keys, "src", "dst", F.lit(1).cast("long").alias("copies"))
+    counted = pairs if rows is None else rows
+    ends = counted.select(*keys, F.col("src").alias("id"), F.col("copies").alias("deg"),
                         F.lit(1).cast("long").alias("targets"), zero.alias("sink_copies")).unionByName(
-        pairs.select(*keys, F.col("dst").alias("id"), zero.alias("deg"), zero.alias("targets"),
+        counted.select(*keys, F.col("dst").alias("id"), zero.alias("deg"), zero.alias("targets"),
                      zero.alias("sink_copies")))
     if to_sink is not None:
         ends = ends.unionByName(to_sink.select(*keys, F.col("src").alias("id"), F.col("copies").alias("deg"),
@@ -128,7 +136,7 @@ def graph_from_edges(edges: DataFrame, extra_vertices: DataFrame | None = None,
         F.lit(None).cast("double").alias("start"),
         "deg",
     )
-    return RankGraph(vertices=vertices, pairs=pairs)
+    return RankGraph(vertices=vertices, pairs=pairs, rows=rows)
 
 
 def graph_from_records(records: DataFrame, sink: int = 0,

@@ -29,6 +29,9 @@ scalars are observed metrics of that same write (``DataFrame.observe``), so only
 scalars reach the driver and a round is one Spark job. They are logged in
 ``<run_dir>/stats``, from where :meth:`RankRun.trace` takes them.
 
+Large graphs of which only the ranks are kept run their rounds over blocks of
+vertices instead, which move less (see :mod:`linkrank.plans.blocks`).
+
 The round is built with the DataFrame API on purpose: the cached link table
 keeps its hash partitioning there, while a SQL view over it would hide that
 partitioning behind the view's column aliases and shuffle the links again.
@@ -46,7 +49,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.update import DAMPING, damped_rank, restarted_rank
-from linkrank.plans.graph import RankGraph
+from linkrank.plans.blocks import (BLOCK_VERTICES, BlockTables, block_stat_columns, block_tables, joins_within_blocks, next_ranks,
+                                   unpacked, vertex_blocks)
+from linkrank.plans.graph import MOST_BROADCAST, RankGraph, salted_links
 from linkrank.workspace import (is_committed, list_dir, path_exists, read_small_json,
                                 write_small_json)
 
@@ -54,6 +59,8 @@ from linkrank.workspace import (is_committed, list_dir, path_exists, read_small_
 MOST_LINKS = 2_000_000
 #: With at most so many links in each partition, the senders of a partition are joined as a hash table (about 25 MB).
 HASHED_LINKS = 250_000
+#: From so many links on, rounds of which only the ranks are kept run over blocks.
+BLOCK_LINKS = 1_000_000
 
 
 @dataclass
@@ -79,17 +86,29 @@ class RankRun:
     links: str  # folder of the link table
     link_count: int
     stats: dict[int, RoundStats] = field(default_factory=dict)
+    blocks: int = 0  # blocks of vertices, or 0 if the rounds are stored by vertex
+    blocks_path: str = ""  # folder of the static columns of the vertices, by block
+    hot: bool = False  # whether the links of a vertex are spread over blocks
+    tables: BlockTables | None = field(default=None, repr=False)  # made by the set-up for the first rounds
 
     @property
     def last_round(self) -> int:
         return max(self.stats) if self.stats else last_committed_round(self.spark, self.run_dir)[0]
 
     def round(self, t: int) -> DataFrame:
-        """State of round ``t``: id, rank, inflow, prev and the static columns."""
+        """State of round ``t``: id, rank and the static columns; also inflow and prev, unless only ranks are kept."""
         path = committed_round_path(self.spark, self.run_dir, t)
         if path is None:
             raise ValueError(f"round {t} of {self.run_dir} is not committed")
-        return self.spark.read.parquet(path)
+        state = self.spark.read.parquet(path)
+        if self.blocks:
+            state = state.join(self.vertex_blocks(), "block")
+            return unpacked(state, *(name for name in state.columns if name != "block")).drop("block")
+        return state
+
+    def vertex_blocks(self) -> DataFrame:
+        """The static columns of the vertices, a row per block."""
+        return self.spark.read.parquet(self.blocks_path)
 
     def ranks(self, t: int | None = None) -> DataFrame:
         t = self.last_round if t is None else t
@@ -110,9 +129,14 @@ class RankRun:
             if path_exists(self.spark, path):
                 self.stats[t] = RoundStats(**read_small_json(self.spark, path))
             else:
-                self.log_stats(_stats(self.round(t), t))
+                self.log_stats(self._block_stats(t) if self.blocks else _stats(self.round(t), t))
         return self.stats[t]
 
+    def _block_stats(self, t: int) -> RoundStats:
+        now, before = (self.spark.read.parquet(committed_round_path(self.spark, self.run_dir, i)) for i in (t, max(t - 1, 0)))
+        state = now.join(before.withColumnRenamed("rank", "prev"), "block").join(self.vertex_blocks(), "block")
+        return _to_stats(state.agg(*block_stat_columns(t > 0)).first(), t)
+
     def log_stats(self, stats: RoundStats) -> None:
         path = f"{self.run_dir}/stats/{stats.iteration}.json"
         if not path_exists(self.spark, path):
@@ -192,6 +216,13 @@ def _stats(state: DataFrame, t: int) -> RoundStats:
     return _to_stats(state.agg(*_stat_columns()).first(), t)
 
 
+def _write_block_round(state: DataFrame, path: str, t: int) -> RoundStats:
+    """Write the ranks of a round over blocks and collect its scalars in the same job."""
+    obs = Observation(f"round-{t}-{uuid.uuid4().hex}")
+    state.observe(obs, *block_stat_columns(t > 0)).select("block", "rank").write.parquet(path)
+    return _to_stats(obs.get, t)
+
+
 def _write_round(state: DataFrame, path: str, t: int) -> RoundStats:
     """Write a round and collect its scalars in the same job (``DataFrame.observe``)."""
     obs = Observation(f"round-{t}-{uuid.uuid4().hex}")
@@ -256,25 +287,29 @@ def _free_folder(spark: SparkSession, run_dir: str, name: str) -> str:
 
 
 def start_run(spark: SparkSession, graph: RankGraph, run_dir: str, *,
-              vertex_count: int | None = None, damping: float = DAMPING) -> RankRun:
+              vertex_count: int | None = None, damping: float = DAMPING, ranks_only: bool = False) -> RankRun:
     """Write the loop-invariant links and the start state (round 0) under ``run_dir``.
 
     The start rank is the vertex's ``start`` column, or ``1/N`` where it is null.
     ``vertex_count`` overrides the counted ``N``. If a set-up was stopped, another
-    one can be made in the same folder.
+    one can be made in the same folder. With ``ranks_only``, rounds of a large graph
+    run over blocks and do not keep what each vertex received.
     """
     if path_exists(spark, f"{run_dir}/params.json"):
         raise ValueError(f"{run_dir} already holds a run; resume it instead")
     vertices_path = f"{run_dir}/{_free_folder(spark, run_dir, 'vertices')}"
     links_path = f"{run_dir}/{_free_folder(spark, run_dir, 'links')}"
     restart = [name for name in graph.vertices.columns if name == "restart"]
-    pairs = graph.pairs.persist() if graph.pairs is not None else None
+    pairs = graph.pairs.persist() if graph.pairs is not None and graph.rows is None else None
     try:
         count, link_count = (Observation(f"{what}-{uuid.uuid4().hex}") for what in ("vertices", "links"))
         graph.vertices.select("id", "sink_frac", "nsalt", "start", "deg", *restart).observe(
-            count, F.count(F.lit(1)).alias("n")).write.parquet(vertices_path)
+            count, F.count(F.lit(1)).alias("n"), F.sum("deg").alias("rows"), F.count_if(F.col("nsalt") > 1).alias("hot")
+        ).write.parquet(vertices_path)
         vertices = spark.read.parquet(vertices_path)
         n = vertex_count if vertex_count is not None else int(count.get["n"])
+        if ranks_only and (count.get["rows"] or 0) >= BLOCK_LINKS and count.get["hot"] <= MOST_BROADCAST:
+            return _start_blocks(graph, vertices, count.get, run_dir, links_path, n, damping)
         graph.links_for(vertices).select("src", "salt", "dst", "copies").observe(
             link_count, F.count(F.lit(1)).alias("n")).write.parquet(links_path)
     finally:
@@ -288,16 +323,47 @@ def start_run(spark: SparkSession, graph: RankGraph, run_dir: str, *,
     stats = _write_round(start, _new_round_path(spark, run_dir, 0), 0)
     run = RankRun(spark, run_dir, int(n), float(damping), links_path, int(link_count.get["n"]))
     run.log_stats(stats)
-    write_small_json(spark, f"{run_dir}/params.json", {
-        "n": run.n, "damping": run.damping, "links": os.path.basename(links_path), "link_count": run.link_count})
+    _write_params(run)
+    return run
+
+
+def _start_blocks(graph: RankGraph, vertices: DataFrame, seen: dict, run_dir: str, links_path: str, n: int,
+                  damping: float) -> RankRun:
+    """The set-up of a run over blocks. Its first rounds use the tables made here, later ones the stored links."""
+    spark = vertices.sparkSession
+    blocks_path = f"{run_dir}/{_free_folder(spark, run_dir, 'blocks')}"
+    session = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(partition_count(seen["rows"], session), math.ceil(seen["n"] / BLOCK_VERTICES))
+    links = salted_links(graph.pairs if graph.rows is None else graph.rows, vertices)
+    tables = block_tables(vertex_blocks(vertices, blocks), links, blocks, seen["hot"] > 0)
+    try:
+        tables.vertices.drop("start").write.parquet(blocks_path)
+        link_count = Observation(f"links-{uuid.uuid4().hex}")
+        tables.links.select("src", "salt", "dst", "copies").observe(link_count, F.count(F.lit(1)).alias("n")).write.parquet(links_path)
+        start = tables.vertices.withColumn("rank", F.transform("start", lambda x: F.coalesce(x, F.lit(1.0 / n))))
+        stats = _write_block_round(start, _new_round_path(spark, run_dir, 0), 0)
+        run = RankRun(spark, run_dir, int(n), float(damping), links_path, int(link_count.get["n"]), blocks=blocks,
+                      blocks_path=blocks_path, hot=tables.hot, tables=tables)
+        run.log_stats(stats)
+        _write_params(run)
+    except BaseException:
+        tables.release()
+        raise
     return run
 
 
+def _write_params(run: RankRun) -> None:
+    write_small_json(run.spark, f"{run.run_dir}/params.json", {
+        "n": run.n, "damping": run.damping, "links": os.path.basename(run.links), "link_count": run.link_count,
+        "blocks": run.blocks, "blocks_path": os.path.basename(run.blocks_path), "hot": run.hot})
+
+
 def open_run(spark: SparkSession, run_dir: str) -> RankRun:
     """Reopen a run stored under ``run_dir`` (for instance after a stop)."""
     params = read_small_json(spark, f"{run_dir}/params.json")
     return RankRun(spark, run_dir, int(params["n"]), float(params["damping"]), f"{run_dir}/{params['links']}",
-                   int(params["link_count"]))
+                   int(params["link_count"]), blocks=params.get("blocks", 0),
+                   blocks_path=f"{run_dir}/{params.get('blocks_path', '')}", hot=params.get("hot", False))
 
 
 def run_rounds(run: RankRun, iterations: int, stop_after: int | None = None) -> RankRun:
@@ -314,6 +380,8 @@ def run_rounds(run: RankRun, iterations: int, stop_after: int | None = None) ->
     stats = run.round_stats(t)
     if t >= goal:
         return run
+    if run.blocks:
+        return _run_block_rounds(run, t, path, goal)
     state = spark.read.parquet(path)
     schema = state.schema
     links = cached_links(spark.read.parquet(run.links), run.link_count)
@@ -330,10 +398,29 @@ def run_rounds(run: RankRun, iterations: int, stop_after: int | None = None) ->
     return run
 
 
+def _run_block_rounds(run: RankRun, t: int, path: str, goal: int) -> RankRun:
+    """Rounds ``t + 1`` to ``goal`` over blocks, from the state at ``path``."""
+    spark, stats = run.spark, run.round_stats(t)
+    tables, run.tables = run.tables, None
+    if tables is None:
+        tables = block_tables(run.vertex_blocks().repartition(run.blocks, "block"), spark.read.parquet(run.links), run.blocks, run.hot)
+    try:
+        while t < goal:
+            t += 1
+            state = spark.read.schema("block int, rank array<double>").parquet(path)
+            path = _new_round_path(spark, run.run_dir, t)
+            with joins_within_blocks(spark):
+                stats = _write_block_round(next_ranks(state, tables, run.n, stats.next_dangling_mass, run.damping), path, t)
+            run.log_stats(stats)
+    finally:
+        tables.release()
+    return run
+
+
 def rank_links(spark: SparkSession, graph: RankGraph, iterations: int, run_dir: str, *,
-             vertex_count: int | None = None, damping: float = DAMPING) -> RankRun:
+             vertex_count: int | None = None, damping: float = DAMPING, ranks_only: bool = False) -> RankRun:
     """Start a run for ``graph`` and run ``iterations`` rounds."""
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
-    run = start_run(spark, graph, run_dir, vertex_count=vertex_count, damping=damping)
+    run = start_run(spark, graph, run_dir, vertex_count=vertex_count, damping=damping, ranks_only=ranks_only)
     return run_rounds(run, iterations)
