@@ -180,7 +180,7 @@ DAILY_LINK_RANKS_SQL = _daily_sql()
 
 def rank_movers(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` pages whose rank times N moved most between the snapshot and the current graph."""
-    before_run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "rank_movers_before")
+    before_run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "rank_movers_before", stored=True)
     after_run = rank_edges(spark, current_edges(spark, data_dir), ITERATIONS, "rank_movers_after",
                            copies="copies")
     before = before_run.ranks().select("id", (F.col("rank") * F.lit(float(before_run.n)))
