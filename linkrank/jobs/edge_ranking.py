@@ -67,12 +67,12 @@ def edge_rank_resume_from_text(spark: SparkSession, data_dir: str, first_rounds:
     run starts from that text alone and makes the rest of the ten rounds. It must
     agree with the earlier run continued without a break.
     """
-    graph = graph_from_edges(crawled_edges(spark, data_dir))
-    whole = rank_graph(spark, graph, first_rounds, "edge_rank_text")
+    graph = graph_from_edges(crawled_edges(spark, data_dir), stored=True)
+    whole = rank_graph(spark, graph, first_rounds, "edge_rank_text", ranks_only=True)
     write_rank_tuples(whole.ranks(first_rounds), f"{whole.run_dir}/text")
     starts = read_rank_tuples(spark, f"{whole.run_dir}/text").withColumnRenamed("rank", "start")
     started = replace(graph, vertices=graph.vertices.drop("start").join(starts, "id", "left"))
-    rest = rank_graph(spark, started, ITERATIONS - first_rounds, "edge_rank_resume_from_text")
+    rest = rank_graph(spark, started, ITERATIONS - first_rounds, "edge_rank_resume_from_text", ranks_only=True)
     unbroken = run_rounds(whole, ITERATIONS).ranks(ITERATIONS).withColumnRenamed("rank", "unbroken")
     ranks = starts.withColumnRenamed("start", "start_rank").join(rest.ranks(), "id")
     apart = ranks.join(unbroken, "id", "full").where(
