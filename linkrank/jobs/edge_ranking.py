@@ -101,8 +101,8 @@ def edge_rank_resume(spark: SparkSession, data_dir: str, stop_after: int = 6) ->
     continues from the last committed round and writes the final ranks table.
     """
     run_dir = new_run_dir(spark, "edge_rank_resume")
-    graph = graph_from_edges(crawled_edges(spark, data_dir))
-    run_rounds(start_run(spark, graph, run_dir), ITERATIONS, stop_after=stop_after)
+    graph = graph_from_edges(crawled_edges(spark, data_dir), stored=True)
+    run_rounds(start_run(spark, graph, run_dir, ranks_only=True), ITERATIONS, stop_after=stop_after)
     resumed = run_rounds(open_run(spark, run_dir), ITERATIONS)
     table = f"{run_dir}/ranks"
     resumed.ranks(ITERATIONS).write.parquet(table)
