@@ -169,7 +169,7 @@ CATALOG_SETUP = EDGE_SETUP.replace(
 def _catalog_run(spark: SparkSession, data_dir: str, name: str):
     pages = read_table(spark, data_dir, "page_vertices")
     run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, name,
-                     extra_vertices=pages.select("id"))
+                     extra_vertices=pages.select("id"), stored=True)
     return run, pages
 
 
