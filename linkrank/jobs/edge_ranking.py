@@ -39,7 +39,7 @@ EDGE_TABLE_RANK_SQL = unrolled_rank_sql(EDGE_SETUP, ITERATIONS, "SELECT id, rank
 
 def edge_rank_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """``iterations, id, rank`` after 1, 2, 3 and 10 rounds, from one ten-round run."""
-    run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "edge_rank_rounds")
+    run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "edge_rank_rounds", stored=True)
     return run.rounds([1, 2, 3, 10]).select(F.col("iteration").cast("int").alias("iterations"),
                                            "id", "rank")
 
