@@ -27,7 +27,7 @@ from linkrank.workspace import new_run_dir
 def edge_table_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank every page of the crawled edge list (ten rounds) and store ``id, rank`` as a table."""
     run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "edge_table_rank",
-                     run_dir=out_dir)
+                     run_dir=out_dir, stored=True)
     report_total("edge_table_rank", run)
     table = f"{run.run_dir}/ranks"
     run.ranks().write.parquet(table)
