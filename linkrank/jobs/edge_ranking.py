@@ -227,11 +227,11 @@ def restarted_ranks(spark: SparkSession, edges: DataFrame, ids: DataFrame, seeds
     """
     seeds = seeds.distinct()
     count = seeds.count()
-    graph = graph_from_edges(edges, extra_vertices=ids.unionByName(seeds))
+    graph = graph_from_edges(edges, extra_vertices=ids.unionByName(seeds), stored=True)
     part = F.when(F.col("seed"), F.lit(1.0 / max(count, 1))).otherwise(F.lit(0.0))
     vertices = graph.vertices.join(seeds.withColumn("seed", F.lit(True)), "id", "left").withColumns({"restart": part, "start": part})
     graph = replace(graph, vertices=(vertices if count else vertices.limit(0)).drop("seed"))
-    run = rank_graph(spark, graph, iterations, "seeded_rank")
+    run = rank_graph(spark, graph, iterations, "seeded_rank", ranks_only=True)
     return run.round(iterations).select("id", (F.col("restart") > 0).alias("is_seed"), "rank")
 
 
