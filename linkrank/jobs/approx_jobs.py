@@ -21,6 +21,6 @@ def approx_top_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of rank * N after ten rounds over the crawled edge list."""
-    run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "approx_rank_quantiles")
+    run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "approx_rank_quantiles", stored=True)
     scaled = run.ranks().select((F.col("rank") * F.lit(float(run.n))).alias("scaled"))
     return approx.approx_quantiles(scaled, "scaled")
