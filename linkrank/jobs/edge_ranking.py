@@ -84,7 +84,7 @@ def edge_rank_resume_from_text(spark: SparkSession, data_dir: str, first_rounds:
 
 def rank_change_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per round: L1 norm and largest absolute change of the rank vector (no stopping rule)."""
-    run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "rank_change_trace")
+    run = rank_edges(spark, crawled_edges(spark, data_dir), ITERATIONS, "rank_change_trace", stored=True)
     return run.trace().select("iteration", "l1_change", "max_change")
 
 
