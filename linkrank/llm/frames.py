@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.workspace import new_run_dir
@@ -41,3 +41,15 @@ def with_results(df: DataFrame, *results: str) -> DataFrame:
     taken = {name.lower() for name in results}
     kept = [name for name in df.schema["row"].dataType.names if name.lower() not in taken]
     return df.select(*(F.col("row").getField(name).alias(name) for name in kept), *results)
+
+
+def columns_apart(names: list[str]) -> list[Column]:
+    """The fields ``names`` of struct ``row`` as numbered columns, which cannot clash with working columns."""
+    return [F.col("row").getField(name).alias(f"field_{i}") for i, name in enumerate(names)]
+
+
+def columns_again(df: DataFrame, names: list[str], *results: str) -> DataFrame:
+    """The :func:`columns_apart` under their ``names`` again, followed by ``results``, which replace columns of the same name."""
+    taken = {name.lower() for name in results}
+    kept = [F.col(f"field_{i}").alias(name) for i, name in enumerate(names) if name.lower() not in taken]
+    return df.select(*kept, *results)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from linkrank.llm.components import components
-from linkrank.llm.frames import as_rows, small_side, with_results
+from linkrank.llm.frames import as_rows, columns_again, columns_apart, small_side
 from linkrank.llm.shingles import mixed, shingle_hashes
 from linkrank.workspace import StepTables
 
@@ -234,8 +234,10 @@ def link_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         "root", F.coalesce("root", "node"))
     shapes = steps.store(shapes, "shapes")
     groups = shapes.groupBy("root").agg(F.min("first").alias("first"))
-    found = rows.join(shapes.select("shape", "root").join(groups, "root").select("shape", "first"), "shape", "left")
-    found = found.withColumn("component_id", F.when(F.col("first").isNotNull(), F.col("first.id")).otherwise(own))
-    found = found.withColumns({"n_shingles": F.col("n"), "kept": own.eqNullSafe(F.col("component_id")),
+    # each column apart, so that those which are not used later, such as the texts, stay out of this join
+    slim = rows.select(*columns_apart(docs.columns), "shape", "number", F.col("n").alias("n_shingles"), own.alias("own"))
+    found = slim.join(shapes.select("shape", "root").join(groups, "root").select("shape", "first"), "shape", "left")
+    found = found.withColumn("component_id", F.when(F.col("first").isNotNull(), F.col("first.id")).otherwise(F.col("own")))
+    found = found.withColumns({"kept": F.col("own").eqNullSafe(F.col("component_id")),
                                "chosen": F.coalesce(F.col("number") == F.col("first.number"), F.lit(True))})
-    return with_results(found, "n_shingles", "component_id", "kept", "chosen")
+    return columns_again(found, docs.columns, "n_shingles", "component_id", "kept", "chosen")

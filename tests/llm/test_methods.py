@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -124,6 +125,16 @@ def test_one_row_of_each_group_goes_on(spark):
     assert near_duplicates.link_documents(docs).where("kept").count() == 11
 
 
+def test_unused_texts_are_not_joined(spark):
+    """Without the text in the result, the join that adds the groups does not read it again."""
+    docs = spark.range(40).selectExpr("id doc_id", "concat('one two three four five ', id % 8) text")
+    found = near_duplicates.link_documents(docs, width=2).drop("text")
+    schemas = re.findall(r"ReadSchema: (.*)", found._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+    assert any("doc_id" in schema for schema in schemas) and not any("text" in schema for schema in schemas)
+    assert {(row.doc_id, row.component_id) for row in found.collect()} == {(i, i % 8) for i in range(40)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).selectExpr("id a", "id + 1 b").union(spark.range(1000, 1003).selectExpr("id a", "1000L b"))
     roots = dict(components.components(links).collect())
