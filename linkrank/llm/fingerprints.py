@@ -8,8 +8,11 @@ the lowest bits are stored; that they agree by chance is corrected for.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +20,8 @@ from linkrank.llm.shingles import mixed, shingle_hashes
 
 #: Bins (a power of 2), bits kept of each, and words in a shingle.
 BINS, BITS, WIDTH = 512, 4, 5
-#: For an empty bin (row), which filled bin (column) gives its value: that of the lowest rank.
-PRIORITY = mixed(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS).argsort(1).argsort(1).astype(np.uint16)
+#: For an empty bin (row), the bins that may give its value: the first one that is filled does.
+GIVERS = mixed(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS).argsort(1).astype(np.uint16)
 
 
 def fingerprint_of(text: str | None) -> str:
@@ -30,8 +33,17 @@ def fingerprint_of(text: str | None) -> str:
     filled, first = np.unique(bins, return_index=True)  # hashes are sorted: the first of a bin is its smallest
     values = np.empty(BINS, dtype=np.uint8)
     values[filled] = (hashes[first] & np.uint64(2 ** BITS - 1)).astype(np.uint8)
-    empty = np.setdiff1d(np.arange(BINS), filled, assume_unique=True)
-    values[empty] = values[filled[PRIORITY[np.ix_(empty, filled)].argmin(axis=1)]] if len(empty) else 0
+    is_filled = np.zeros(BINS, dtype=bool)
+    is_filled[filled] = True
+    empty = np.flatnonzero(~is_filled)
+    for at in range(0, BINS, 8):  # most find a filled bin among the first few
+        if not len(empty):
+            break
+        givers = GIVERS[empty, at:at + 8]
+        first = is_filled[givers].argmax(axis=1)
+        giver = givers[np.arange(len(empty)), first]
+        values[empty] = values[giver]
+        empty = empty[~is_filled[giver]]
     return (values[::2] << BITS | values[1::2]).tobytes().hex()
 
 
@@ -52,6 +64,33 @@ def fingerprint(text: Column) -> Column:
     return F.pandas_udf(lambda texts: texts.map(fingerprint_of), "string")(F.coalesce(text, F.lit("")))
 
 
+@lru_cache(maxsize=4)
+def _recent(text: str) -> str:
+    """The fingerprint of ``text``, remembered for a few texts, as neighbouring rows often share one."""
+    return fingerprint_of(text)
+
+
+def compared(text: Column, *others: Column) -> Column:
+    """Struct of the ``fingerprint`` of each text and, in array ``others``, the ``fingerprint`` and ``likeness`` of the others.
+
+    All is worked out in one pass, which takes the texts one at a time: with long
+    texts, that needs much less memory than separate columns of :func:`fingerprint`
+    and :func:`likeness`. Null texts count as empty.
+    """
+    found = pa.struct({"fingerprint": pa.string(), "others": pa.list_(pa.struct(
+        {"fingerprint": pa.string(), "likeness": pa.float64()}))})
+
+    @F.arrow_udf("fingerprint string, others array<struct<fingerprint: string, likeness: double>>")
+    def compare(*texts: pa.Array) -> pa.Array:
+        rows = []
+        for row in zip(*texts):
+            own, *rest = (_recent(text.as_py()) for text in row)
+            rows.append({"fingerprint": own, "others": [{"fingerprint": x, "likeness": likeness_of(own, x)} for x in rest]})
+        return pa.array(rows, found)
+
+    return compare(*(F.coalesce(each, F.lit("")) for each in (text, *others)))
+
+
 def likeness(left: Column, right: Column) -> Column:
     """Estimated similarity of two texts, given their fingerprints."""
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
