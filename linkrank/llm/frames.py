@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.workspace import new_run_dir
+from linkrank.workspace import new_run_dir, small_batches
 
 #: A table of at most this many short rows (ids, keys, a few numbers) is a few MB and may be broadcast.
 BROADCAST_ROWS = 100_000
@@ -18,7 +18,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     each result of a costly step instead of computing it again.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path, compression="zstd")
+    with small_batches(df.sparkSession):
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

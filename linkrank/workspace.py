@@ -8,9 +8,14 @@ Jobs write their intermediate rounds and outputs under the folder named by
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Rows at once that Python functions get while a step is stored.
+BATCH_ROWS = 1000
+
 
 def shared_root(spark: SparkSession) -> str:
     """Folder for job state: ``spark.checkpoint.dir``, or the checkpoint folder set on the context."""
@@ -79,6 +84,23 @@ def read_small_json(spark: SparkSession, path: str):
     return json.loads(text)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let Python functions take at most :data:`BATCH_ROWS` rows at once.
+
+    Every task holds a batch and its results in the executor and again in its Python
+    worker, which keeps that memory for later tasks. Of long texts, Spark's usual
+    10,000 rows take some hundred MB.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(name))
+    spark.conf.set(name, min(before, BATCH_ROWS) if before > 0 else BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class StepTables:
     """Tables between the steps of one run, in a new folder; each can be removed once no later step reads it."""
 
@@ -92,7 +114,8 @@ class StepTables:
         once its driver has collected the objects behind them, which may otherwise
         take as long as the whole run.
         """
-        df.write.parquet(f"{self.folder}/{name}", compression="zstd")
+        with small_batches(self.spark):
+            df.write.parquet(f"{self.folder}/{name}", compression="zstd")
         self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 

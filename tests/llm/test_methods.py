@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from linkrank.llm import (components, fingerprints, host_rules, mixing, near_duplicates, neighbour_votes, packing,
                           secret_scan, token_counts, tool_calls, warc)
+from linkrank.llm.frames import stored
+from linkrank.workspace import StepTables
 
 
 def prose(seed: int, n: int, vocabulary: int = 400) -> list[str]:
@@ -186,6 +188,27 @@ def test_fingerprints_estimate_similarity():
     assert fingerprints.likeness_of("", "") == 1 and fingerprints.likeness_of("", fingerprints.fingerprint_of("a")) == 0
 
 
+def test_texts_are_compared_in_one_pass(spark):
+    texts = [" ".join(prose(1, 80)), " ".join(prose(1, 79)), None, "", "a b"]
+    rows = [(a, b, c) for a in texts for b in texts for c in texts[:2]]
+    table = spark.createDataFrame(rows, "a string, b string, c string")
+    found = table.select("a", "b", "c", fingerprints.compared(F.col("a"), F.col("b"), F.col("c")).alias("found"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    for row in found.collect():
+        own, *others = map(fingerprints.fingerprint_of, row[:3])
+        assert row.found.fingerprint == own
+        assert [tuple(x) for x in row.found.others] == [(x, fingerprints.likeness_of(own, x)) for x in others]
+
+
+def test_stored_steps_give_python_functions_small_batches(spark):
+    size = F.pandas_udf(lambda ids: ids * 0 + len(ids), "bigint")
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, rows = spark.conf.get(name), spark.range(0, 5000, 1, 1).select(size("id").alias("size"))
+    for table in (stored(rows, "batches"), StepTables(spark, "batches").store(rows, "sizes")):
+        assert table.count() == 5000 and table.agg(F.max("size")).first()[0] <= 1000
+    assert spark.conf.get(name) == before
+
+
 def test_secrets_are_scanned_once_and_redacted(spark, tmp_path):
     # All credentials here are made up for the test.
     texts = ['é password = "hunter2222" end', "token: abc", "AKIA" + "A1" * 8, "x " + "0af3" * 6, None, "secret= 'token' : abcdefg"]
